@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventlayers.functions.keys import hash_key
 from eventlayers.functions.payload import canonical, envelope_reason, event_kind, parse
 from eventlayers.functions.time import utc_text
+from eventlayers.operators.rows import rows_where
 from eventlayers.sources.tables import ENVELOPE_COLUMNS
 
 QUARANTINE_COLUMNS = ["file_path", "line_no", "line", "arrived_at", "reason"]
@@ -32,7 +33,7 @@ def event_id(loaded_at: Column, sub_type: Column, value: Column) -> Column:
 
 def envelope(checked: DataFrame, clock: Column, family: str = "shape") -> DataFrame:
     """Valid checked lines as envelope rows stamped with ``clock``."""
-    events = checked.where(F.col("reason").isNull()).select(
+    events = rows_where(checked, F.col("reason").isNull()).select(
         F.lit(family).alias("event_type"),
         event_kind("_v").alias("event_sub_type"),
         canonical("_v").alias("value"),
@@ -46,4 +47,4 @@ def envelope(checked: DataFrame, clock: Column, family: str = "shape") -> DataFr
 
 def rejected(checked: DataFrame) -> DataFrame:
     """Lines that are not valid events, with their raw text and reason."""
-    return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rows_where(checked, F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)

@@ -18,6 +18,7 @@ from eventlayers.functions.keys import hash_key
 from eventlayers.functions.payload import (AREA_OVERFLOW, MISSING_DIMENSION, NOT_INTEGER,
                                            int32, read_fields)
 from eventlayers.functions.time import utc_text
+from eventlayers.operators.rows import rows_where
 from eventlayers.spec import SubtypeSpec, lookup
 
 TYPED_QUARANTINE_COLUMNS = ["event_id", "event_sub_type", "value", "loaded_at", "reason"]
@@ -75,7 +76,7 @@ def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
 
 def stored_form(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
     """Valid refined rows in the typed table's column order and types."""
-    valid = refined.where(F.col("reason").isNull())
+    valid = rows_where(refined, F.col("reason").isNull())
     return valid.select(
         F.col(spec.key_column),
         "event_id",
@@ -87,7 +88,7 @@ def stored_form(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
 
 def quarantine_form(refined: DataFrame) -> DataFrame:
     """Rows that fail typed validation, with the envelope columns and reason."""
-    return refined.where(F.col("reason").isNotNull()).select(
+    return rows_where(refined, F.col("reason").isNotNull()).select(
         "event_id", "event_sub_type", "value",
         F.col("bronze_loaded_at").alias("loaded_at"), "reason")
 
@@ -146,8 +147,71 @@ def dedupe_shapes(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
     depend on partitioning. Grouping aggregates partially before the shuffle, so
     a hot shape costs one row per partition, not one task holding all copies.
     """
-    valid = refined.where(F.col("reason").isNull())
+    valid = rows_where(refined, F.col("reason").isNull())
     group = ["bronze_loaded_at", *[f"{d}_text" for d in spec.dims]]
     keep = ["event_id", spec.key_column, *spec.dims, spec.measure_name, "loaded_at"]
     best = valid.groupBy(*group).agg(F.min(F.struct(*keep)).alias("_keep"))
     return best.select(*[F.col("_keep").getField(c).alias(c) for c in keep])
+
+
+def refine_all(envelope: DataFrame, specs: Iterable[SubtypeSpec], clock: Column | None = None,
+               sep: str | None = None) -> DataFrame:
+    """Typed candidates of every registered kind in one pass, in long form.
+
+    Where :func:`refine` filters one kind (and prunes a partitioned envelope
+    table to it), this reads the payload once for all kinds, which is what a
+    flow straight from landed lines wants. Rows of unregistered kinds come out
+    with ``sub_type`` NULL. Columns: sub_type, shape_key, event_id,
+    event_sub_type, value, bronze_loaded_at, dim_a_text, dim_b_text, dim_a,
+    dim_b, area decimal(38,2), loaded_at, reason.
+    """
+    specs = list(specs)
+    names: list[str] = []
+    for spec in specs:
+        names += [d for d in spec.dims if d not in names]
+    rows = envelope.select("event_id", "event_type", "event_sub_type", "value",
+                           F.col("loaded_at").alias("bronze_loaded_at"),
+                           read_fields("value", tuple(names)).alias("_dims"))
+
+    def per_kind(pick) -> Column:
+        out = None
+        for spec in specs:
+            cond = (F.col("event_type") == spec.family) & (F.col("event_sub_type") == spec.name)
+            out = F.when(cond, pick(spec)) if out is None else out.when(cond, pick(spec))
+        return out
+
+    def text(spec: SubtypeSpec, i: int) -> Column:
+        return F.col("_dims").getField(spec.dims[i]) if i < len(spec.dims) else F.lit(None).cast("string")
+
+    rows = rows.select(
+        "*",
+        per_kind(lambda s: F.lit(s.name)).alias("sub_type"),
+        per_kind(lambda s: text(s, 0)).alias("dim_a_text"),
+        per_kind(lambda s: text(s, 1)).alias("dim_b_text"),
+        per_kind(lambda s: F.lit(len(s.dims))).alias("_ndims"),
+    ).drop("_dims")
+    rows = rows.select("*", int32(F.col("dim_a_text")).alias("dim_a"),
+                       int32(F.col("dim_b_text")).alias("dim_b"))
+
+    def measure(spec: SubtypeSpec) -> Column:
+        args = [F.col("dim_a"), F.col("dim_b")][:len(spec.dims)]
+        return spec.measure(*args).try_cast("decimal(38,2)")
+
+    rows = rows.withColumn("area", per_kind(measure))
+    limit = per_kind(lambda s: F.lit(s.measure_limit).cast("decimal(38,0)"))
+    two = F.col("_ndims") == 2
+    missing = F.col("dim_a_text").isNull() | (two & F.col("dim_b_text").isNull())
+    not_int = F.col("dim_a").isNull() | (two & F.col("dim_b").isNull())
+    too_large = F.col("area").isNull() | (F.abs(F.col("area")) >= limit)
+    reason = (F.when(F.col("sub_type").isNull(), F.lit(None).cast("string"))
+              .when(missing, F.lit(MISSING_DIMENSION))
+              .when(not_int, F.lit(NOT_INTEGER))
+              .when(too_large, F.lit(AREA_OVERFLOW)))
+    texts = [F.col("dim_a_text"), F.when(two, F.col("dim_b_text")).otherwise(F.lit(""))]
+    stamp = clock if clock is not None else F.col("bronze_loaded_at")
+    return rows.select(
+        "sub_type",
+        hash_key(utc_text(F.col("bronze_loaded_at")), *texts, sep=sep).alias("shape_key"),
+        "event_id", "event_sub_type", "value", "bronze_loaded_at",
+        "dim_a_text", "dim_b_text", "dim_a", "dim_b", "area",
+        stamp.alias("loaded_at"), reason.alias("reason"))

@@ -12,6 +12,7 @@ from eventlayers.activity import refine_activity
 from eventlayers.functions.payload import trimmed
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import event_id
+from eventlayers.operators.rows import rows_where
 from eventlayers.shapes import FAMILY, SHAPES
 from eventlayers.sources.tables import bronze
 
@@ -156,7 +157,7 @@ def payload_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events, rows and amount per activity kind, dated by envelope arrival."""
-    valid = refine_activity(bronze(spark, data_dir)).where(F.col("reason").isNull())
+    valid = rows_where(refine_activity(bronze(spark, data_dir)), F.col("reason").isNull())
     return valid.groupBy(utc_date(F.col("bronze_loaded_at")).alias("loadedDate"), "sub_type").agg(
         F.count_distinct("id").alias("events"),
         F.count(F.lit(1)).alias("rows"),

@@ -16,6 +16,7 @@ from eventlayers.functions.time import utc_date, utc_text
 from eventlayers.operators.gold import combine_stats, daily_stats, gold_daily
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
                                           quarantine_form, refine, route)
+from eventlayers.operators.rows import rows_where
 from eventlayers.session import run_dir, utc_stamp
 from eventlayers.shapes import CIRCLE, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, bronze, table_path, typed, typed_long
@@ -188,7 +189,7 @@ def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFram
     envelope = bronze(spark, data_dir)
     frames = []
     for spec in SHAPES:
-        valid = refine(envelope, spec).where(F.col("reason").isNull())
+        valid = rows_where(refine(envelope, spec), F.col("reason").isNull())
         texts = [F.col(f"{d}_text") for d in spec.dims]
         frames.append(valid.select(
             F.lit(spec.name).alias("sub_type"),

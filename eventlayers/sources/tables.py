@@ -27,14 +27,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a small input over every core before CPU-heavy per-row work.
+
+    Parsing JSON costs far more than reading it, but a small table often scans
+    as one split (one Parquet row group), which would leave all parsing to one
+    task. When the scan has fewer splits than the default parallelism, rows are
+    dealt round-robin to that many partitions. A large input already scans in
+    at least that many splits and is left as it is, with no shuffle.
+    """
+    target = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < target:
+        return frame.repartition(target)
+    return frame
+
+
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope table."""
     return read_table(spark, data_dir, "bronze_event").select(*ENVELOPE_COLUMNS)
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing feed, one row per text line of a landed file."""
-    return read_table(spark, data_dir, "landing_lines").select(*LANDING_COLUMNS)
+    """The landing feed, one row per text line of a landed file, spread over
+    the cluster for parsing."""
+    return spread(read_table(spark, data_dir, "landing_lines").select(*LANDING_COLUMNS))
 
 
 def typed(spark: SparkSession, data_dir: str, spec: SubtypeSpec) -> DataFrame:
