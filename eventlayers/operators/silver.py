@@ -107,18 +107,24 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,
               quarantine_dir: str | None = None, clock: Column | None = None,
-              sep: str | None = None) -> int:
+              sep: str | None = None, stored_filter: Column | None = None) -> int:
     """Insert-only load of one kind into the typed table at ``table_dir``.
 
     Appends every valid row whose key is absent from the table and returns the
     number of rows appended. Invalid rows go to ``quarantine_dir`` when given.
     Stored rows are never updated or deleted, so a rerun appends nothing.
+
+    ``stored_filter`` narrows the stored rows whose keys are compared, for a
+    table whose keys can only repeat within a known range of rows (the filter
+    reaches the Parquet scan and skips whole files).
     """
     refined = refine(envelope, spec, clock=clock, sep=sep).persist()
     try:
         if quarantine_dir is not None:
             quarantine_form(refined).write.mode("append").parquet(quarantine_dir)
         stored = spark.read.parquet(table_dir)
+        if stored_filter is not None:
+            stored = stored.where(stored_filter)
         fresh = new_rows(stored_form(refined, spec), stored, spec.key_column)
         # Rows sharing a key land in one file, so a rerun after a partial
         # commit sees every key of that file or none.
