@@ -9,16 +9,20 @@ their JSON type checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.functions.payload import parse
+from eventlayers.operators.rows import rows_where
+from eventlayers.operators.silver import new_rows
 
 FAMILY = "activity"
 # Kinds of the activity family that have typed tables; others (refunds) stay unrouted.
 KINDS = ("purchase", "click")
 AMOUNT_LIMIT = 10**8
 COLUMNS = ["sub_type", "id", "event_id", "user_id", "amount", "loaded_at"]
+DDL = ("sub_type string, id bigint, event_id string, user_id bigint, amount decimal(10,2), "
+       "loaded_at timestamp")
 
 MISSING_FIELD = "missing_field"
 NOT_INTEGER = "not_integer"
@@ -74,3 +78,32 @@ def refine_activity(envelope: DataFrame, kinds: tuple[str, ...] = KINDS,
         F.col("_amount_exact").try_cast("decimal(10,2)").alias("amount"),
         stamp.alias("loaded_at"),
         "bronze_loaded_at", "value", reason.alias("reason"))
+
+
+def load_activity(spark: SparkSession, envelope: DataFrame, kind: str, table_dir: str,
+                  quarantine_dir: str | None = None, clock: Column | None = None) -> int:
+    """Insert-only load of one activity kind, keyed on the payload ``id``.
+
+    Appends every valid row whose id is not stored yet (repeats of a new id in
+    the same load included) and returns the number appended; invalid rows go
+    to ``quarantine_dir``. A NULL id never matches.
+    """
+    refined = refine_activity(envelope, (kind,), clock=clock).persist()
+    try:
+        if quarantine_dir is not None:
+            bad = rows_where(refined, F.col("reason").isNotNull()).select(
+                "event_id", F.col("sub_type").alias("event_sub_type"), "value",
+                F.col("bronze_loaded_at").alias("loaded_at"), "reason")
+            bad.write.mode("append").parquet(quarantine_dir)
+        valid = rows_where(refined, F.col("reason").isNull()).select(*COLUMNS)
+        fresh = new_rows(valid, spark.read.parquet(table_dir), "id")
+        fresh = fresh.repartition("id").select(*COLUMNS).persist()
+        try:
+            count = fresh.count()
+            if count:
+                fresh.write.mode("append").parquet(table_dir)
+            return count
+        finally:
+            fresh.unpersist()
+    finally:
+        refined.unpersist()

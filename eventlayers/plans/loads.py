@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlayers import activity
 from eventlayers.functions.time import utc_date, utc_text
 from eventlayers.operators.gold import combine_stats, daily_stats, gold_daily
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
@@ -300,3 +301,19 @@ def bronze_repartition_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min("loaded_at").alias("min_loaded_at"),
         F.max("loaded_at").alias("max_loaded_at"))
+
+
+def custom_subtype_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity family registered as typed kinds (purchases and clicks),
+    loaded insert-only on payload id into empty tables, with quarantine."""
+    run = run_dir(spark, "custom_subtype_activity")
+    envelope = bronze(spark, data_dir)
+    frames = []
+    for kind in activity.KINDS:
+        table = f"{run}/activity_{kind}"
+        spark.createDataFrame([], activity.DDL).write.parquet(table)
+        activity.load_activity(spark, envelope, kind, table,
+                               quarantine_dir=f"{run}/quarantine/activity_{kind}",
+                               clock=utc_stamp(RUN_AT))
+        frames.append(spark.read.parquet(table).select(*activity.COLUMNS))
+    return frames[0].unionByName(frames[1])
