@@ -48,6 +48,11 @@ def first_char(line: Column | str) -> Column:
     return F.regexp_extract(_col(line), f"^{_JSON_SPACE}*(.)", 1)
 
 
+def last_char(line: Column | str) -> Column:
+    """Last character before trailing JSON white space."""
+    return F.regexp_extract(_col(line), f"(.){_JSON_SPACE}*$", 1)
+
+
 def _is_blank(line: Column) -> Column:
     return line.rlike("^\\s*$")
 
@@ -72,6 +77,8 @@ def envelope_reason(line: Column | str, v: Column | str) -> Column:
     """
     line, v = _col(line), _col(v)
     head = first_char(line)
+    # The parsers stop after the first complete value; text after it is not JSON.
+    trailing = ((head == "{") & (last_char(line) != "}")) | ((head == "[") & (last_char(line) != "]"))
     repeats_only = head.isin("{", "[") & _is_json_ignoring_repeats(line)
     unparsed = (
         F.when(repeats_only & (head == "{"), F.lit(DUPLICATE_KEY))
@@ -81,7 +88,7 @@ def envelope_reason(line: Column | str, v: Column | str) -> Column:
         .otherwise(F.lit(NOT_JSON))
     )
     return (
-        F.when(_is_blank(line), F.lit(NOT_JSON))
+        F.when(_is_blank(line) | trailing, F.lit(NOT_JSON))
         .when(v.isNull(), unparsed)
         .when(head != "{", F.lit(NOT_OBJECT))
         .when(~type_is_string(v), F.lit(MISSING_TYPE))

@@ -56,6 +56,7 @@ LINES = [
     '{"type":"Circle","radius":3}', '{"type":" triangle","base":1,"height":2}',
     '{"type":"círculo","radius":2}', '{"type":"hexagon","side":8}', '{"a":NaN,"type":"x"}',
     '{"type":"rectangle","width":5,"height":11,"colour":"  violet ","note":"\\u00e9toile"}',
+    '{"type":"circle","radius":1} x', '[1, 2] x', '{"type":"circle","a":1,"a":2} }x',
 ]
 
 
