@@ -15,6 +15,7 @@ from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import checked_lines, envelope, rejected
 from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.rows import rows_where
+from eventlayers.operators.schema_evolution import evolving_envelope
 from eventlayers.operators.silver import load_kind, refine_all
 from eventlayers.session import run_dir
 from eventlayers.shapes import SHAPES
@@ -268,3 +269,15 @@ def feed_to_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end over the whole landing feed, dated by arrival."""
     return feed_to_gold(spark, landing(spark, data_dir), run_dir(spark, "feed_to_gold_daily"))
 
+
+
+def bronze_ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed ingested with a remembered schema that evolves in arrival order:
+    each payload is re-serialized through the schema known when its file
+    arrived, and the schema timeline is kept at a schema location."""
+    run = run_dir(spark, "bronze_ingest_inferred_schema")
+    checked = _checked(spark, data_dir)
+    events = evolving_envelope(spark, checked, f"{run}/schema")
+    events.write.parquet(f"{run}/bronze_event")
+    rejected(checked).write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/bronze_event").select(*ENVELOPE_COLUMNS)

@@ -195,3 +195,15 @@ def test_feed_to_gold(spark, folder):
     got = feed.feed_to_gold_daily(spark, folder).collect()
     assert {r.loadedDate: (r.numberOfShapes, r.totalArea) for r in got} == \
         {d: (s, a) for d, (s, a) in gold.items()}
+
+
+def test_inferred_schema_ingest_keeps_every_event(spark, folder):
+    plain = feed.bronze_batch_backfill(spark, folder).collect()
+    evolved = feed.bronze_ingest_inferred_schema(spark, folder).collect()
+
+    def shape(r):
+        return r.event_sub_type, r.loaded_at, tuple(sorted(json.loads(r.value)))
+
+    assert _bag(shape(r) for r in evolved) == _bag(shape(r) for r in plain)
+    for r in evolved:
+        assert r.event_id == ref.md5(ref.stamp_text(r.loaded_at) + r.event_sub_type + r.value)
