@@ -97,7 +97,7 @@ def load_activity(spark: SparkSession, envelope: DataFrame, kind: str, table_dir
             bad.write.mode("append").parquet(quarantine_dir)
         valid = rows_where(refined, F.col("reason").isNull()).select(*COLUMNS)
         fresh = new_rows(valid, spark.read.parquet(table_dir), "id")
-        fresh = fresh.repartition("id").select(*COLUMNS).persist()
+        fresh = fresh.hint("rebalance", "id").select(*COLUMNS).persist()
         try:
             count = fresh.count()
             if count:

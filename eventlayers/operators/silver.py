@@ -126,9 +126,10 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
         if stored_filter is not None:
             stored = stored.where(stored_filter)
         fresh = new_rows(stored_form(refined, spec), stored, spec.key_column)
-        # Rows sharing a key land in one file, so a rerun after a partial
-        # commit sees every key of that file or none.
-        fresh = fresh.repartition(F.col(spec.key_column)).select(*spec.columns).persist()
+        # Rows sharing a key are gathered by key before writing, and adaptive
+        # execution splits a key too hot for one task (a rebalance, unlike a
+        # plain repartition, may split a skewed partition).
+        fresh = fresh.hint("rebalance", spec.key_column).select(*spec.columns).persist()
         try:
             count = fresh.count()
             if count:
@@ -161,7 +162,7 @@ def dedupe_shapes(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
 
 
 def refine_all(envelope: DataFrame, specs: Iterable[SubtypeSpec], clock: Column | None = None,
-               sep: str | None = None) -> DataFrame:
+               sep: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed candidates of every registered kind in one pass, in long form.
 
     Where :func:`refine` filters one kind (and prunes a partitioned envelope
@@ -169,13 +170,13 @@ def refine_all(envelope: DataFrame, specs: Iterable[SubtypeSpec], clock: Column
     flow straight from landed lines wants. Rows of unregistered kinds come out
     with ``sub_type`` NULL. Columns: sub_type, shape_key, event_id,
     event_sub_type, value, bronze_loaded_at, dim_a_text, dim_b_text, dim_a,
-    dim_b, area decimal(38,2), loaded_at, reason.
+    dim_b, area decimal(38,2), loaded_at, reason, and the ``keep`` columns.
     """
     specs = list(specs)
     names: list[str] = []
     for spec in specs:
         names += [d for d in spec.dims if d not in names]
-    rows = envelope.select("event_id", "event_type", "event_sub_type", "value",
+    rows = envelope.select("event_id", "event_type", "event_sub_type", "value", *keep,
                            F.col("loaded_at").alias("bronze_loaded_at"),
                            read_fields("value", tuple(names)).alias("_dims"))
 
@@ -220,4 +221,4 @@ def refine_all(envelope: DataFrame, specs: Iterable[SubtypeSpec], clock: Column
         hash_key(utc_text(F.col("bronze_loaded_at")), *texts, sep=sep).alias("shape_key"),
         "event_id", "event_sub_type", "value", "bronze_loaded_at",
         "dim_a_text", "dim_b_text", "dim_a", "dim_b", "area",
-        stamp.alias("loaded_at"), reason.alias("reason"))
+        stamp.alias("loaded_at"), reason.alias("reason"), *keep)

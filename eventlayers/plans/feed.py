@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlayers.functions.payload import variant_kind
 from eventlayers.functions.time import utc_date
-from eventlayers.operators.bronze import checked_lines, envelope, rejected
+from eventlayers.operators.bronze import checked_lines, envelope, envelope_with_reason, rejected
 from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.rows import rows_where
 from eventlayers.operators.schema_evolution import evolving_envelope
@@ -64,20 +64,21 @@ def bronze_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed line: arrived_date, layer ('bronze', 'silver' or NULL), reason
-    and outcome. One pass: parse, envelope check, typed check."""
-    checked = _checked(spark, data_dir)
-    bad = rows_where(checked, F.col("reason").isNotNull()).select(
-        utc_date(F.col("arrived_at")).alias("arrived_date"),
-        F.lit("bronze").alias("layer"), "reason", F.lit(REJECTED_BRONZE).alias("outcome"))
-    typed = refine_all(_arrival_envelope(checked), SHAPES)
-    outcome = (F.when(F.col("sub_type").isNull(), F.lit(UNROUTED))
+    and outcome, in one pass: each line is parsed once and checked at both
+    layers in the same projection."""
+    rows = envelope_with_reason(_checked(spark, data_dir), F.col("arrived_at"))
+    typed = refine_all(rows, SHAPES, keep=("envelope_reason",))
+    outcome = (F.when(F.col("envelope_reason").isNotNull(), F.lit(REJECTED_BRONZE))
+               .when(F.col("sub_type").isNull(), F.lit(UNROUTED))
                .when(F.col("reason").isNotNull(), F.lit(REJECTED_SILVER))
                .otherwise(F.lit(LOADED)))
-    good = typed.select(
+    layer = (F.when(F.col("envelope_reason").isNotNull(), F.lit("bronze"))
+             .when(F.col("reason").isNotNull(), F.lit("silver")))
+    return typed.select(
         utc_date(F.col("bronze_loaded_at")).alias("arrived_date"),
-        F.when(F.col("reason").isNotNull(), F.lit("silver")).alias("layer"),
-        "reason", outcome.alias("outcome"))
-    return bad.unionByName(good)
+        layer.alias("layer"),
+        F.coalesce("envelope_reason", "reason").alias("reason"),
+        outcome.alias("outcome"))
 
 
 def feed_outcome_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
