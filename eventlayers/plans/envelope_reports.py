@@ -157,7 +157,8 @@ def payload_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events, rows and amount per activity kind, dated by envelope arrival."""
-    valid = rows_where(refine_activity(bronze(spark, data_dir)), F.col("reason").isNull())
+    valid = rows_where(refine_activity(bronze(spark, data_dir, for_parsing=True)),
+                       F.col("reason").isNull())
     return valid.groupBy(utc_date(F.col("bronze_loaded_at")).alias("loadedDate"), "sub_type").agg(
         F.count_distinct("id").alias("events"),
         F.count(F.lit(1)).alias("rows"),

@@ -151,7 +151,7 @@ WHERE shape_key <> expected_key
 def silver_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid envelope shape events whose key is not yet in their typed table,
     per kind and UTC date of the envelope stamp."""
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     frames = []
     for spec in SHAPES:
         refined = refine(envelope, spec)

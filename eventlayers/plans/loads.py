@@ -47,7 +47,7 @@ def _read_typed(spark: SparkSession, spec: SubtypeSpec, path: str) -> DataFrame:
 def _load_one(spark: SparkSession, data_dir: str, spec: SubtypeSpec, job: str) -> DataFrame:
     run = run_dir(spark, job)
     table = _open_copy(typed(spark, data_dir, spec), f"{run}/{spec.table}")
-    load_kind(spark, bronze(spark, data_dir), spec, table,
+    load_kind(spark, bronze(spark, data_dir, for_parsing=True), spec, table,
               quarantine_dir=f"{run}/quarantine/{spec.table}", clock=utc_stamp(RUN_AT))
     return _read_typed(spark, spec, table)
 
@@ -103,7 +103,7 @@ def silver_split_load(spark: SparkSession, data_dir: str) -> DataFrame:
     and its rows and distinct keys afterwards."""
     run = run_dir(spark, "silver_split_load")
     tables = {s.table: _open_copy(typed(spark, data_dir, s), f"{run}/{s.table}") for s in SHAPES}
-    inserted = split_load(spark, bronze(spark, data_dir), tables, f"{run}/quarantine",
+    inserted = split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine",
                           utc_stamp(RUN_AT))
     return _table_report(spark, tables, {t: [n] for t, n in inserted.items()}, ["rows_inserted"])
 
@@ -112,7 +112,7 @@ def silver_rerun_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two split loads with different clocks; the second appends nothing."""
     run = run_dir(spark, "silver_rerun_idempotent")
     tables = {s.table: _open_copy(typed(spark, data_dir, s), f"{run}/{s.table}") for s in SHAPES}
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     first = split_load(spark, envelope, tables, f"{run}/quarantine-1", utc_stamp(RUN_AT))
     second = split_load(spark, envelope, tables, f"{run}/quarantine-2", utc_stamp(SECOND_RUN_AT))
     counts = {t: [first[t], second[t]] for t in first}
@@ -124,7 +124,7 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelope rows of the shape kinds that fail typed validation, with the reason,
     written to a quarantine table and read back."""
     run = run_dir(spark, "silver_reject_quarantine")
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     path = f"{run}/quarantine"
     for spec in SHAPES:
         quarantine_form(refine(envelope, spec)).write.mode("append").parquet(path)
@@ -147,7 +147,7 @@ def _rebuild(spark: SparkSession, envelope: DataFrame, specs, run: str, clock) -
 def silver_backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three typed tables rebuilt from the whole envelope history with one clock."""
     run = run_dir(spark, "silver_backfill_rebuild")
-    return _rebuild(spark, bronze(spark, data_dir), SHAPES, run, utc_stamp(RUN_AT))
+    return _rebuild(spark, bronze(spark, data_dir, for_parsing=True), SHAPES, run, utc_stamp(RUN_AT))
 
 
 def triangle_area_two_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def triangle_area_two_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = triangle_with_cents()
     run = run_dir(spark, "triangle_area_two_decimals")
     table = _create_empty(spark, spec, f"{run}/{spec.table}")
-    load_kind(spark, bronze(spark, data_dir), spec, table,
+    load_kind(spark, bronze(spark, data_dir, for_parsing=True), spec, table,
               quarantine_dir=f"{run}/quarantine/{spec.table}", clock=utc_stamp(RUN_AT))
     return _read_typed(spark, spec, table)
 
@@ -168,7 +168,7 @@ def silver_dedupe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per shape (kind, envelope stamp, dimension texts), keyed with a
     separator so 1×11 and 11×1 differ; the row with the smallest event_id wins."""
     run = run_dir(spark, "silver_dedupe_load")
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     clock = utc_stamp(RUN_AT)
     frames = []
     for spec in SHAPES:
@@ -187,7 +187,7 @@ def silver_dedupe_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct keys per kind and envelope date, without and with a separator."""
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     frames = []
     for spec in SHAPES:
         valid = rows_where(refine(envelope, spec), F.col("reason").isNull())
@@ -240,7 +240,7 @@ def gold_daily_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     gold_path = f"{run}/gold_daily_shape_stats"
     refresh_gold(spark, tables, gold_path)
     clock = utc_stamp(RUN_AT)
-    split_load(spark, bronze(spark, data_dir), tables, f"{run}/quarantine", clock)
+    split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine", clock)
     # A load stamps every row it appends with its clock, so it touches one date.
     touched = spark.range(1).select(utc_date(clock).alias("loadedDate"))
     refresh_gold(spark, tables, gold_path, dates=touched)
@@ -292,7 +292,7 @@ def bronze_repartition_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     each partition read back: rows and stamp range."""
     run = run_dir(spark, "bronze_repartition_by_kind")
     path = f"{run}/bronze_event"
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     (envelope.sortWithinPartitions("event_type", "event_sub_type")
      .write.partitionBy("event_type", "event_sub_type").parquet(path))
     # An explicit schema keeps partition values as exact strings (no type inference).
@@ -307,7 +307,7 @@ def custom_subtype_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity family registered as typed kinds (purchases and clicks),
     loaded insert-only on payload id into empty tables, with quarantine."""
     run = run_dir(spark, "custom_subtype_activity")
-    envelope = bronze(spark, data_dir)
+    envelope = bronze(spark, data_dir, for_parsing=True)
     frames = []
     for kind in activity.KINDS:
         table = f"{run}/activity_{kind}"

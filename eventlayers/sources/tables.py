@@ -42,9 +42,11 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The envelope table."""
-    return read_table(spark, data_dir, "bronze_event").select(*ENVELOPE_COLUMNS)
+def bronze(spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
+    """The envelope table; ``for_parsing`` spreads it over the cluster for jobs
+    that parse every payload (filters are still pushed to the scan)."""
+    rows = read_table(spark, data_dir, "bronze_event").select(*ENVELOPE_COLUMNS)
+    return spread(rows) if for_parsing else rows
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
