@@ -107,12 +107,15 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,
               quarantine_dir: str | None = None, clock: Column | None = None,
-              sep: str | None = None, stored_filter: Column | None = None) -> int:
+              sep: str | None = None, stored_filter: Column | None = None,
+              on_invalid: str = "quarantine") -> int:
     """Insert-only load of one kind into the typed table at ``table_dir``.
 
     Appends every valid row whose key is absent from the table and returns the
-    number of rows appended. Invalid rows go to ``quarantine_dir`` when given.
-    Stored rows are never updated or deleted, so a rerun appends nothing.
+    number of rows appended. Invalid rows go to ``quarantine_dir`` when given;
+    with ``on_invalid="fail"`` any invalid row stops the load before anything
+    is written. Stored rows are never updated or deleted, so a rerun appends
+    nothing.
 
     ``stored_filter`` narrows the stored rows whose keys are compared, for a
     table whose keys can only repeat within a known range of rows (the filter
@@ -120,6 +123,10 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
     """
     refined = refine(envelope, spec, clock=clock, sep=sep).persist()
     try:
+        if on_invalid == "fail":
+            bad = quarantine_form(refined).first()
+            if bad is not None:
+                raise ValueError(f"{spec.name} row {bad['event_id']} is invalid: {bad['reason']}")
         if quarantine_dir is not None:
             quarantine_form(refined).write.mode("append").parquet(quarantine_dir)
         stored = spark.read.parquet(table_dir)

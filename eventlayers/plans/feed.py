@@ -29,7 +29,7 @@ LOADED = "loaded"
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_lines(landing(spark, data_dir))
+    return checked_lines(landing(spark, data_dir, for_parsing=True))
 
 
 def _arrival_envelope(checked: DataFrame) -> DataFrame:
@@ -268,7 +268,8 @@ def feed_to_gold(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
 
 def feed_to_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end over the whole landing feed, dated by arrival."""
-    return feed_to_gold(spark, landing(spark, data_dir), run_dir(spark, "feed_to_gold_daily"))
+    return feed_to_gold(spark, landing(spark, data_dir, for_parsing=True),
+                        run_dir(spark, "feed_to_gold_daily"))
 
 
 

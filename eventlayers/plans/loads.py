@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers import activity
+from eventlayers.catalog import publish_view
 from eventlayers.functions.time import utc_date, utc_text
 from eventlayers.operators.gold import combine_stats, daily_stats, gold_daily
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
@@ -247,40 +248,6 @@ def gold_daily_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(gold_path).select("loadedDate", "numberOfShapes", "totalArea")
 
 
-def view_sql(specs=SHAPES, silver_db: str = "silver", distinct: bool = True) -> str:
-    """SQL of the gold view over the typed tables, generated from the specs."""
-    parts = []
-    for spec in specs:
-        day = f"to_date(from_utc_timestamp(loaded_at, 'UTC'))"
-        parts.append(
-            f"SELECT {day} AS loadedDate, COUNT(DISTINCT `{spec.key_column}`) AS shapes, "
-            f"CAST(SUM(`{spec.measure_name}`) AS DECIMAL(22,2)) AS area "
-            f"FROM {silver_db}.{spec.name} GROUP BY {day}")
-    union = (" UNION " if distinct else " UNION ALL ").join(f"({p})" for p in parts)
-    return ("SELECT loadedDate, CAST(SUM(shapes) AS BIGINT) AS numberOfShapes, "
-            "CAST(SUM(area) AS DECIMAL(32,2)) AS totalArea "
-            f"FROM ({union}) per_kind GROUP BY loadedDate")
-
-
-def publish_view(spark: SparkSession, typed_tables: dict[str, str], silver_db: str = "silver",
-                 gold_db: str = "gold", view: str = "daily_shape_stats_vw") -> str:
-    """Register the typed tables and create or replace the gold view over them.
-
-    The tables are external: dropping one to re-point it leaves its files alone.
-    The view is computed from the tables on every read.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {silver_db}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {gold_db}")
-    for spec in SHAPES:
-        name = f"{silver_db}.{spec.name}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({spec.ddl()}) USING parquet "
-                  f"LOCATION '{typed_tables[spec.table]}'")
-    name = f"{gold_db}.{view}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view_sql(SHAPES, silver_db)}")
-    return name
-
-
 def gold_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily statistics as a view in the gold namespace and read it."""
     tables = {s.table: table_path(data_dir, s.table) for s in SHAPES}

@@ -49,10 +49,11 @@ def bronze(spark: SparkSession, data_dir: str, for_parsing: bool = False) -> Dat
     return spread(rows) if for_parsing else rows
 
 
-def landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing feed, one row per text line of a landed file, spread over
-    the cluster for parsing."""
-    return spread(read_table(spark, data_dir, "landing_lines").select(*LANDING_COLUMNS))
+def landing(spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
+    """The landing feed, one row per text line of a landed file;
+    ``for_parsing`` spreads it over the cluster for jobs that parse every line."""
+    rows = read_table(spark, data_dir, "landing_lines").select(*LANDING_COLUMNS)
+    return spread(rows) if for_parsing else rows
 
 
 def typed(spark: SparkSession, data_dir: str, spec: SubtypeSpec) -> DataFrame:
