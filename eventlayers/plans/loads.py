@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlayers import activity
 from eventlayers.catalog import publish_view
 from eventlayers.functions.time import utc_date, utc_text
-from eventlayers.operators.gold import combine_stats, daily_stats, gold_daily
+from eventlayers.operators.gold import combine_stats, daily_stats
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
                                           quarantine_form, refine, route)
 from eventlayers.operators.rows import rows_where
