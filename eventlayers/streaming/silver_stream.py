@@ -51,10 +51,12 @@ def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
         try:
             # Typed rows keep their envelope stamp and the key hashes that
             # stamp, so only stored rows within this batch's stamps can match.
-            first, last = batch.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+            first, last = batch.agg(F.min(F.unix_micros("loaded_at")),
+                                    F.max(F.unix_micros("loaded_at"))).first()
             if first is None:
                 return
-            window = F.col("loaded_at").between(first, last)
+            window = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)),
+                                                F.timestamp_micros(F.lit(last)))
             rejected = None
             for spec in specs:
                 load_kind(spark, batch, spec, tables[spec.table], stored_filter=window)
