@@ -9,7 +9,10 @@ rows whose surrogate key is not stored yet and set invalid rows aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, datetime, timezone
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers import activity
@@ -211,24 +214,33 @@ def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- gold as a table and as a view ---------------------------------------------
 
+def _day_range(day: date) -> Column:
+    """``loaded_at`` within one UTC day, as literal bounds the scan can use."""
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    first = int(start.timestamp()) * 1_000_000
+    return ((F.col("loaded_at") >= F.timestamp_micros(F.lit(first)))
+            & (F.col("loaded_at") < F.timestamp_micros(F.lit(first + 86_400_000_000))))
+
+
 def refresh_gold(spark: SparkSession, typed_tables: dict[str, str], gold_path: str,
-                 dates: DataFrame | None = None) -> None:
+                 dates: list[date] | None = None) -> None:
     """Write the daily statistics to the gold table, partitioned by date.
 
-    With ``dates`` (one ``loadedDate`` column), only those dates are recomputed
-    and their partitions replaced (dynamic partition overwrite); other dates
-    keep their stored rows.
+    With ``dates``, only those UTC dates are recomputed and their partitions
+    replaced (dynamic partition overwrite); other dates keep their stored rows.
+    The dates become ``loaded_at`` ranges that reach the Parquet scan, so row
+    groups of other days are skipped rather than read and dropped.
     """
     frames = []
     for spec in SHAPES:
-        frames.append(typed_long(_read_typed(spark, spec, typed_tables[spec.table]), spec))
+        rows = _read_typed(spark, spec, typed_tables[spec.table])
+        if dates is not None:
+            rows = rows.where(reduce(lambda a, b: a | b, [_day_range(d) for d in dates]))
+        frames.append(typed_long(rows, spec))
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    stats = daily_stats(rows)
-    if dates is not None:
-        stats = stats.join(F.broadcast(dates.distinct()), "loadedDate", "left_semi")
-    gold = combine_stats(stats, distinct=True)
+    gold = combine_stats(daily_stats(rows), distinct=True)
     (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("loadedDate").parquet(gold_path))
 
@@ -240,11 +252,11 @@ def gold_daily_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {s.table: _open_copy(typed(spark, data_dir, s), f"{run}/{s.table}") for s in SHAPES}
     gold_path = f"{run}/gold_daily_shape_stats"
     refresh_gold(spark, tables, gold_path)
-    clock = utc_stamp(RUN_AT)
-    split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine", clock)
+    split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine",
+               utc_stamp(RUN_AT))
     # A load stamps every row it appends with its clock, so it touches one date.
-    touched = spark.range(1).select(utc_date(clock).alias("loadedDate"))
-    refresh_gold(spark, tables, gold_path, dates=touched)
+    touched = datetime.strptime(RUN_AT, "%Y-%m-%d %H:%M:%S").date()
+    refresh_gold(spark, tables, gold_path, dates=[touched])
     return spark.read.parquet(gold_path).select("loadedDate", "numberOfShapes", "totalArea")
 
 

@@ -1,9 +1,12 @@
 """Physical plans: pushdown, pruning, and no Python in the hot path."""
 
+from datetime import date
+
 import pytest
 
 from eventlayers.operators.silver import refine
 from eventlayers.plans import envelope_reports, feed, lineage, typed_reports
+from eventlayers.plans.loads import _day_range
 from eventlayers.shapes import CIRCLE
 from eventlayers.sources.tables import bronze
 
@@ -38,3 +41,9 @@ def test_no_python_udf_in_plans(spark, small, job):
     plan = _plan(job(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_touched_day_reaches_the_scan(spark, small):
+    rows = spark.read.parquet(f"{small}/silver_circle.parquet").where(_day_range(date(2024, 3, 5)))
+    pushed = _plan(rows).split("PushedFilters: [")[1]
+    assert "GreaterThanOrEqual(loaded_at," in pushed and "LessThan(loaded_at," in pushed
