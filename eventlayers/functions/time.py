@@ -7,6 +7,8 @@ epoch microseconds instead and give the same answer under any session setting.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,13 @@ def utc_text(ts: Column | str) -> Column:
         F.concat(F.lit("."), F.regexp_replace(F.lpad(frac.cast("string"), 6, "0"), "0+$", ""))
     )
     return F.concat(F.date_from_unix_date(days).cast("string"), F.lit(" "), clock, fraction)
+
+
+def utc_day_range(ts: Column | str, day: date) -> Column:
+    """``ts`` falls on the UTC ``day``. The bounds are literals, so the
+    predicate reaches a Parquet scan and skips row groups of other days."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    first = int(start.timestamp()) * 1_000_000
+    return ((ts >= F.timestamp_micros(F.lit(first)))
+            & (ts < F.timestamp_micros(F.lit(first + _DAY_US))))

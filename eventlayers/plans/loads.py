@@ -9,15 +9,15 @@ rows whose surrogate key is not stored yet and set invalid rows aside.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers import activity
 from eventlayers.catalog import publish_view
-from eventlayers.functions.time import utc_date, utc_text
+from eventlayers.functions.time import utc_date, utc_day_range, utc_text
 from eventlayers.operators.gold import combine_stats, daily_stats
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
                                           quarantine_form, refine, route)
@@ -214,14 +214,6 @@ def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- gold as a table and as a view ---------------------------------------------
 
-def _day_range(day: date) -> Column:
-    """``loaded_at`` within one UTC day, as literal bounds the scan can use."""
-    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    first = int(start.timestamp()) * 1_000_000
-    return ((F.col("loaded_at") >= F.timestamp_micros(F.lit(first)))
-            & (F.col("loaded_at") < F.timestamp_micros(F.lit(first + 86_400_000_000))))
-
-
 def refresh_gold(spark: SparkSession, typed_tables: dict[str, str], gold_path: str,
                  dates: list[date] | None = None) -> None:
     """Write the daily statistics to the gold table, partitioned by date.
@@ -235,7 +227,7 @@ def refresh_gold(spark: SparkSession, typed_tables: dict[str, str], gold_path: s
     for spec in SHAPES:
         rows = _read_typed(spark, spec, typed_tables[spec.table])
         if dates is not None:
-            rows = rows.where(reduce(lambda a, b: a | b, [_day_range(d) for d in dates]))
+            rows = rows.where(reduce(lambda a, b: a | b, [utc_day_range("loaded_at", d) for d in dates]))
         frames.append(typed_long(rows, spec))
     rows = frames[0]
     for f in frames[1:]:

@@ -6,7 +6,7 @@ import pytest
 
 from eventlayers.operators.silver import refine
 from eventlayers.plans import envelope_reports, feed, lineage, typed_reports
-from eventlayers.plans.loads import _day_range
+from eventlayers.functions.time import utc_day_range
 from eventlayers.shapes import CIRCLE
 from eventlayers.sources.tables import bronze
 
@@ -44,6 +44,7 @@ def test_no_python_udf_in_plans(spark, small, job):
 
 
 def test_touched_day_reaches_the_scan(spark, small):
-    rows = spark.read.parquet(f"{small}/silver_circle.parquet").where(_day_range(date(2024, 3, 5)))
+    rows = spark.read.parquet(f"{small}/silver_circle.parquet").where(
+        utc_day_range("loaded_at", date(2024, 3, 5)))
     pushed = _plan(rows).split("PushedFilters: [")[1]
     assert "GreaterThanOrEqual(loaded_at," in pushed and "LessThan(loaded_at," in pushed
