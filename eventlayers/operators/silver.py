@@ -108,7 +108,7 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,
               quarantine_dir: str | None = None, clock: Column | None = None,
               sep: str | None = None, stored_filter: Column | None = None,
-              on_invalid: str = "quarantine") -> int:
+              on_invalid: str = "quarantine", loads_follow_stamps: bool = False) -> int:
     """Insert-only load of one kind into the typed table at ``table_dir``.
 
     Appends every valid row whose key is absent from the table and returns the
@@ -119,7 +119,11 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
 
     ``stored_filter`` narrows the stored rows whose keys are compared, for a
     table whose keys can only repeat within a known range of rows (the filter
-    reaches the Parquet scan and skips whole files).
+    reaches the Parquet scan and skips whole files). ``loads_follow_stamps``
+    states that no typed row was ever loaded before its envelope stamp, which
+    holds whenever loads run on a real clock; then a key, which hashes that
+    stamp, can only be stored on rows loaded at or after it, and an incremental
+    load compares its keys only with rows loaded since its earliest stamp.
     """
     refined = refine(envelope, spec, clock=clock, sep=sep).persist()
     try:
@@ -132,6 +136,11 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
         stored = spark.read.parquet(table_dir)
         if stored_filter is not None:
             stored = stored.where(stored_filter)
+        if loads_follow_stamps:
+            earliest = refined.agg(F.min(F.unix_micros("bronze_loaded_at"))).first()[0]
+            if earliest is not None:
+                stored = stored.where(
+                    F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest)))
         fresh = new_rows(stored_form(refined, spec), stored, spec.key_column)
         # Rows sharing a key are gathered by key before writing, and adaptive
         # execution splits a key too hot for one task (a rebalance, unlike a
