@@ -45,19 +45,20 @@ def envelope(checked: DataFrame, clock: Column, family: str = "shape") -> DataFr
     ).select(*ENVELOPE_COLUMNS)
 
 
-def envelope_with_reason(checked: DataFrame, clock: Column, family: str = "shape") -> DataFrame:
-    """Every checked line as an envelope row plus its ``envelope_reason``;
-    invalid lines keep NULL payload columns. For one-pass accounting of all
-    lines, valid or not."""
+def envelope_with_reason(checked: DataFrame, clock: Column, family: str = "shape",
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every checked line as an envelope row plus its ``envelope_reason`` and
+    the ``keep`` columns; invalid lines keep NULL payload columns. For one-pass
+    accounting of all lines, valid or not."""
     rows = checked.select(
         F.lit(family).alias("event_type"),
         event_kind("_v").alias("event_sub_type"),
         canonical("_v").alias("value"),
         clock.alias("loaded_at"),
-        F.col("reason").alias("envelope_reason"))
+        F.col("reason").alias("envelope_reason"), *keep)
     return rows.select(
         event_id(F.col("loaded_at"), F.col("event_sub_type"), F.col("value")).alias("event_id"),
-        *ENVELOPE_COLUMNS[1:], "envelope_reason")
+        *ENVELOPE_COLUMNS[1:], "envelope_reason", *keep)
 
 
 def rejected(checked: DataFrame) -> DataFrame:

@@ -169,19 +169,23 @@ def landing_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- files -------------------------------------------------------------------
 
-_FOLDER_DAY = r"landing/shapes/(\d{4})/(\d{2})/(\d{2})/"
+_FOLDER_DAY_TEXT = r"landing/shapes/(\d{4}/\d{2}/\d{2})/"
+
+
+def folder_date(path: Column) -> Column:
+    """The day a landed file's folder names (``.../YYYY/MM/DD/``); NULL when
+    the path has no such folder or it names no real day."""
+    text = F.regexp_extract(path, _FOLDER_DAY_TEXT, 1)
+    return F.try_to_timestamp(text, F.lit("yyyy/MM/dd")).cast("date")
 
 
 def late_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that arrived after the day their folder names."""
     files = landing(spark, data_dir).groupBy("file_path").agg(
         F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"))
-    def part(i: int) -> Column:
-        return F.regexp_extract("file_path", _FOLDER_DAY, i).try_cast("int")
-
     out = files.select(
         "file_path",
-        F.make_date(part(1), part(2), part(3)).alias("folder_date"),
+        folder_date(F.col("file_path")).alias("folder_date"),
         utc_date(F.col("arrived_at")).alias("arrived_date"), "lines")
     out = out.withColumn("days_late", F.datediff("arrived_date", "folder_date").cast("int"))
     return out.where(F.col("days_late") >= 1).select(
@@ -283,3 +287,24 @@ def bronze_ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFra
     events.write.parquet(f"{run}/bronze_event")
     rejected(checked).write.parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/bronze_event").select(*ENVELOPE_COLUMNS)
+
+
+def gold_by_sent_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily shape statistics of the landing feed dated by the day the sender
+    meant (the landing folder's day), so late files count on their day.
+
+    Lines are checked and typed in one pass as the feed's envelope and typed
+    loads would: stamp = arrival, key = MD5 of stamp text and dimension texts.
+    Per kind and sent day: distinct keys and summed area; every kind's row is
+    kept (no collapsing of ties); summed per day.
+    """
+    lines = landing(spark, data_dir, for_parsing=True).withColumn(
+        "sent_date", folder_date(F.col("file_path")))
+    rows = envelope_with_reason(checked_lines(lines), F.col("arrived_at"), keep=("sent_date",))
+    typed = refine_all(rows, SHAPES, keep=("sent_date",))
+    valid = rows_where(typed, F.col("sub_type").isNotNull() & F.col("reason").isNull())
+    per_kind = valid.groupBy("sent_date", "sub_type").agg(
+        F.count_distinct("shape_key").alias("shapes"), F.sum("area").alias("area"))
+    return per_kind.groupBy(F.col("sent_date").alias("sentDate")).agg(
+        F.sum("shapes").cast("bigint").alias("numberOfShapes"),
+        F.sum("area").cast("decimal(32,2)").alias("totalArea"))

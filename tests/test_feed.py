@@ -207,3 +207,28 @@ def test_inferred_schema_ingest_keeps_every_event(spark, folder):
     assert _bag(shape(r) for r in evolved) == _bag(shape(r) for r in plain)
     for r in evolved:
         assert r.event_id == ref.md5(ref.stamp_text(r.loaded_at) + r.event_sub_type + r.value)
+
+
+def test_gold_by_sent_day(spark, folder):
+    per_kind = collections.defaultdict(lambda: [set(), 0])
+    for r in _lines(folder):
+        if ref.envelope_reason(r["line"]):
+            continue
+        obj = json.loads(r["line"])
+        if obj["type"] not in SHAPE_KINDS:
+            continue
+        value = json.dumps(obj, separators=(",", ":"), sort_keys=True)
+        reason, key, _, area = ref.typed(obj["type"], value, r["arrived_at"])
+        if reason:
+            continue
+        y, m, d = map(int, re.search(r"landing/shapes/(\d{4})/(\d{2})/(\d{2})/", r["file_path"]).groups())
+        acc = per_kind[(obj["type"], date(y, m, d))]
+        acc[0].add(key)
+        acc[1] += area
+    gold = collections.defaultdict(lambda: [0, 0])
+    for (_, day), (keys, total) in per_kind.items():
+        gold[day][0] += len(keys)
+        gold[day][1] += total
+    got = feed.gold_by_sent_day(spark, folder).collect()
+    assert {r.sentDate: (r.numberOfShapes, r.totalArea) for r in got} == \
+        {d: (s, a) for d, (s, a) in gold.items()}
