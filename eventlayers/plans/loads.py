@@ -255,7 +255,7 @@ def gold_daily_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily statistics as a view in the gold namespace and read it."""
     tables = {s.table: table_path(data_dir, s.table) for s in SHAPES}
-    return spark.table(publish_view(spark, tables))
+    return spark.table(publish_view(spark, tables, folder=run_dir(spark, "gold_view_publish")))
 
 
 def bronze_repartition_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
