@@ -165,7 +165,7 @@ def activity_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amount").cast("decimal(20,2)").alias("total_amount"))
 
 
-ORACLE = {
+RESULT_SQL = {
     "bronze_duplicate_event_ids": DUPLICATE_EVENT_IDS_SQL,
     "bronze_event_id_audit": EVENT_ID_AUDIT_SQL,
     "bronze_microbatch_profile": MICROBATCH_PROFILE_SQL,

@@ -167,7 +167,7 @@ def silver_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("pending_rows"), F.count_distinct("key").alias("pending_keys"))
 
 
-ORACLE = {
+RESULT_SQL = {
     "gold_by_arrival_day": GOLD_BY_ARRIVAL_SQL,
     "silver_bronze_lineage": LINEAGE_SQL,
     "silver_orphan_rows": ORPHANS_SQL,

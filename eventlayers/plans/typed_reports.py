@@ -298,7 +298,7 @@ FROM per_key GROUP BY 1, 2
 
 
 # Query name -> SQL that states its result, for tests.
-ORACLE = {
+RESULT_SQL = {
     "gold_daily_shape_stats": GOLD_DAILY_SQL,
     "gold_daily_stats_all_rows": GOLD_DAILY_ALL_ROWS_SQL,
     "daily_subtype_stats": DAILY_SUBTYPE_STATS_SQL,

@@ -1,6 +1,6 @@
 """Plain-Python statements of the envelope and typing rules, row by row.
 
-They serve as brute-force oracles for the Spark jobs on small tables: the
+They serve as brute-force checks of the Spark jobs on small tables: the
 Spark code must give the same rows as these loops.
 """
 

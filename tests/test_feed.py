@@ -12,7 +12,7 @@ from eventlayers.plans import feed
 from eventlayers.session import run_dir
 from eventlayers.operators.bronze import checked_lines
 from eventlayers.sources.tables import landing
-from tests import reference_impl as ref
+from tests import row_rules as ref
 
 SHAPE_KINDS = ("rectangle", "triangle", "circle")
 

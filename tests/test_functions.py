@@ -14,7 +14,7 @@ from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.silver import refine, stored_form
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.tables import typed_long
-from tests import reference_impl as ref
+from tests import row_rules as ref
 
 STAMPS = [
     datetime(2024, 3, 1, 0, 0, 0, tzinfo=timezone.utc),

@@ -9,7 +9,7 @@ import pytest
 from eventlayers.plans import envelope_reports, lineage, typed_reports
 
 MODULES = (typed_reports, envelope_reports, lineage)
-CASES = [(m, name) for m in MODULES for name in m.ORACLE]
+CASES = [(m, name) for m in MODULES for name in m.RESULT_SQL]
 TABLES = ["landing_lines", "bronze_event", "silver_rectangle", "silver_triangle", "silver_circle"]
 
 
@@ -40,6 +40,6 @@ def duck(medium):
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_sql(spark, medium, duck, module, name):
     got = getattr(module, name)(spark, medium)
-    expected = duck.execute(module.ORACLE[name]).fetchall()
+    expected = duck.execute(module.RESULT_SQL[name]).fetchall()
     assert [d[0] for d in duck.description] == got.columns
     assert _bag(got.collect()) == _bag(expected)
