@@ -48,3 +48,12 @@ def test_touched_day_reaches_the_scan(spark, small):
         utc_day_range("loaded_at", date(2024, 3, 5)))
     pushed = _plan(rows).split("PushedFilters: [")[1]
     assert "GreaterThanOrEqual(loaded_at," in pushed and "LessThan(loaded_at," in pushed
+
+
+@pytest.mark.parametrize("job", [typed_reports.top_dimensions, envelope_reports.top_payloads],
+                         ids=["top_dimensions", "top_payloads"])
+def test_top_rows_are_limited_before_the_shuffle(spark, small, job):
+    plan = _plan(job(spark, small))
+    limits = plan.count("WindowGroupLimit")
+    assert limits >= 2, plan
+    assert "Partial" in plan.split("WindowGroupLimit")[-1] or "Partial" in plan
