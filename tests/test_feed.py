@@ -8,6 +8,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from eventlayers.operators import schema_evolution
 from eventlayers.plans import feed
 from eventlayers.session import run_dir
 from eventlayers.operators.bronze import checked_lines
@@ -232,3 +233,10 @@ def test_gold_by_sent_day(spark, folder):
     got = feed.gold_by_sent_day(spark, folder).collect()
     assert {r.sentDate: (r.numberOfShapes, r.totalArea) for r in got} == \
         {d: (s, a) for d, (s, a) in gold.items()}
+
+
+def test_inline_and_joined_schema_history_agree(spark, folder, monkeypatch):
+    inline = _bag(tuple(r) for r in feed.bronze_ingest_inferred_schema(spark, folder).collect())
+    monkeypatch.setattr(schema_evolution, "INLINE_POINTS", -1)
+    joined = _bag(tuple(r) for r in feed.bronze_ingest_inferred_schema(spark, folder).collect())
+    assert inline == joined
