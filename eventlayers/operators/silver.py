@@ -167,14 +167,16 @@ def dedupe_shapes(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
     """One valid row per shape: equal kind, envelope stamp and dimension texts.
 
     The survivor is the row with the smallest event_id, so the choice does not
-    depend on partitioning. Grouping aggregates partially before the shuffle, so
-    a hot shape costs one row per partition, not one task holding all copies.
+    depend on partitioning. Key, dimensions, measure and stamp are functions of
+    the shape, so only the event id varies within a group: a plain minimum,
+    which combines partially before the shuffle, so a hot shape costs one row
+    per partition rather than one task holding all its copies.
     """
     valid = rows_where(refined, F.col("reason").isNull())
     group = ["bronze_loaded_at", *[f"{d}_text" for d in spec.dims]]
-    keep = ["event_id", spec.key_column, *spec.dims, spec.measure_name, "loaded_at"]
-    best = valid.groupBy(*group).agg(F.min(F.struct(*keep)).alias("_keep"))
-    return best.select(*[F.col("_keep").getField(c).alias(c) for c in keep])
+    same = [spec.key_column, *spec.dims, spec.measure_name, "loaded_at"]
+    best = valid.groupBy(*group, *same).agg(F.min("event_id").alias("event_id"))
+    return best.select("event_id", *same)
 
 
 def refine_all(envelope: DataFrame, specs: Iterable[SubtypeSpec], clock: Column | None = None,

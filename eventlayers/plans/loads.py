@@ -176,12 +176,13 @@ def silver_dedupe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = utc_stamp(RUN_AT)
     frames = []
     for spec in SHAPES:
-        refined = refine(envelope, spec, clock=clock, sep=KEY_SEPARATOR)
+        refined = refine(envelope, spec, clock=clock, sep=KEY_SEPARATOR).persist()
         quarantine_form(refined).write.mode("append").parquet(f"{run}/quarantine/{spec.table}")
         shapes = dedupe_shapes(refined, spec).select(*spec.columns)
         path = f"{run}/{spec.table}"
         shapes.select(*[F.col(c).cast(spec.measure_type) if c == spec.measure_name else F.col(c)
                         for c in spec.columns]).write.parquet(path)
+        refined.unpersist()
         frames.append(typed_long(_read_typed(spark, spec, path), spec))
     out = frames[0]
     for f in frames[1:]:
