@@ -118,22 +118,13 @@ FROM pairs GROUP BY 1, 2
 
 def silver_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows whose stored key differs from the MD5 of their first envelope
-    stamp and their stored dimensions."""
-    frames = []
-    first = _first_stamp(spark, data_dir)
-    for spec in SHAPES:
-        rows = typed(spark, data_dir, spec).join(first, "event_id", "inner")
-        expected = hash_key(utc_text(F.col("bronze_loaded_at")),
-                            *[F.col(d).cast("string") for d in spec.dims])
-        frames.append(rows.withColumn("expected_key", expected)
-                      .where(F.col(spec.key_column) != F.col("expected_key"))
-                      .select(F.lit(spec.name).alias("sub_type"),
-                              F.col(spec.key_column).alias("shape_key"),
-                              "event_id", "loaded_at", "expected_key"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    stamp and their stored dimensions (one join for all kinds)."""
+    rows = all_typed(spark, data_dir).join(_first_stamp(spark, data_dir), "event_id", "inner")
+    expected = hash_key(utc_text(F.col("bronze_loaded_at")), F.col("dim_a").cast("string"),
+                        F.coalesce(F.col("dim_b").cast("string"), F.lit("")))
+    return (rows.withColumn("expected_key", expected)
+            .where(F.col("shape_key") != F.col("expected_key"))
+            .select("sub_type", "shape_key", "event_id", "loaded_at", "expected_key"))
 
 
 KEY_AUDIT_SQL = f"""
