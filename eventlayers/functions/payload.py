@@ -57,6 +57,17 @@ def _is_blank(line: Column) -> Column:
     return line.rlike("^\\s*$")
 
 
+def _one_value(line: Column) -> Column:
+    """The text holds one JSON value and nothing after it.
+
+    The parsers stop after the first complete value, so ``{"a":1} x`` or two
+    objects on one line would pass them. Wrapped as ``[<line>,0]``, the text is
+    an array of exactly two elements only when the line is a single value.
+    """
+    wrapped = F.concat(F.lit("["), line, F.lit(",0]"))
+    return F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
+
+
 def _is_json_ignoring_repeats(line: Column) -> Column:
     """True for a well-formed JSON object, even one that repeats a key."""
     checked = F.from_json(line, "_corrupt string, _unused string", _STRICT)
@@ -77,8 +88,10 @@ def envelope_reason(line: Column | str, v: Column | str) -> Column:
     """
     line, v = _col(line), _col(v)
     head = first_char(line)
-    # The parsers stop after the first complete value; text after it is not JSON.
-    trailing = ((head == "{") & (last_char(line) != "}")) | ((head == "[") & (last_char(line) != "]"))
+    # A value must also end with the bracket that opened it.
+    tail = last_char(line)
+    unclosed = (((head == "{") & (tail != "}")) | ((head == "[") & (tail != "]"))
+                | (~head.isin("{", "[") & tail.isin("}", "]")))
     repeats_only = head.isin("{", "[") & _is_json_ignoring_repeats(line)
     unparsed = (
         F.when(repeats_only & (head == "{"), F.lit(DUPLICATE_KEY))
@@ -88,7 +101,7 @@ def envelope_reason(line: Column | str, v: Column | str) -> Column:
         .otherwise(F.lit(NOT_JSON))
     )
     return (
-        F.when(_is_blank(line) | trailing, F.lit(NOT_JSON))
+        F.when(_is_blank(line) | unclosed | ~_one_value(line), F.lit(NOT_JSON))
         .when(v.isNull(), unparsed)
         .when(head != "{", F.lit(NOT_OBJECT))
         .when(~type_is_string(v), F.lit(MISSING_TYPE))

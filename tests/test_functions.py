@@ -57,6 +57,9 @@ LINES = [
     '{"type":"círculo","radius":2}', '{"type":"hexagon","side":8}', '{"a":NaN,"type":"x"}',
     '{"type":"rectangle","width":5,"height":11,"colour":"  violet ","note":"\\u00e9toile"}',
     '{"type":"circle","radius":1} x', '[1, 2] x', '{"type":"circle","a":1,"a":2} }x',
+    '{"type":"circle"} {"type":"circle"}', '{"type":"circle"},{"type":"circle"}', '42 x',
+    '[1] [2]', '{"type":"circle"}]', '42]', '1],[2', '{"type":"circle","a":1,"a":2} x',
+    '{"type":"circle"}//note', '  {"type":"circle"}\t',
 ]
 
 
