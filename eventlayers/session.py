@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir())
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
