@@ -14,6 +14,7 @@ from eventlayers.functions.payload import variant_kind
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import checked_lines, envelope, envelope_with_reason, rejected
 from eventlayers.operators.gold import gold_daily
+from eventlayers.operators.joins import join_small
 from eventlayers.operators.rows import rows_where
 from eventlayers.operators.schema_evolution import evolving_envelope
 from eventlayers.operators.silver import load_kind, refine_all
@@ -233,10 +234,14 @@ def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = (files.join(originals.where(F.col("copies") > 1), group, "inner")
                   .where(F.col("file_path") != F.col("original_path"))
                   .select("file_path", "original_path", "lines", "arrived_at"))
-    copy_lines = lines.select("file_path", "line_no", "line").join(
-        candidates.select("file_path", "original_path"), "file_path", "inner")
-    orig_lines = lines.select(F.col("file_path").alias("original_path"), "line_no",
-                              F.col("line").alias("original_line"))
+    # Only lines of candidate copies and of their originals are compared; the
+    # candidate list is small next to the feed, so it is broadcast once a count
+    # proves it, and the feed's other lines are dropped without a shuffle.
+    copy_lines = join_small(lines.select("file_path", "line_no", "line"),
+                            candidates.select("file_path", "original_path"), "file_path")
+    wanted = candidates.select(F.col("original_path").alias("file_path")).distinct()
+    orig_lines = join_small(lines, wanted, "file_path", "left_semi").select(
+        F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("original_line"))
     equal = (copy_lines.join(orig_lines, ["original_path", "line_no"], "inner")
              .where(F.col("line") == F.col("original_line"))
              .groupBy("file_path").agg(F.count(F.lit(1)).alias("equal_lines")))
