@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.functions.payload import parse
+from eventlayers.operators.joins import BROADCAST_ROWS
 from eventlayers.operators.rows import rows_where
 from eventlayers.operators.silver import new_rows
 
@@ -96,7 +97,7 @@ def load_activity(spark: SparkSession, envelope: DataFrame, kind: str, table_dir
                 F.col("bronze_loaded_at").alias("loaded_at"), "reason")
             bad.write.mode("append").parquet(quarantine_dir)
         valid = rows_where(refined, F.col("reason").isNull()).select(*COLUMNS)
-        fresh = new_rows(valid, spark.read.parquet(table_dir), "id")
+        fresh = new_rows(valid, spark.read.parquet(table_dir), "id", max_broadcast=BROADCAST_ROWS)
         fresh = fresh.hint("rebalance", "id").select(*COLUMNS).persist()
         try:
             count = fresh.count()

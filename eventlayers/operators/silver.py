@@ -18,6 +18,7 @@ from eventlayers.functions.keys import hash_key
 from eventlayers.functions.payload import (AREA_OVERFLOW, MISSING_DIMENSION, NOT_INTEGER,
                                            int32, read_fields)
 from eventlayers.functions.time import utc_text
+from eventlayers.operators.joins import BROADCAST_ROWS
 from eventlayers.operators.rows import rows_where
 from eventlayers.spec import SubtypeSpec, lookup
 
@@ -93,16 +94,25 @@ def quarantine_form(refined: DataFrame) -> DataFrame:
         F.col("bronze_loaded_at").alias("loaded_at"), "reason")
 
 
-def new_rows(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def new_rows(candidates: DataFrame, stored: DataFrame, key: str,
+             max_broadcast: int | None = None) -> DataFrame:
     """Candidates whose key is not stored yet; duplicates among candidates stay.
 
     Only the key column of the stored table is read, and it is reduced to
     distinct keys first so that a repeated key cannot fan out the join. A NULL
-    key never matches. Spark chooses a broadcast or a sort-merge anti join from
-    the measured sizes; adaptive execution splits skewed partitions.
+    key never matches. With ``max_broadcast``, the candidates' distinct keys are
+    counted; when there are at most that many (an incremental load), the stored
+    keys are first narrowed by a broadcast semi join against them, so only
+    stored keys that can match are shuffled. Otherwise Spark chooses a
+    broadcast or a sort-merge anti join from the measured sizes, and adaptive
+    execution splits skewed partitions.
     """
-    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
-    return candidates.join(stored_keys, on=key, how="left_anti")
+    stored_keys = stored.select(key).where(F.col(key).isNotNull())
+    if max_broadcast is not None:
+        wanted = candidates.select(key).where(F.col(key).isNotNull()).distinct()
+        if wanted.count() <= max_broadcast:
+            stored_keys = stored_keys.join(F.broadcast(wanted), key, "left_semi")
+    return candidates.join(stored_keys.distinct(), on=key, how="left_anti")
 
 
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,
@@ -141,7 +151,8 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
             if earliest is not None:
                 stored = stored.where(
                     F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest)))
-        fresh = new_rows(stored_form(refined, spec), stored, spec.key_column)
+        fresh = new_rows(stored_form(refined, spec), stored, spec.key_column,
+                         max_broadcast=BROADCAST_ROWS)
         # Rows sharing a key are gathered by key before writing, and adaptive
         # execution splits a key too hot for one task (a rebalance, unlike a
         # plain repartition, may split a skewed partition).
