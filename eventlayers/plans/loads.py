@@ -22,6 +22,7 @@ from eventlayers.operators.gold import combine_stats, daily_stats
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
                                           quarantine_form, refine, route)
 from eventlayers.operators.rows import rows_where
+from eventlayers.plans.typed_reports import GOLD_DAILY_SQL
 from eventlayers.session import run_dir, utc_stamp
 from eventlayers.shapes import CIRCLE, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, bronze, table_path, typed, typed_long
@@ -289,3 +290,10 @@ def custom_subtype_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                clock=utc_stamp(RUN_AT))
         frames.append(spark.read.parquet(table).select(*activity.COLUMNS))
     return frames[0].unionByName(frames[1])
+
+
+# Query name -> SQL that states its result, for tests: the published view gives
+# the gold daily statistics of the typed tables it reads.
+RESULT_SQL = {
+    "gold_view_publish": GOLD_DAILY_SQL,
+}
