@@ -45,6 +45,27 @@ def envelope(checked: DataFrame, clock: Column, family: str = "shape") -> DataFr
     ).select(*ENVELOPE_COLUMNS)
 
 
+def envelope_from_columns(records: DataFrame, discriminator: str, clock: Column,
+                          payload: list[str] | None = None, family: str = "shape") -> DataFrame:
+    """Envelope rows from typed records, such as a stream with a schema.
+
+    The ``payload`` columns (all columns by default), the discriminator among
+    them, are packed as compact JSON with keys sorted at every level; NULL
+    members are left out. Records whose discriminator is NULL are not events
+    and are dropped here.
+    """
+    names = sorted(payload if payload is not None else records.columns)
+    packed = F.to_json(F.struct(*[F.col(c) for c in names]))
+    events = records.where(F.col(discriminator).isNotNull()).select(
+        F.lit(family).alias("event_type"),
+        F.col(discriminator).cast("string").alias("event_sub_type"),
+        canonical(parse(packed)).alias("value"),
+        clock.alias("loaded_at"))
+    return events.select(
+        event_id(F.col("loaded_at"), F.col("event_sub_type"), F.col("value")).alias("event_id"),
+        *ENVELOPE_COLUMNS[1:])
+
+
 def envelope_with_reason(checked: DataFrame, clock: Column, family: str = "shape",
                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Every checked line as an envelope row plus its ``envelope_reason`` and

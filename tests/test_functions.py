@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlayers.functions.keys import hash_key
 from eventlayers.functions.payload import canonical, envelope_reason, int32, parse
 from eventlayers.functions.time import utc_date, utc_text
-from eventlayers.operators.bronze import checked_lines, envelope
+from eventlayers.operators.bronze import checked_lines, envelope, envelope_from_columns
 from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.silver import refine, stored_form
 from eventlayers.shapes import SHAPES
@@ -115,3 +115,17 @@ def test_demo_feed_end_to_end(spark):
     rows = frames[0].unionByName(frames[1]).unionByName(frames[2])
     gold = [tuple(r) for r in gold_daily(rows).collect()]
     assert gold == [(datetime(2024, 1, 1).date(), 4, Decimal("128.27"))]
+
+
+def test_typed_records_pack_like_lines(spark):
+    def at(i):
+        return datetime.strptime(DEMO[i][0], "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+
+    records = spark.createDataFrame(
+        [("rectangle", 5, 10, None, None, at(0)), ("triangle", None, 3, 2, None, at(1)),
+         ("circle", None, None, None, 4, at(2)), ("rectangle", 5, 5, None, None, at(3)),
+         (None, 1, 1, None, None, at(3))],
+        "type string, width int, height int, base int, radius int, at timestamp")
+    events = envelope_from_columns(records, "type", F.col("at"),
+                                   payload=["type", "width", "height", "base", "radius"])
+    assert sorted(r.event_id for r in events.collect()) == sorted(DEMO_IDS)
