@@ -234,6 +234,11 @@ def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = (files.join(originals.where(F.col("copies") > 1), group, "inner")
                   .where(F.col("file_path") != F.col("original_path"))
                   .select("file_path", "original_path", "lines", "arrived_at"))
+    # The candidate list is small and used several times below: written once,
+    # it is computed once and later steps do not reach back to the feed scan.
+    stored = f"{run_dir(spark, 'duplicate_landing_files')}/candidates"
+    candidates.write.parquet(stored)
+    candidates = spark.read.parquet(stored)
     # Only lines of candidate copies and of their originals are compared; the
     # candidate list is small next to the feed, so it is broadcast once a count
     # proves it, and the feed's other lines are dropped without a shuffle.
