@@ -89,7 +89,9 @@ def load_activity(spark: SparkSession, envelope: DataFrame, kind: str, table_dir
     the same load included) and returns the number appended; invalid rows go
     to ``quarantine_dir``. A NULL id never matches.
     """
-    refined = refine_activity(envelope, (kind,), clock=clock).persist()
+    refined = refine_activity(envelope, (kind,), clock=clock)
+    refined = refined.withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
     try:
         if quarantine_dir is not None:
             bad = rows_where(refined, F.col("reason").isNotNull()).select(

@@ -75,6 +75,13 @@ def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
     )
 
 
+def for_reuse(refined: DataFrame) -> DataFrame:
+    """Refined rows to cache for several passes: the payload text is kept only
+    on invalid rows, which quarantine needs; valid rows are stored without it,
+    so the cache holds typed columns rather than a copy of the envelope."""
+    return refined.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def stored_form(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
     """Valid refined rows in the typed table's column order and types."""
     valid = rows_where(refined, F.col("reason").isNull())
@@ -135,7 +142,7 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
     stamp, can only be stored on rows loaded at or after it, and an incremental
     load compares its keys only with rows loaded since its earliest stamp.
     """
-    refined = refine(envelope, spec, clock=clock, sep=sep).persist()
+    refined = for_reuse(refine(envelope, spec, clock=clock, sep=sep)).persist()
     try:
         if on_invalid == "fail":
             bad = quarantine_form(refined).first()

@@ -19,8 +19,8 @@ from eventlayers import activity
 from eventlayers.catalog import publish_view
 from eventlayers.functions.time import utc_date, utc_day_range, utc_text
 from eventlayers.operators.gold import combine_stats, daily_stats
-from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, load_kind,
-                                          quarantine_form, refine, route)
+from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, for_reuse,
+                                          load_kind, quarantine_form, refine, route)
 from eventlayers.operators.rows import rows_where
 from eventlayers.plans.typed_reports import GOLD_DAILY_SQL
 from eventlayers.session import run_dir, utc_stamp
@@ -177,7 +177,7 @@ def silver_dedupe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     clock = utc_stamp(RUN_AT)
     frames = []
     for spec in SHAPES:
-        refined = refine(envelope, spec, clock=clock, sep=KEY_SEPARATOR).persist()
+        refined = for_reuse(refine(envelope, spec, clock=clock, sep=KEY_SEPARATOR)).persist()
         quarantine_form(refined).write.mode("append").parquet(f"{run}/quarantine/{spec.table}")
         shapes = dedupe_shapes(refined, spec).select(*spec.columns)
         path = f"{run}/{spec.table}"
