@@ -21,3 +21,11 @@ def rows_where(frame: DataFrame, condition: Column) -> DataFrame:
     marker = "_selected"
     return (frame.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(marker))
             .drop(marker))
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Rows of every frame, columns matched by name (a UNION ALL)."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

@@ -12,12 +12,12 @@ from eventlayers.activity import refine_activity
 from eventlayers.functions.payload import trimmed
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import event_id
-from eventlayers.operators.rows import rows_where
+from eventlayers.operators.rows import rows_where, union_all
 from eventlayers.shapes import FAMILY, SHAPES
 from eventlayers.sources.tables import bronze
 
 
-def _duck_utc_text(ts: str) -> str:
+def duckdb_utc_text(ts: str) -> str:
     """DuckDB text of a stamp: UTC seconds plus the fraction without trailing zeros."""
     frac = f"epoch_us({ts}) % 1000000"
     return (f"(strftime(timezone('UTC', {ts}), '%Y-%m-%d %H:%M:%S') || "
@@ -58,7 +58,7 @@ def bronze_event_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENT_ID_AUDIT_SQL = f"""
 SELECT event_id, event_type, event_sub_type, loaded_at, expected_event_id
-FROM (SELECT *, md5({_duck_utc_text('loaded_at')} || event_sub_type || value) AS expected_event_id
+FROM (SELECT *, md5({duckdb_utc_text('loaded_at')} || event_sub_type || value) AS expected_event_id
       FROM bronze_event)
 WHERE event_id <> expected_event_id
 """
@@ -149,10 +149,7 @@ def payload_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("event_sub_type",
                         F.explode(F.array_distinct(F.json_object_keys("value"))).alias("field")))
         frames.append(keys.where(~F.col("field").isin(*declared)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("event_sub_type", "field").agg(F.count(F.lit(1)).alias("rows"))
+    return union_all(frames).groupBy("event_sub_type", "field").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def activity_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

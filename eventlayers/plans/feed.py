@@ -15,7 +15,7 @@ from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import checked_lines, envelope, envelope_with_reason, rejected
 from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.joins import join_small
-from eventlayers.operators.rows import rows_where
+from eventlayers.operators.rows import rows_where, union_all
 from eventlayers.operators.schema_evolution import evolving_envelope
 from eventlayers.operators.silver import load_kind, refine_all
 from eventlayers.session import run_dir
@@ -272,9 +272,7 @@ def feed_to_gold(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
         spark.createDataFrame([], spec.ddl()).write.parquet(table)
         load_kind(spark, stored, spec, table, quarantine_dir=f"{run}/quarantine/{spec.table}")
         frames.append(typed_long(spark.read.parquet(table), spec))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
+    rows = union_all(frames)
     gold_path = f"{run}/gold_daily_shape_stats"
     gold_daily(rows).write.partitionBy("loadedDate").parquet(gold_path)
     return spark.read.parquet(gold_path).select("loadedDate", "numberOfShapes", "totalArea")

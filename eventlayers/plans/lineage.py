@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from eventlayers.functions.keys import hash_key
 from eventlayers.functions.time import utc_date, utc_text
 from eventlayers.operators.gold import gold_daily
+from eventlayers.operators.rows import union_all
 from eventlayers.operators.silver import new_rows, refine, stored_form
-from eventlayers.plans.envelope_reports import _duck_utc_text
+from eventlayers.plans.envelope_reports import duckdb_utc_text
 from eventlayers.plans.typed_reports import TYPED_LONG_SQL
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.tables import all_typed, bronze, typed
@@ -131,7 +132,7 @@ KEY_AUDIT_SQL = f"""
 WITH typed AS ({TYPED_LONG_SQL}),
   first AS (SELECT event_id, MIN(loaded_at) AS b FROM bronze_event GROUP BY event_id),
   checked AS (
-    SELECT t.*, md5({_duck_utc_text('f.b')} || CAST(t.dim_a AS VARCHAR)
+    SELECT t.*, md5({duckdb_utc_text('f.b')} || CAST(t.dim_a AS VARCHAR)
                     || COALESCE(CAST(t.dim_b AS VARCHAR), '')) AS expected_key
     FROM typed t JOIN first f ON t.event_id = f.event_id)
 SELECT sub_type, shape_key, event_id, loaded_at, expected_key FROM checked
@@ -151,10 +152,7 @@ def silver_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         frames.append(pending.select(F.lit(spec.name).alias("sub_type"),
                                      F.col(spec.key_column).alias("key"),
                                      utc_date(F.col("loaded_at")).alias("loaded_date")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("sub_type", "loaded_date").agg(
+    return union_all(frames).groupBy("sub_type", "loaded_date").agg(
         F.count(F.lit(1)).alias("pending_rows"), F.count_distinct("key").alias("pending_keys"))
 
 

@@ -21,7 +21,7 @@ from eventlayers.functions.time import utc_date, utc_day_range, utc_text
 from eventlayers.operators.gold import combine_stats, daily_stats
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, for_reuse,
                                           load_kind, quarantine_form, refine, route)
-from eventlayers.operators.rows import rows_where
+from eventlayers.operators.rows import rows_where, union_all
 from eventlayers.plans.typed_reports import GOLD_DAILY_SQL
 from eventlayers.session import run_dir, utc_stamp
 from eventlayers.shapes import CIRCLE, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
@@ -97,10 +97,7 @@ def _table_report(spark: SparkSession, tables: dict[str, str], counts: dict[str,
             F.lit(spec.table).alias("table_name"),
             *[F.lit(counts[spec.table][i]).cast("bigint").alias(n) for i, n in enumerate(names)],
             "rows_total", "keys_total"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def silver_split_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,10 +140,7 @@ def _rebuild(spark: SparkSession, envelope: DataFrame, specs, run: str, clock) -
         load_kind(spark, envelope, spec, table, quarantine_dir=f"{run}/quarantine/{spec.table}",
                   clock=clock)
         frames.append(typed_long(_read_typed(spark, spec, table), spec))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def silver_backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +179,7 @@ def silver_dedupe_load(spark: SparkSession, data_dir: str) -> DataFrame:
                         for c in spec.columns]).write.parquet(path)
         refined.unpersist()
         frames.append(typed_long(_read_typed(spark, spec, path), spec))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
 
 
 def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,10 +197,7 @@ def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFram
                      texts[0].alias("dim_a"),
                      (texts[1] if len(texts) > 1 else F.lit(None).cast("string")).alias("dim_b"),
                      ).alias("separated")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.groupBy("sub_type", "loaded_date").agg(
+    return union_all(frames).groupBy("sub_type", "loaded_date").agg(
         F.count_distinct("plain").alias("keys_plain"),
         F.count_distinct("separated").alias("keys_separated"))
 
@@ -231,9 +219,7 @@ def refresh_gold(spark: SparkSession, typed_tables: dict[str, str], gold_path: s
         if dates is not None:
             rows = rows.where(reduce(lambda a, b: a | b, [utc_day_range("loaded_at", d) for d in dates]))
         frames.append(typed_long(rows, spec))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
+    rows = union_all(frames)
     gold = combine_stats(daily_stats(rows), distinct=True)
     (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("loadedDate").parquet(gold_path))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.gold import daily_stats, gold_daily, running_totals
+from eventlayers.operators.rows import union_all
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.tables import all_typed, typed
 
@@ -252,10 +253,7 @@ def silver_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col(spec.key_column).alias("shape_key"), "event_id", "loaded_at",
                     F.col(spec.measure_name).cast("decimal(12,2)").alias("area"),
                     F.col("_exact").try_cast("decimal(12,2)").alias("expected_area")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("sub_type", "shape_key", "event_id", "loaded_at", "area", "expected_area")
+    return union_all(frames).select("sub_type", "shape_key", "event_id", "loaded_at", "area", "expected_area")
 
 
 def silver_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlayers.operators.rows import union_all
 from eventlayers.shapes import SHAPES
 from eventlayers.spec import SubtypeSpec
 
@@ -81,7 +82,4 @@ def all_typed(spark: SparkSession, data_dir: str,
               specs: Iterable[SubtypeSpec] = SHAPES) -> DataFrame:
     """Every stored typed row of the given kinds, in the common long form."""
     frames = [typed_long(typed(spark, data_dir, s), s) for s in specs]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from eventlayers.operators.rows import union_all
 from eventlayers.operators.silver import load_kind, quarantine_form, refine
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, typed_long
@@ -76,7 +77,4 @@ def read_typed_long(spark: SparkSession, tables_root: str, specs=SHAPES) -> Data
     """All typed tables under ``tables_root`` in the common long form."""
     frames = [typed_long(spark.read.parquet(f"{tables_root}/{s.table}").select(*s.columns), s)
               for s in specs]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_all(frames)
