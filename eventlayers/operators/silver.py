@@ -125,13 +125,15 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str,
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,
               quarantine_dir: str | None = None, clock: Column | None = None,
               sep: str | None = None, stored_filter: Column | None = None,
-              on_invalid: str = "quarantine", loads_follow_stamps: bool = False) -> int:
+              on_invalid: str = "quarantine", loads_follow_stamps: bool = False,
+              quarantine_mode: str = "append") -> int:
     """Insert-only load of one kind into the typed table at ``table_dir``.
 
     Appends every valid row whose key is absent from the table and returns the
-    number of rows appended. Invalid rows go to ``quarantine_dir`` when given;
-    with ``on_invalid="fail"`` any invalid row stops the load before anything
-    is written. Stored rows are never updated or deleted, so a rerun appends
+    number of rows appended. Invalid rows go to ``quarantine_dir`` when given
+    (appended, or replacing the folder with ``quarantine_mode="overwrite"``
+    for a folder that belongs to one micro-batch); with ``on_invalid="fail"``
+    any invalid row stops the load before anything is written. Stored rows are never updated or deleted, so a rerun appends
     nothing.
 
     ``stored_filter`` narrows the stored rows whose keys are compared, for a
@@ -149,7 +151,7 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
             if bad is not None:
                 raise ValueError(f"{spec.name} row {bad['event_id']} is invalid: {bad['reason']}")
         if quarantine_dir is not None:
-            quarantine_form(refined).write.mode("append").parquet(quarantine_dir)
+            quarantine_form(refined).write.mode(quarantine_mode).parquet(quarantine_dir)
         stored = spark.read.parquet(table_dir)
         if stored_filter is not None:
             stored = stored.where(stored_filter)

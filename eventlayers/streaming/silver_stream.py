@@ -18,10 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from eventlayers.operators.rows import union_all
-from eventlayers.operators.silver import load_kind, quarantine_form, refine
+from eventlayers.operators.silver import load_kind
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, typed_long
-from eventlayers.streaming.state import write_batch
+from eventlayers.streaming.state import BATCH
 
 ENVELOPE_SCHEMA = ("event_id string, event_type string, event_sub_type string, value string, "
                    "loaded_at timestamp")
@@ -58,12 +58,12 @@ def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
                 return
             window = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)),
                                                 F.timestamp_micros(F.lit(last)))
-            rejected = None
             for spec in specs:
-                load_kind(spark, batch, spec, tables[spec.table], stored_filter=window)
-                part = quarantine_form(refine(batch, spec))
-                rejected = part if rejected is None else rejected.unionByName(part)
-            write_batch(rejected, quarantine_dir, batch_id)
+                # Each micro-batch's rejects replace their own folder on replay;
+                # the folders read back as one table partitioned by table and batch.
+                folder = f"{quarantine_dir}/table={spec.table}/{BATCH}={batch_id}"
+                load_kind(spark, batch, spec, tables[spec.table], stored_filter=window,
+                          quarantine_dir=folder, quarantine_mode="overwrite")
         finally:
             batch.unpersist()
 

@@ -2,11 +2,13 @@
 
 import collections
 import os
+from datetime import datetime, timezone
 
 import pytest
 
 from eventlayers.session import run_dir
 from eventlayers.streaming.ingest import STREAM_QUARANTINE_COLUMNS, read_envelope, start_ingest
+from eventlayers.streaming.silver_stream import read_typed_long, start_silver_stream
 from eventlayers.streaming.state import read_batches
 from tests import row_rules as ref
 
@@ -69,3 +71,35 @@ def test_restart_reads_only_new_files(spark, landing_root):
         handle.write('{"type":"circle","radius":2}\n')
     start_ingest(spark, *args, clock="file", available_now=True).awaitTermination()
     assert read_envelope(spark, f"{run}/bronze").count() == first + 1
+
+
+def _envelope_rows(spark, rows):
+    return spark.createDataFrame(
+        [(f"e{i}", family, kind, value, stamp) for i, (family, kind, value, stamp) in enumerate(rows)],
+        "event_id string, event_type string, event_sub_type string, value string, "
+        "loaded_at timestamp")
+
+
+def test_silver_stream_types_each_row_once_and_sets_rejects_aside(spark):
+    day1 = datetime(2024, 3, 1, 1, 0, tzinfo=timezone.utc)
+    day2 = datetime(2024, 3, 2, 1, 0, tzinfo=timezone.utc)
+    # Made-up envelope rows in two waves; the repeated circle shares one stamp.
+    wave1 = [("shape", "circle", '{"radius":4,"type":"circle"}', day1),
+             ("shape", "circle", '{"radius":4,"type":"circle"}', day1),
+             ("shape", "circle", '{"radius":"abc","type":"circle"}', day1),
+             ("shape", "Circle", '{"radius":4,"type":"Circle"}', day1)]
+    wave2 = [("shape", "rectangle", '{"height":3,"type":"rectangle","width":2}', day2),
+             ("shape", "rectangle", '{"type":"rectangle","width":2}', day2),
+             ("activity", "click", '{"amount":1.5,"id":1,"type":"click","user_id":2}', day2)]
+    run = run_dir(spark, "silver-stream")
+    for wave in (wave1, wave2):
+        _envelope_rows(spark, wave).write.mode("append").parquet(f"{run}/bronze")
+        start_silver_stream(spark, f"{run}/bronze", f"{run}/silver", f"{run}/quarantine",
+                            f"{run}/checkpoint", available_now=True).awaitTermination()
+    typed = read_typed_long(spark, f"{run}/silver").collect()
+    assert sorted((r.sub_type, r.dim_a, r.dim_b) for r in typed) == \
+        [("circle", 4, None), ("circle", 4, None), ("rectangle", 2, 3)]
+    assert {r.loaded_at.replace(tzinfo=None) for r in typed} == \
+        {day1.replace(tzinfo=None), day2.replace(tzinfo=None)}
+    rejects = spark.read.parquet(f"{run}/quarantine").collect()
+    assert sorted(r.reason for r in rejects) == ["missing_dimension", "not_integer"]
