@@ -103,3 +103,14 @@ def test_silver_stream_types_each_row_once_and_sets_rejects_aside(spark):
         {day1.replace(tzinfo=None), day2.replace(tzinfo=None)}
     rejects = spark.read.parquet(f"{run}/quarantine").collect()
     assert sorted(r.reason for r in rejects) == ["missing_dimension", "not_integer"]
+
+
+def test_ingest_feeds_the_silver_stream(spark, landing_root):
+    run = run_dir(spark, "chain")
+    start_ingest(spark, landing_root, f"{run}/bronze", f"{run}/quarantine", f"{run}/ck-bronze",
+                 clock="file", available_now=True).awaitTermination()
+    start_silver_stream(spark, f"{run}/bronze", f"{run}/silver", f"{run}/quarantine-silver",
+                        f"{run}/ck-silver", available_now=True).awaitTermination()
+    typed = read_typed_long(spark, f"{run}/silver").collect()
+    assert sorted((r.sub_type, r.dim_a, r.dim_b) for r in typed) == \
+        [("circle", 7, None), ("rectangle", 2, 3)]
