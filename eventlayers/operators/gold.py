@@ -9,10 +9,16 @@ set, so two kinds with exactly equal rows on a date count once; pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlayers.functions.time import utc_date
+from eventlayers.functions.time import utc_date, utc_day_range
+from eventlayers.operators.rows import union_all
+from eventlayers.shapes import SHAPES
+from eventlayers.sources.tables import typed_long
 
 
 def daily_stats(typed_rows: DataFrame, date_col: str = "loaded_at") -> DataFrame:
@@ -58,3 +64,26 @@ def running_totals(daily: DataFrame) -> DataFrame:
         F.sum("numberOfShapes").over(upto).cast("bigint").alias("cumulative_shapes"),
         F.sum("totalArea").over(upto).cast("decimal(38,2)").alias("cumulative_area"),
     )
+
+
+def refresh_daily_table(spark: SparkSession, typed_tables: dict[str, str], gold_path: str,
+                        dates: list[date] | None = None, specs=SHAPES) -> None:
+    """Write the daily statistics of the typed tables to the gold table,
+    partitioned by date.
+
+    With ``dates``, only those UTC dates are recomputed and their partitions
+    replaced (dynamic partition overwrite); other dates keep their stored rows.
+    The dates become ``loaded_at`` ranges that reach the Parquet scan, so row
+    groups of other days are skipped rather than read and dropped. Rerunning it
+    writes the same rows, so a retried or replayed refresh is harmless.
+    """
+    frames = []
+    for spec in specs:
+        rows = spark.read.parquet(typed_tables[spec.table]).select(*spec.columns)
+        if dates is not None:
+            rows = rows.where(reduce(lambda a, b: a | b,
+                                     [utc_day_range("loaded_at", d) for d in dates]))
+        frames.append(typed_long(rows, spec))
+    gold = combine_stats(daily_stats(union_all(frames)), distinct=True)
+    (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("loadedDate").parquet(gold_path))

@@ -9,16 +9,15 @@ rows whose surrogate key is not stored yet and set invalid rows aside.
 
 from __future__ import annotations
 
-from datetime import date, datetime
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers import activity
 from eventlayers.catalog import publish_view
-from eventlayers.functions.time import utc_date, utc_day_range, utc_text
-from eventlayers.operators.gold import combine_stats, daily_stats
+from eventlayers.functions.time import utc_date, utc_text
+from eventlayers.operators.gold import refresh_daily_table
 from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shapes, for_reuse,
                                           load_kind, quarantine_form, refine, route)
 from eventlayers.operators.rows import rows_where, union_all
@@ -204,39 +203,18 @@ def silver_keys_separated_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 # --- gold as a table and as a view ---------------------------------------------
 
-def refresh_gold(spark: SparkSession, typed_tables: dict[str, str], gold_path: str,
-                 dates: list[date] | None = None) -> None:
-    """Write the daily statistics to the gold table, partitioned by date.
-
-    With ``dates``, only those UTC dates are recomputed and their partitions
-    replaced (dynamic partition overwrite); other dates keep their stored rows.
-    The dates become ``loaded_at`` ranges that reach the Parquet scan, so row
-    groups of other days are skipped rather than read and dropped.
-    """
-    frames = []
-    for spec in SHAPES:
-        rows = _read_typed(spark, spec, typed_tables[spec.table])
-        if dates is not None:
-            rows = rows.where(reduce(lambda a, b: a | b, [utc_day_range("loaded_at", d) for d in dates]))
-        frames.append(typed_long(rows, spec))
-    rows = union_all(frames)
-    gold = combine_stats(daily_stats(rows), distinct=True)
-    (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("loadedDate").parquet(gold_path))
-
-
 def gold_daily_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold kept as a physical table: written once, then after a split load only
     the dates the load touched are recomputed and rewritten."""
     run = run_dir(spark, "gold_daily_materialize")
     tables = {s.table: _open_copy(typed(spark, data_dir, s), f"{run}/{s.table}") for s in SHAPES}
     gold_path = f"{run}/gold_daily_shape_stats"
-    refresh_gold(spark, tables, gold_path)
+    refresh_daily_table(spark, tables, gold_path)
     split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine",
                utc_stamp(RUN_AT))
     # A load stamps every row it appends with its clock, so it touches one date.
     touched = datetime.strptime(RUN_AT, "%Y-%m-%d %H:%M:%S").date()
-    refresh_gold(spark, tables, gold_path, dates=[touched])
+    refresh_daily_table(spark, tables, gold_path, dates=[touched])
     return spark.read.parquet(gold_path).select("loadedDate", "numberOfShapes", "totalArea")
 
 

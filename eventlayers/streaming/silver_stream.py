@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from eventlayers.functions.time import utc_date
+from eventlayers.operators.gold import refresh_daily_table
 from eventlayers.operators.rows import union_all
 from eventlayers.operators.silver import load_kind
 from eventlayers.shapes import SHAPES
@@ -40,10 +42,21 @@ def ensure_tables(spark: SparkSession, tables_root: str, specs=SHAPES) -> dict[s
     return out
 
 
+# Most days one micro-batch may touch for the gold table to be refreshed by day.
+MAX_REFRESHED_DAYS = 1000
+
+
 def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
                         quarantine_dir: str, checkpoint_dir: str, specs=SHAPES,
-                        available_now: bool = False) -> StreamingQuery:
-    """Start the incremental split of the envelope table at ``bronze_dir``."""
+                        available_now: bool = False, gold_path: str | None = None
+                        ) -> StreamingQuery:
+    """Start the incremental split of the envelope table at ``bronze_dir``.
+
+    With ``gold_path``, the gold table there is kept current: after each
+    micro-batch the days it touched are recomputed from the typed tables and
+    their partitions replaced (all days when it touches more than
+    ``MAX_REFRESHED_DAYS``).
+    """
     tables = ensure_tables(spark, tables_root, specs)
     events = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(bronze_dir).select(*ENVELOPE_COLUMNS)
 
@@ -64,6 +77,17 @@ def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
                 folder = f"{quarantine_dir}/table={spec.table}/{BATCH}={batch_id}"
                 load_kind(spark, batch, spec, tables[spec.table], stored_filter=window,
                           quarantine_dir=folder, quarantine_mode="overwrite")
+            if gold_path is not None:
+                registered = F.lit(False)
+                for spec in specs:
+                    registered = registered | ((F.col("event_type") == spec.family)
+                                               & (F.col("event_sub_type") == spec.name))
+                days = [r[0] for r in batch.where(registered)
+                        .select(utc_date(F.col("loaded_at")).alias("day")).distinct()
+                        .limit(MAX_REFRESHED_DAYS + 1).collect()]
+                if days:
+                    refresh_daily_table(spark, tables, gold_path, specs=specs,
+                                        dates=days if len(days) <= MAX_REFRESHED_DAYS else None)
         finally:
             batch.unpersist()
 

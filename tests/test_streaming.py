@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from eventlayers.operators.gold import gold_daily
 from eventlayers.session import run_dir
 from eventlayers.streaming.ingest import STREAM_QUARANTINE_COLUMNS, read_envelope, start_ingest
 from eventlayers.streaming.silver_stream import read_typed_long, start_silver_stream
@@ -105,6 +106,19 @@ def test_silver_stream_types_each_row_once_and_sets_rejects_aside(spark):
     assert sorted(r.reason for r in rejects) == ["missing_dimension", "not_integer"]
 
 
+def test_silver_stream_keeps_gold_current(spark, landing_root):
+    run = run_dir(spark, "gold-stream")
+    start_ingest(spark, landing_root, f"{run}/bronze", f"{run}/q", f"{run}/ck-bronze",
+                 clock="file", available_now=True).awaitTermination()
+    start_silver_stream(spark, f"{run}/bronze", f"{run}/silver", f"{run}/q-silver",
+                        f"{run}/ck-silver", available_now=True,
+                        gold_path=f"{run}/gold").awaitTermination()
+    got = spark.read.parquet(f"{run}/gold").select("loadedDate", "numberOfShapes", "totalArea")
+    expected = gold_daily(read_typed_long(spark, f"{run}/silver"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert got.count() > 0
+
+
 def test_ingest_feeds_the_silver_stream(spark, landing_root):
     run = run_dir(spark, "chain")
     start_ingest(spark, landing_root, f"{run}/bronze", f"{run}/quarantine", f"{run}/ck-bronze",
