@@ -37,10 +37,13 @@ def spread(frame: DataFrame) -> DataFrame:
     dealt round-robin to that many partitions. A large input already scans in
     at least that many splits and is left as it is, with no shuffle.
     """
-    target = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < target:
-        return frame.repartition(target)
-    return frame
+    try:
+        target = frame.sparkSession.sparkContext.defaultParallelism
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return frame
+    return frame.repartition(target) if splits < target else frame
 
 
 def bronze(spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
