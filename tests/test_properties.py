@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlayers.functions.payload import envelope_reason, parse
 from eventlayers.operators.silver import refine
+from eventlayers.plans import envelope_reports, loads, typed_reports
 from eventlayers.shapes import CIRCLE, RECTANGLE, TRIANGLE
 from tests import row_rules as ref
 
@@ -83,3 +84,23 @@ def test_envelope_reason_matches_strict_json(spark, lines):
     got = [r.r for r in df.select("i", envelope_reason(F.col("line"), parse("line")).alias("r"))
            .orderBy("i").collect()]
     assert got == [ref.envelope_reason(line) for line in lines]
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    jobs = [typed_reports.gold_daily_shape_stats, typed_reports.top_dimensions,
+            envelope_reports.top_payloads, loads.silver_dedupe_load]
+
+    def run_all():
+        return [sorted(tuple(r) for r in job(spark, small).collect()) for job in jobs]
+
+    default = run_all()
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                            "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        single = run_all()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert single == default
