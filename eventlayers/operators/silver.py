@@ -106,8 +106,9 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str,
     """Candidates whose key is not stored yet; duplicates among candidates stay.
 
     Only the key column of the stored table is read, and it is reduced to
-    distinct keys first so that a repeated key cannot fan out the join. A NULL
-    key never matches. With ``max_broadcast``, the candidates' distinct keys are
+    distinct keys (combined partially before the shuffle), so a key stored many
+    times moves once per partition and cannot skew the stored side. A NULL key
+    never matches. With ``max_broadcast``, the candidates' distinct keys are
     counted; when there are at most that many (an incremental load), the stored
     keys are first narrowed by a broadcast semi join against them, so only
     stored keys that can match are shuffled. Otherwise Spark chooses a
@@ -133,8 +134,8 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
     number of rows appended. Invalid rows go to ``quarantine_dir`` when given
     (appended, or replacing the folder with ``quarantine_mode="overwrite"``
     for a folder that belongs to one micro-batch); with ``on_invalid="fail"``
-    any invalid row stops the load before anything is written. Stored rows are never updated or deleted, so a rerun appends
-    nothing.
+    any invalid row stops the load before anything is written. Stored rows are
+    never updated or deleted, so a rerun appends nothing.
 
     ``stored_filter`` narrows the stored rows whose keys are compared, for a
     table whose keys can only repeat within a known range of rows (the filter
