@@ -16,7 +16,7 @@ from eventlayers.operators.bronze import checked_lines, envelope, envelope_with_
 from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.joins import join_small
 from eventlayers.operators.rows import rows_where, union_all
-from eventlayers.operators.schema_evolution import evolving_envelope
+from eventlayers.operators.schema_evolution import KINDS, evolving_envelope, widest_type
 from eventlayers.operators.silver import load_kind, refine_all
 from eventlayers.session import run_dir
 from eventlayers.shapes import SHAPES
@@ -106,32 +106,16 @@ def _members(checked: DataFrame) -> DataFrame:
         "*", F.explode("_members").alias("field", "member")).drop("_members")
 
 
-_KINDS = ("int64", "number", "boolean", "struct", "array", "string")
-
-
-def _only(*kinds: str) -> Column:
-    """No value of the field is of a kind outside ``kinds``."""
-    others = [F.col(f"has_{k}") for k in _KINDS if k not in kinds]
-    return ~F.greatest(*others, F.lit(False))
-
-
 def _widen(stats: DataFrame) -> DataFrame:
     """Field name, widest type and lines from per-kind flags."""
-    any_kind = F.greatest(*[F.col(f"has_{k}") for k in _KINDS])
-    data_type = (F.when(~any_kind, F.lit("string"))
-                 .when(_only("int64"), F.lit("bigint"))
-                 .when(_only("int64", "number"), F.lit("double"))
-                 .when(_only("boolean"), F.lit("boolean"))
-                 .when(_only("struct"), F.lit("struct"))
-                 .when(_only("array"), F.lit("array"))
-                 .otherwise(F.lit("string")))
-    return stats.select("field", data_type.alias("data_type"), "lines")
+    return stats.select("field", widest_type({k: F.col(f"has_{k}") for k in KINDS})
+                        .alias("data_type"), "lines")
 
 
 def field_stats(checked: DataFrame) -> DataFrame:
     """Per top-level field: lines carrying it and which JSON kinds its values take."""
     members = _members(checked).select("field", variant_kind(F.col("member")).alias("kind"))
-    flags = [F.max(F.col("kind") == k).alias(f"has_{k}") for k in _KINDS]
+    flags = [F.max(F.col("kind") == k).alias(f"has_{k}") for k in KINDS]
     return members.groupBy("field").agg(F.count(F.lit(1)).alias("lines"), *flags)
 
 
@@ -146,7 +130,7 @@ def infer_feed_schema(spark: SparkSession, checked: DataFrame, schema_dir: str)
     stored = spark.read.parquet(schema_dir)
     merged = stored.groupBy("field").agg(
         F.sum("lines").cast("bigint").alias("lines"),
-        *[F.max(f"has_{k}").alias(f"has_{k}") for k in _KINDS])
+        *[F.max(f"has_{k}").alias(f"has_{k}") for k in KINDS])
     return _widen(merged)
 
 
