@@ -69,7 +69,8 @@ def refine_activity(envelope: DataFrame, kinds: tuple[str, ...] = KINDS,
               .when(~(_is_int64(F.col("_id")) & _is_int64(F.col("_user_id"))), F.lit(NOT_INTEGER))
               .when(~_is_number(F.col("_amount")), F.lit(NOT_NUMBER))
               .when(F.col("_amount_exact").isNull()
-                    | (F.abs(F.col("_amount_exact")) >= F.lit(AMOUNT_LIMIT)), F.lit(AMOUNT_OVERFLOW)))
+                    | (F.abs(F.col("_amount_exact")) >= F.lit(AMOUNT_LIMIT)),
+                    F.lit(AMOUNT_OVERFLOW)))
     stamp = clock if clock is not None else F.col("bronze_loaded_at")
     return rows.select(
         F.col("event_sub_type").alias("sub_type"),

@@ -227,7 +227,9 @@ def refine_all(envelope: DataFrame, specs: Iterable[SubtypeSpec], clock: Column
         return out
 
     def text(spec: SubtypeSpec, i: int) -> Column:
-        return F.col("_dims").getField(spec.dims[i]) if i < len(spec.dims) else F.lit(None).cast("string")
+        if i < len(spec.dims):
+            return F.col("_dims").getField(spec.dims[i])
+        return F.lit(None).cast("string")
 
     rows = rows.select(
         "*",

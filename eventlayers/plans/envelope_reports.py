@@ -34,7 +34,8 @@ def bronze_duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = bronze(spark, data_dir)
     per_id = rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("event_type", "event_sub_type", "value", "loaded_at").alias("distinct_rows"),
+        F.count_distinct("event_type", "event_sub_type", "value", "loaded_at")
+        .alias("distinct_rows"),
         F.min("loaded_at").alias("first_loaded_at"))
     return per_id.where(F.col("rows") >= 2)
 

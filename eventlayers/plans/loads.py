@@ -104,7 +104,8 @@ def silver_split_load(spark: SparkSession, data_dir: str) -> DataFrame:
     and its rows and distinct keys afterwards."""
     run = run_dir(spark, "silver_split_load")
     tables = {s.table: _open_copy(typed(spark, data_dir, s), f"{run}/{s.table}") for s in SHAPES}
-    inserted = split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine",
+    envelope = bronze(spark, data_dir, for_parsing=True)
+    inserted = split_load(spark, envelope, tables, f"{run}/quarantine",
                           utc_stamp(RUN_AT))
     return _table_report(spark, tables, {t: [n] for t, n in inserted.items()}, ["rows_inserted"])
 
@@ -145,7 +146,8 @@ def _rebuild(spark: SparkSession, envelope: DataFrame, specs, run: str, clock) -
 def silver_backfill_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three typed tables rebuilt from the whole envelope history with one clock."""
     run = run_dir(spark, "silver_backfill_rebuild")
-    return _rebuild(spark, bronze(spark, data_dir, for_parsing=True), SHAPES, run, utc_stamp(RUN_AT))
+    envelope = bronze(spark, data_dir, for_parsing=True)
+    return _rebuild(spark, envelope, SHAPES, run, utc_stamp(RUN_AT))
 
 
 def triangle_area_two_decimals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -253,7 +253,8 @@ def silver_area_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col(spec.key_column).alias("shape_key"), "event_id", "loaded_at",
                     F.col(spec.measure_name).cast("decimal(12,2)").alias("area"),
                     F.col("_exact").try_cast("decimal(12,2)").alias("expected_area")))
-    return union_all(frames).select("sub_type", "shape_key", "event_id", "loaded_at", "area", "expected_area")
+    return union_all(frames).select(
+        "sub_type", "shape_key", "event_id", "loaded_at", "area", "expected_area")
 
 
 def silver_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
