@@ -18,6 +18,7 @@ WINDOW = 13
 # Largest number of passage hashes sent along with the query. With more, every
 # window takes part in the comparison, which Spark then shuffles.
 HASHES = 50_000
+LEAD = 3
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -40,23 +41,23 @@ def windows(items: DataFrame, key: str, text: str) -> DataFrame:
 
 def hits(passages: DataFrame) -> Column:
     """Places in ``words`` where a passage's hash occurs, as an array of
-    ``start``, ``length`` and ``passage``."""
-    by_length = {}
-    if passages.count() <= HASHES:
-        hashed = passages.select("length", F.xxhash64(F.split("passage", " ")).alias("hash")).distinct()
-        for length, hash in hashed.collect():
-            by_length.setdefault(length, []).append(str(hash))
-    else:
-        by_length = {row.length: None for row in passages.select("length").distinct().collect()}
-    found = []
-    for length, hashes in sorted(by_length.items()):
-        text = f"array_join(slice(words, i, {length}), ' ')"
+    ``start``, ``length`` and ``passage``. The first few words of a window are
+    looked up before the whole window is hashed."""
+    parts = F.split("passage", " ")
+    hashed = passages.select("length", F.xxhash64(F.slice(parts, 1, LEAD)).alias("lead"), F.xxhash64(parts).alias("hash"))
+    few = passages.count() <= HASHES
+    found = [F.expr("CAST(array() AS array<struct<start:int,length:int,passage:string>>)")]
+    for length, in sorted(passages.select("length").distinct().collect()):
+        window = f"slice(words, i, {length})"
         starts = f"IF(size(words) < {length}, array(), sequence(1, size(words) - {length - 1}))"
-        if hashes:
-            starts = f"filter({starts}, i -> xxhash64(slice(words, i, {length})) IN ({', '.join(hashes)}))"
-        found.append(F.expr(f"transform({starts}, i -> struct(i AS start, {length} AS length, {text} AS passage))"))
-    empty = F.expr("CAST(array() AS array<struct<start:int,length:int,passage:string>>)")
-    return F.concat(empty, *found)
+        if few:
+            own = hashed.where(F.col("length") == length).collect()
+            leads, hashes = (", ".join(sorted({str(row[name]) for row in own})) for name in ("lead", "hash"))
+            lead = ", ".join(f"words[i + {n - 1}]" for n in range(min(length, LEAD)))
+            starts = f"filter({starts}, i -> xxhash64({lead}) IN ({leads}) AND xxhash64({window}) IN ({hashes}))"
+        found.append(F.expr(f"transform({starts}, i -> struct(i AS start, {length} AS length, "
+                            f"array_join({window}, ' ') AS passage))"))
+    return F.concat(*found)
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
