@@ -7,8 +7,8 @@ the classes that retained it. Two sets as similar as asked for share at least
 ``least_overlap`` retained hashes, so they meet in a list of one of the rarest
 few of either; the common hashes of boilerplate make no lists.
 
-Lists can be long where copies abound. They are compared in two steps. First
-each list is dealt into small random blocks, whose pairs are estimated from the
+Short lists are compared in full. Lists can be long where copies abound; they
+take two steps. First each is dealt into small random blocks, whose pairs are estimated from the
 union of both sketches and confirmed on the full sets. That connects most
 copies. Then each class outside the largest component of a list is compared
 with all of that component and with the others outside it, in blocks, on full
@@ -18,15 +18,16 @@ sets. Every pair in a list is so either connected or compared.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.llm.graph import components
-from eventlayers.llm.texts import text_struct
+from eventlayers.llm.texts import small_batches, text_struct
 from eventlayers.operators.joins import join_small
 from eventlayers.session import shared_root
 from eventlayers.sources.tables import read_table, spread
@@ -36,7 +37,9 @@ PERCENT = 80
 SKETCH = 64
 # Chance that a pair just similar enough shares too few retained hashes.
 MISS = 1e-6
-BLOCK = 8
+# Lists up to WHOLE are compared in full at once; longer ones in random blocks first.
+WHOLE = 8
+BLOCK = 4
 SET_BLOCK = 256
 
 
@@ -80,56 +83,60 @@ def signatures(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return docs.select(F.col(key).alias("key"), read.alias("s")).select("key", "s.*")
 
 
-def shingle_sets(docs: DataFrame, text: str, words: int, classes: DataFrame) -> DataFrame:
-    """``class`` and ``shingles`` (packed hashes) of the listed classes."""
+def shingle_sets(docs: DataFrame, key: str, text: str, words: int, classes: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` (packed hashes) of ``classes``, read anew from
+    the row that names each class."""
     def whole(value: str) -> tuple:
         found = shingles(value, words)
         return _class_of(found), found.tobytes()
 
-    read = docs.select(text_struct(whole, "class binary, shingles binary")(F.col(text)).alias("s")).select("s.*")
-    return join_small(read, classes, "class", "left_semi").groupBy("class").agg(F.max("shingles").alias("shingles"))
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = join_small(named, classes.select("node", "class", "first"), F.col("key").eqNullSafe(F.col("first")))
+    read = text_struct(whole, "found binary, shingles binary")(F.col("text"))
+    return rows.select("node", "class", read.alias("s")).where("s.found = class").select("node", "s.shingles")
 
 
 def inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
-    """``value``, ``class``, ``n_shingles`` and ``listed`` (how many classes
-    retained the value), for the rarest retained hashes of each class that any
-    similar class must share one of."""
-    retained = classes.select("class", "n_shingles", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
-    shared = retained.groupBy("value").agg(F.count(F.lit(1)).alias("listed")).where("listed > 1")
+    """``value``, ``node``, ``n_shingles`` and ``listed`` (how many classes list
+    the value), for the rarest retained hashes of each class, of which any
+    similar class must share one. Lists of one class are left out."""
+    retained = classes.select("node", F.explode("sketch").alias("value"))
+    shared = retained.groupBy("value").agg(F.count(F.lit(1)).alias("retained")).where("retained > 1")
+    rarest = (retained.join(shared, "value").groupBy("node")
+              .agg(F.array_sort(F.collect_list(F.struct("retained", "value"))).alias("rarest")))
     whole = SKETCH * percent // 100
     overlap = F.when(F.col("n_shingles") <= whole, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(
         F.lit(least_overlap(percent)))
-    rarest = F.array_sort(F.collect_list(F.struct("listed", "value")))
-    grouped = retained.join(shared, "value").groupBy("class", "n_shingles", "kept").agg(rarest.alias("rarest"))
+    # Hashes that no other class retained are rarer still, and take up places.
     alone = F.col("kept") - F.size("rarest")
     needed = F.greatest(F.lit(0), F.col("kept") - overlap + 1 - alone).cast("int")
-    return grouped.select("class", "n_shingles", F.inline(F.slice("rarest", F.lit(1), needed)))
+    lists = (classes.select("node", "n_shingles", F.size("sketch").alias("kept")).join(rarest, "node")
+             .select("node", "n_shingles", F.explode(F.slice("rarest", F.lit(1), needed)["value"]).alias("value")))
+    lengths = lists.groupBy("value").agg(F.count(F.lit(1)).alias("listed")).where("listed > 1")
+    return lists.join(lengths, "value")
 
 
-def similar(common: Column, first: Column, second: Column, percent: int) -> Column:
-    return 100 * common >= percent * (first + second - common)
+def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of ``table`` for both nodes, ``a`` and ``b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("node").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
 
 
-def links_in_blocks(lists: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_in_blocks(lists: DataFrame, classes: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
+                    percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that meet in a random block of a list."""
-    blocks = F.ceil(F.col("listed") / BLOCK)
-    dealt = lists.select("value", F.pmod(F.xxhash64("class", "value"), blocks).alias("block"), "class", "n_shingles")
-    one = dealt.select("value", "block", F.col("class").alias("a"), F.col("n_shingles").alias("n_a"))
-    two = dealt.select("value", "block", F.col("class").alias("b"), F.col("n_shingles").alias("n_b"))
+    blocks = F.when(F.col("listed") <= WHOLE, 1).otherwise(F.ceil(F.col("listed") / BLOCK))
+    dealt = lists.select("value", F.pmod(F.xxhash64("node", "value"), blocks).alias("block"), "node", "n_shingles")
+    one = dealt.select("value", "block", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
+    two = dealt.select("value", "block", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
     pairs = one.join(two, ["value", "block"]).where(
         (F.col("a") < F.col("b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    pairs = pairs.select("a", "b", "n_a", "n_b").distinct()
-
-    def with_both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            rows = rows.join(table.select(F.col("class").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-        return rows
-
-    pairs = with_both(pairs, classes, "sketch")
+    pairs = with_both(pairs.select("a", "b").distinct(), classes, "sketch")
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
     both = F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b"))
-    likely = SKETCH * F.size(both) >= least_overlap(percent) * F.size(union)
-    pairs = with_both(pairs.where(likely).select("a", "b"), sets, "shingles")
+    likely = pairs.where(SKETCH * F.size(both) >= least_overlap(percent) * F.size(union)).select("a", "b").checkpoint()
+    nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
     @F.pandas_udf("boolean")
     def confirmed(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -139,52 +146,77 @@ def links_in_blocks(lists: DataFrame, classes: DataFrame, sets: DataFrame, perce
             return 100 * common >= percent * (len(x) + len(y) - common)
         return pd.Series([one_pair(x, y) for x, y in zip(first, second)], dtype=bool)
 
-    return pairs.where(confirmed("shingles_a", "shingles_b")).select("a", "b")
+    return with_both(likely, sets_of(nodes), "shingles").where(confirmed("shingles_a", "shingles_b")).select("a", "b")
+
+
+def across(rows: pd.DataFrame, hashes: str, near: Callable) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row outside the core, the rows of other components that are near
+    it. ``near`` takes the numbers of common hashes, all sizes and the own size."""
+    sets = [np.frombuffer(s, np.int64) if isinstance(s, bytes) else np.asarray(s, np.int64) for s in rows[hashes]]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    known, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    parts = rows["component"].to_numpy()
+    for i in np.flatnonzero(rows["outside"].to_numpy()):
+        own = np.zeros(len(known), dtype=np.int64)
+        own[ids[starts[i]:starts[i] + sizes[i]]] = 1
+        common = np.add.reduceat(own[ids], starts)
+        yield i, np.flatnonzero(near(common, sizes, sizes[i]) & (parts != parts[i]))
 
 
-def links_to_outsiders(lists: DataFrame, placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def in_pairs_of_blocks(groups: DataFrame, table: DataFrame) -> GroupedData:
+    """Rows of each ``core`` with their columns of ``table``, grouped so that any
+    two rows of a core meet in some group of bounded size."""
+    blocks = groups.groupBy("core").agg(F.ceil(F.count(F.lit(1)) / SET_BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(own, other).alias("first"), F.greatest(own, other).alias("second")))
+    dealt = groups.join(blocks, "core").select("core", "node", "component", "outside", F.inline(meets))
+    return dealt.join(table, "node").groupBy("core", "first", "second")
+
+
+def links_to_outsiders(lists: DataFrame, placed: DataFrame, classes: DataFrame,
+                       sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect further components of ``placed``
-    (``class``, ``component``): in each list, those of the classes outside its
-    largest component, which is called its core here."""
-    found = lists.select("value", "class").join(placed, "class")
+    (``node``, ``component``): in each long list, those of the classes outside its
+    largest component, which is called its core here. Sketches tell which
+    classes can have such a link; those are compared on full sets."""
+    found = lists.where(F.col("listed") > WHOLE).select("value", "node").join(placed, "node")
     sizes = found.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"))
     cores = sizes.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("core"),
                                        F.count(F.lit(1)).alias("parts")).where("parts > 1")
     outside = (found.join(cores, "value").where("component <> core")
-               .select("core", "class", "component").distinct().withColumn("outside", F.lit(True)))
+               .select("core", "node", "component").distinct().withColumn("outside", F.lit(True)))
     inside = placed.join(outside.select(F.col("core").alias("component")).distinct(), "component").select(
-        F.col("component").alias("core"), "class", "component", F.lit(False).alias("outside"))
+        F.col("component").alias("core"), "node", "component", F.lit(False).alias("outside"))
     groups = outside.unionByName(inside).checkpoint()
-    blocks = groups.groupBy("core").agg(F.ceil(F.count(F.lit(1)) / SET_BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(own, other).alias("first"), F.greatest(own, other).alias("second")))
-    dealt = groups.join(blocks, "core").select("core", "class", "component", "outside", F.inline(meets))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        packed = [np.frombuffer(s, np.int64) for s in rows["shingles"]]
-        sizes = np.array([len(p) for p in packed])
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        known, ids = np.unique(np.concatenate(packed), return_inverse=True)
-        classes, parts = rows["class"].tolist(), rows["component"].tolist()
-        links = []
-        for i in np.flatnonzero(rows["outside"].to_numpy()):
-            mine = np.zeros(len(known), dtype=np.int64)
-            mine[ids[starts[i]:starts[i] + sizes[i]]] = 1
-            common = np.add.reduceat(mine[ids], starts)
-            near = np.flatnonzero(100 * common >= percent * (sizes + sizes[i] - common))
-            links += [(classes[i], classes[j]) for j in {parts[j]: j for j in near}.values() if parts[j] != parts[i]]
-        return pd.DataFrame(links, columns=["a", "b"])
-
-    return (dealt.join(sets, "class").groupBy("core", "first", "second")
-            .applyInPandas(compare, "a binary, b binary"))
+    overlap = least_overlap(percent)
+
+    def possible(rows: pd.DataFrame) -> pd.DataFrame:
+        def near(common, sizes, size):
+            return SKETCH * common >= overlap * np.minimum(sizes, size)
+        involved = {k for i, others in across(rows, "sketch", near) if len(others) for k in (i, *others)}
+        return rows.iloc[sorted(involved)][["core", "node", "component", "outside"]]
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        def near(common, sizes, size):
+            return 100 * common >= percent * (sizes + size - common)
+        nodes, parts = rows["node"].tolist(), rows["component"].tolist()
+        found = [(nodes[i], nodes[j]) for i, others in across(rows, "shingles", near)
+                 for j in {parts[j]: j for j in others}.values()]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    likely = (in_pairs_of_blocks(groups, classes.select("node", "sketch"))
+              .applyInPandas(possible, groups.schema).distinct().checkpoint())
+    sets = sets_of(likely.select("node").distinct())
+    return in_pairs_of_blocks(likely, sets).applyInPandas(links, "a long, b long")
 
 
 def place(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """``class`` and ``component`` of every class."""
-    found = components(links).withColumnRenamed("node", "class")
-    return classes.select("class").join(found, "class", "left").select(
-        "class", F.coalesce("component", "class").alias("component"))
+    """``node`` and ``component`` of every class."""
+    found = components(links)
+    return classes.select("node").join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
@@ -197,16 +229,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     nothing. Repeated rows with one key are all kept or all not.
     """
     shared_root(docs.sparkSession)
-    signed = signatures(docs, key, text, words).checkpoint()
-    classes = (signed.where("class IS NOT NULL").groupBy("class", "n_shingles")
-               .agg(F.min("key").alias("first"), F.max("sketch").alias("sketch")).checkpoint())
-    lists = inverted_lists(classes, percent).checkpoint()
-    sets = shingle_sets(docs, text, words, lists.select("class").distinct()).checkpoint()
-    links = links_in_blocks(lists, classes, sets, percent).checkpoint()
-    placed = place(classes, links).checkpoint()
-    more = links_to_outsiders(lists, placed, sets, percent)
-    placed = place(classes, links.unionByName(more))
-    named = placed.join(classes.select("class", "first"), "class")
+    with small_batches(docs.sparkSession):
+        signed = signatures(docs, key, text, words).checkpoint()
+        classes = (signed.where("class IS NOT NULL").groupBy("class", "n_shingles")
+                   .agg(F.min("key").alias("first"), F.max("sketch").alias("sketch"))
+                   .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+        lists = inverted_lists(classes, percent).checkpoint()
+        listed = classes.join(lists.select("node").distinct(), "node").checkpoint()
+
+        def sets_of(nodes: DataFrame) -> DataFrame:
+            return shingle_sets(docs, key, text, words, listed.join(nodes, "node")).checkpoint()
+
+        links = links_in_blocks(lists, listed, sets_of, percent).checkpoint()
+        placed = place(classes, links).checkpoint()
+        more = links_to_outsiders(lists, placed, listed, sets_of, percent)
+        named = place(classes, links.unionByName(more)).join(classes.select("node", "class", "first"), "node")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     answers = named.join(smallest, "component").select("class", "component_id")
     component = F.when(F.col("class").isNull(), F.col("key")).otherwise(F.col("component_id"))

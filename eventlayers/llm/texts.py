@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -20,6 +21,22 @@ def ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """While it lasts, rows go to Python tasks in batches of about ``size``, for
+    jobs that keep several Python workers busy on each executor."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def text_column(function: Callable[[str], Any], kind: str) -> Callable[[Column], Column]:
     """A column function that applies ``function`` to each whole text; a null
     text counts as empty. Texts reach Python in Arrow batches that Spark bounds
