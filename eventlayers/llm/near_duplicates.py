@@ -39,7 +39,7 @@ SKETCH = 64
 MISS = 1e-6
 # Lists up to WHOLE are compared in full at once; longer ones in random blocks first.
 WHOLE = 8
-BLOCK = 4
+BLOCK = 2
 SET_BLOCK = 256
 
 
