@@ -122,8 +122,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame, text: str) -> DataFrame:
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
     words = F.array_distinct(F.split(F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
                                                  "abcdefghijklmnopqrstuvwxyz"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    terms = join_small(docs.select(F.explode(words).alias("term")), together.select("term").distinct(),
-                       "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     documents = docs.agg(F.count(F.lit(1)).alias("documents"))
     content = F.log2(F.col("documents") / F.col("with_entity"))
     mutual = F.log2(F.col("together") * F.col("documents") / (F.col("with_term") * F.col("with_entity")))
@@ -148,7 +147,7 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .groupBy("key", "text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure"))
              .groupBy("key", "text_hash")
              .agg(F.collect_list(F.struct(kind.alias("kind"), "start", "end")).alias("added"))
-             .select(F.col("key").alias("k"), F.col("text_hash").alias("h"), "added"))
+             .select(F.col("key").alias("k"), F.col("text_hash").alias("h"), "added").checkpoint())
     same = F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h"))
     return join_small(read, added, same, "left").select(
         F.col("key").alias(key), F.col("spans").alias("base"),
