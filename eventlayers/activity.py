@@ -62,7 +62,8 @@ def refine_activity(envelope: DataFrame, kinds: tuple[str, ...] = KINDS,
                        parse("value").alias("_v"))
     rows = rows.select("*", *[_member(F.col("_v"), n).alias(f"_{n}")
                               for n in ("id", "user_id", "amount")]).drop("_v")
-    amount = F.round(F.col("_amount").try_cast("decimal(38,10)"), 2)
+    # Enough decimals that the cast itself does not round an amount up.
+    amount = F.round(F.col("_amount").try_cast("decimal(38,30)"), 2)
     rows = rows.withColumn("_amount_exact", amount)
     missing = _is_null(F.col("_id")) | _is_null(F.col("_user_id")) | _is_null(F.col("_amount"))
     reason = (F.when(missing, F.lit(MISSING_FIELD))
