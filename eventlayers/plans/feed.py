@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlayers.functions.payload import variant_kind
+from eventlayers.functions.payload import MISSING_TYPE, variant_kind
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import checked_lines, envelope, envelope_with_reason, rejected
 from eventlayers.operators.gold import gold_daily
@@ -100,10 +100,9 @@ def rejection_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _members(checked: DataFrame) -> DataFrame:
     """Top-level members of lines that are JSON objects without repeated keys:
     one row per (line, member) with the member's name and value."""
-    objects = checked.where(F.col("_v").isNotNull()).select(
-        "*", F.try_variant_get("_v", "$", "map<string,variant>").alias("_members"))
-    return objects.where(F.col("_members").isNotNull()).select(
-        "*", F.explode("_members").alias("field", "member")).drop("_members")
+    known = F.coalesce(F.col("reason") == MISSING_TYPE, F.lit(True))
+    return rows_where(checked, known).select(
+        "*", F.explode(F.try_variant_get("_v", "$", "map<string,variant>")).alias("field", "member"))
 
 
 def _widen(stats: DataFrame) -> DataFrame:

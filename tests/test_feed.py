@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlayers.operators import schema_evolution
+from eventlayers.operators.bronze import checked_lines
 from eventlayers.plans import feed
 from eventlayers.session import run_dir
-from eventlayers.operators.bronze import checked_lines
 from eventlayers.sources.tables import landing
 from tests import row_rules as ref
 
@@ -240,3 +240,11 @@ def test_inline_and_joined_schema_history_agree(spark, folder, monkeypatch):
     monkeypatch.setattr(schema_evolution, "INLINE_POINTS", -1)
     joined = _bag(tuple(r) for r in feed.bronze_ingest_inferred_schema(spark, folder).collect())
     assert inline == joined
+
+
+def test_invalid_lines_add_no_fields(spark):
+    # Made-up lines; the second has text after its object.
+    lines = ['{"type":"circle","radius":7}', '{"ghost":1} x', '{"side":2}']
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = feed.field_stats(checked_lines(frame)).collect()
+    assert {r.field for r in found} == {"type", "radius", "side"}
