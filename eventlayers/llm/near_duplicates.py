@@ -8,7 +8,8 @@ the classes that retained it. Two sets as similar as asked for share at least
 few of either; the common hashes of boilerplate make no lists.
 
 Short lists are compared in full. Lists can be long where copies abound; they
-take two steps. First each is dealt into small random blocks, whose pairs are estimated from the
+take two steps. First each class joins small random blocks of a few of its long
+lists. Pairs within a block, as those of short lists, are estimated from the
 union of both sketches and confirmed on the full sets. That connects most
 copies. Then each class outside the largest component of a list is compared
 with all of that component and with the others outside it, in blocks, on full
@@ -23,7 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.llm.graph import components
@@ -37,9 +38,13 @@ PERCENT = 80
 SKETCH = 64
 # Chance that a pair just similar enough shares too few retained hashes.
 MISS = 1e-6
-# Lists up to WHOLE are compared in full at once; longer ones in random blocks first.
+# Lists up to WHOLE are compared in full at once; of longer ones, each class first
+# joins random blocks in TRIES lists.
 WHOLE = 8
 BLOCK = 2
+TRIES = 3
+# Rows compared with as many others in one group, by sketches and by full sets.
+SKETCH_BLOCK = 2048
 SET_BLOCK = 256
 
 
@@ -123,11 +128,23 @@ def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def in_random_blocks(lists: DataFrame) -> DataFrame:
+    """``value``, ``block``, ``node`` and ``n_shingles``: short lists whole, and
+    each class in a random block of ``TRIES`` of its long lists. Classes choose
+    lists by one order of the values, so that similar ones choose the same."""
+    short = lists.where(F.col("listed") <= WHOLE).select(
+        "value", F.lit(0).cast("long").alias("block"), "node", "n_shingles")
+    choice = F.array_sort(F.collect_list(F.struct(F.xxhash64("value").alias("order"), "value", "listed")))
+    chosen = (lists.where(F.col("listed") > WHOLE).groupBy("node", "n_shingles")
+              .agg(F.slice(choice, 1, TRIES).alias("chosen")).select("node", "n_shingles", F.inline("chosen")))
+    block = F.pmod(F.xxhash64("node", "value"), F.ceil(F.col("listed") / BLOCK))
+    return short.unionByName(chosen.select("value", block.alias("block"), "node", "n_shingles"))
+
+
 def links_in_blocks(lists: DataFrame, classes: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
                     percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that meet in a random block of a list."""
-    blocks = F.when(F.col("listed") <= WHOLE, 1).otherwise(F.ceil(F.col("listed") / BLOCK))
-    dealt = lists.select("value", F.pmod(F.xxhash64("node", "value"), blocks).alias("block"), "node", "n_shingles")
+    dealt = in_random_blocks(lists)
     one = dealt.select("value", "block", F.col("node").alias("a"), F.col("n_shingles").alias("n_a"))
     two = dealt.select("value", "block", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"))
     pairs = one.join(two, ["value", "block"]).where(
@@ -150,29 +167,38 @@ def links_in_blocks(lists: DataFrame, classes: DataFrame, sets_of: Callable[[Dat
 
 
 def across(rows: pd.DataFrame, hashes: str, near: Callable) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row outside the core, the rows of other components that are near
-    it. ``near`` takes the numbers of common hashes, all sizes and the own size."""
+    """For each row that ``asks``, the other rows of further components that are
+    near it. ``near`` takes the numbers of common hashes, all sizes and the own size."""
     sets = [np.frombuffer(s, np.int64) if isinstance(s, bytes) else np.asarray(s, np.int64) for s in rows[hashes]]
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     known, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    parts = rows["component"].to_numpy()
-    for i in np.flatnonzero(rows["outside"].to_numpy()):
+    parts, asks = rows["component"].to_numpy(), rows["asks"].to_numpy()
+    for i in np.flatnonzero(asks):
         own = np.zeros(len(known), dtype=np.int64)
         own[ids[starts[i]:starts[i] + sizes[i]]] = 1
         common = np.add.reduceat(own[ids], starts)
-        yield i, np.flatnonzero(near(common, sizes, sizes[i]) & (parts != parts[i]))
+        yield i, np.flatnonzero(near(common, sizes, sizes[i]) & (parts != parts[i]) & ~asks)
+
+
+def asked_in_blocks(groups: DataFrame, table: DataFrame, size: int) -> GroupedData:
+    """Rows of each ``core`` with their columns of ``table``, grouped so that each
+    row ``outside`` it ``asks`` every row of the core once. A group holds about
+    ``size`` rows that ask and as many that are asked, or fewer."""
+    counts = groups.groupBy("core").agg(
+        F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"),
+        F.ceil(F.count_if("outside") / size).cast("int").alias("turns"))
+    counted = groups.join(counts, "core")
+    block, turn = (F.pmod(F.xxhash64("node"), F.col(n)).cast("int") for n in ("blocks", "turns"))
 
+    def each(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-def in_pairs_of_blocks(groups: DataFrame, table: DataFrame) -> GroupedData:
-    """Rows of each ``core`` with their columns of ``table``, grouped so that any
-    two rows of a core meet in some group of bounded size."""
-    blocks = groups.groupBy("core").agg(F.ceil(F.count(F.lit(1)) / SET_BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(own, other).alias("first"), F.greatest(own, other).alias("second")))
-    dealt = groups.join(blocks, "core").select("core", "node", "component", "outside", F.inline(meets))
-    return dealt.join(table, "node").groupBy("core", "first", "second")
+    names = ["core", "node", "component", "outside"]
+    asked = counted.select(*names, F.lit(False).alias("asks"), block.alias("block"), each("turns").alias("turn"))
+    asking = counted.where("outside").select(
+        *names, F.lit(True).alias("asks"), each("blocks").alias("block"), turn.alias("turn"))
+    return asked.unionByName(asking).join(table, "node").groupBy("core", "block", "turn")
 
 
 def links_to_outsiders(lists: DataFrame, placed: DataFrame, classes: DataFrame,
@@ -206,10 +232,10 @@ def links_to_outsiders(lists: DataFrame, placed: DataFrame, classes: DataFrame,
                  for j in {parts[j]: j for j in others}.values()]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    likely = (in_pairs_of_blocks(groups, classes.select("node", "sketch"))
+    likely = (asked_in_blocks(groups, classes.select("node", "sketch"), SKETCH_BLOCK)
               .applyInPandas(possible, groups.schema).distinct().checkpoint())
     sets = sets_of(likely.select("node").distinct())
-    return in_pairs_of_blocks(likely, sets).applyInPandas(links, "a long, b long")
+    return asked_in_blocks(likely, sets, SET_BLOCK).applyInPandas(links, "a long, b long")
 
 
 def place(classes: DataFrame, links: DataFrame) -> DataFrame:
