@@ -48,11 +48,13 @@ def utc_text(ts: Column | str) -> Column:
     return F.concat(F.date_from_unix_date(days).cast("string"), F.lit(" "), clock, fraction)
 
 
-def utc_day_range(ts: Column | str, day: date) -> Column:
-    """``ts`` falls on the UTC ``day``. The bounds are literals, so the
+def utc_day_range(ts: Column | str, day: date, last: date | None = None) -> Column:
+    """``ts`` falls on the UTC ``day``, or on a day from it to ``last``. The bounds are literals, so the
     predicate reaches a Parquet scan and skips row groups of other days."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    first = int(start.timestamp()) * 1_000_000
-    return ((ts >= F.timestamp_micros(F.lit(first)))
-            & (ts < F.timestamp_micros(F.lit(first + _DAY_US))))
+
+    def start(of: date) -> int:
+        return int(datetime(of.year, of.month, of.day, tzinfo=timezone.utc).timestamp()) * 1_000_000
+
+    return ((ts >= F.timestamp_micros(F.lit(start(day))))
+            & (ts < F.timestamp_micros(F.lit(start(last or day) + _DAY_US))))

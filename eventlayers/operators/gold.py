@@ -9,9 +9,6 @@ set, so two kinds with exactly equal rows on a date count once; pass
 
 from __future__ import annotations
 
-from datetime import date
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,22 +64,27 @@ def running_totals(daily: DataFrame) -> DataFrame:
 
 
 def refresh_daily_table(spark: SparkSession, typed_tables: dict[str, str], gold_path: str,
-                        dates: list[date] | None = None, specs=SHAPES) -> None:
+                        days: DataFrame | None = None, specs=SHAPES) -> None:
     """Write the daily statistics of the typed tables to the gold table,
     partitioned by date.
 
-    With ``dates``, only those UTC dates are recomputed and their partitions
-    replaced (dynamic partition overwrite); other dates keep their stored rows.
-    The dates become ``loaded_at`` ranges that reach the Parquet scan, so row
-    groups of other days are skipped rather than read and dropped. Rerunning it
+    With ``days`` (a column ``day`` of UTC dates), only those dates are
+    recomputed and their partitions replaced (dynamic partition overwrite);
+    other dates keep their stored rows. The range from the first to the last
+    day reaches the Parquet scan, so row groups outside it are skipped, and a
+    semi join leaves out the days between that are not asked for. Rerunning it
     writes the same rows, so a retried or replayed refresh is harmless.
     """
+    if days is not None:
+        first, last = days.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
     frames = []
     for spec in specs:
         rows = spark.read.parquet(typed_tables[spec.table]).select(*spec.columns)
-        if dates is not None:
-            rows = rows.where(reduce(lambda a, b: a | b,
-                                     [utc_day_range("loaded_at", d) for d in dates]))
+        if days is not None:
+            rows = rows.where(utc_day_range("loaded_at", first, last)).join(
+                days, utc_date("loaded_at") == F.col("day"), "left_semi")
         frames.append(typed_long(rows, spec))
     gold = combine_stats(daily_stats(union_all(frames)), distinct=True)
     (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -9,8 +9,6 @@ rows whose surrogate key is not stored yet and set invalid rows aside.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,8 +213,8 @@ def gold_daily_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     split_load(spark, bronze(spark, data_dir, for_parsing=True), tables, f"{run}/quarantine",
                utc_stamp(RUN_AT))
     # A load stamps every row it appends with its clock, so it touches one date.
-    touched = datetime.strptime(RUN_AT, "%Y-%m-%d %H:%M:%S").date()
-    refresh_daily_table(spark, tables, gold_path, dates=[touched])
+    touched = spark.range(1).select(utc_date(utc_stamp(RUN_AT)).alias("day"))
+    refresh_daily_table(spark, tables, gold_path, days=touched)
     return spark.read.parquet(gold_path).select("loadedDate", "numberOfShapes", "totalArea")
 
 
@@ -228,14 +226,19 @@ def gold_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_repartition_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the envelope table partitioned by family and kind, then report
-    each partition read back: rows and stamp range."""
+    each partition read back: rows and stamp range.
+
+    The folders are named for texts that are never empty, because an empty
+    partition value reads back as NULL; the files keep both columns as they are.
+    """
     run = run_dir(spark, "bronze_repartition_by_kind")
     path = f"{run}/bronze_event"
     envelope = bronze(spark, data_dir, for_parsing=True)
-    (envelope.sortWithinPartitions("event_type", "event_sub_type")
-     .write.partitionBy("event_type", "event_sub_type").parquet(path))
-    # An explicit schema keeps partition values as exact strings (no type inference).
-    stored = spark.read.schema(envelope.schema).parquet(path).select(*ENVELOPE_COLUMNS)
+    folders = envelope.select("*", F.concat(F.lit("family-"), "event_type").alias("family"),
+                              F.concat(F.lit("kind-"), "event_sub_type").alias("kind"))
+    # Rows of a kind are gathered before the write, and a hot kind is split.
+    folders.hint("rebalance", "family", "kind").write.partitionBy("family", "kind").parquet(path)
+    stored = spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
     return stored.groupBy("event_type", "event_sub_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("loaded_at").alias("min_loaded_at"),

@@ -42,23 +42,28 @@ def ensure_tables(spark: SparkSession, tables_root: str, specs=SHAPES) -> dict[s
     return out
 
 
-# Most days one micro-batch may touch for the gold table to be refreshed by day.
-MAX_REFRESHED_DAYS = 1000
+def envelope_stream(spark: SparkSession, bronze_dir: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The envelope table at ``bronze_dir`` as a stream."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(bronze_dir).select(*ENVELOPE_COLUMNS)
 
 
 def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
                         quarantine_dir: str, checkpoint_dir: str, specs=SHAPES,
-                        available_now: bool = False, gold_path: str | None = None
-                        ) -> StreamingQuery:
+                        available_now: bool = False, gold_path: str | None = None,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the incremental split of the envelope table at ``bronze_dir``.
 
     With ``gold_path``, the gold table there is kept current: after each
     micro-batch the days it touched are recomputed from the typed tables and
-    their partitions replaced (all days when it touches more than
-    ``MAX_REFRESHED_DAYS``).
+    their partitions replaced. ``max_files_per_trigger`` bounds a micro-batch,
+    so that a first run over a long history takes it in steps.
     """
     tables = ensure_tables(spark, tables_root, specs)
-    events = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(bronze_dir).select(*ENVELOPE_COLUMNS)
+    events = envelope_stream(spark, bronze_dir, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -82,12 +87,8 @@ def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
                 for spec in specs:
                     registered = registered | ((F.col("event_type") == spec.family)
                                                & (F.col("event_sub_type") == spec.name))
-                days = [r[0] for r in batch.where(registered)
-                        .select(utc_date(F.col("loaded_at")).alias("day")).distinct()
-                        .limit(MAX_REFRESHED_DAYS + 1).collect()]
-                if days:
-                    refresh_daily_table(spark, tables, gold_path, specs=specs,
-                                        dates=days if len(days) <= MAX_REFRESHED_DAYS else None)
+                days = batch.where(registered).select(utc_date("loaded_at").alias("day")).distinct()
+                refresh_daily_table(spark, tables, gold_path, days=days, specs=specs)
         finally:
             batch.unpersist()
 

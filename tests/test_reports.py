@@ -3,12 +3,14 @@
 import collections
 import json
 import math
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from eventlayers.plans import envelope_reports, loads, typed_reports
+from eventlayers.session import run_dir
 from tests import row_rules as ref
 
 KEY = {"rectangle": ("rectangle_event_id", ("width", "height")),
@@ -90,6 +92,16 @@ def test_partitioned_rewrite_keeps_every_row(spark, folder):
             for r in got} == {k: (len(v), min(v), max(v)) for k, v in parts.items()}
 
 
+def test_partitioned_rewrite_keeps_an_empty_kind(spark):
+    stamp = datetime(2024, 3, 1)
+    rows = [("1", "shape", "", "{}", stamp), ("2", "shape", "a/b ", "{}", stamp), ("3", "shape", "", "{}", stamp)]
+    folder = run_dir(spark, "empty-kind")
+    spark.createDataFrame(rows, "event_id string, event_type string, event_sub_type string, value string, "
+                                "loaded_at timestamp").write.parquet(f"{folder}/bronze_event.parquet")
+    got = loads.bronze_repartition_by_kind(spark, folder).collect()
+    assert {(r.event_sub_type, r.rows) for r in got} == {("", 2), ("a/b ", 1)}
+
+
 def test_separated_key_counts(spark, folder):
     plain, separated = collections.defaultdict(set), collections.defaultdict(set)
     for r in _envelope(folder):

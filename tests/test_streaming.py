@@ -5,12 +5,14 @@ import os
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlayers.operators.gold import gold_daily
 from eventlayers.session import run_dir
-from eventlayers.streaming.ingest import STREAM_QUARANTINE_COLUMNS, read_envelope, start_ingest
+from eventlayers.streaming.ingest import (STREAM_QUARANTINE_COLUMNS, logged_arrivals, read_envelope,
+                                          relative_path, start_ingest)
 from eventlayers.streaming.silver_stream import read_typed_long, start_silver_stream
-from eventlayers.streaming.state import read_batches
+from eventlayers.streaming.state import accumulate, read_batches
 from tests import row_rules as ref
 
 # Made-up landed files: relative path -> exact file content.
@@ -128,3 +130,31 @@ def test_ingest_feeds_the_silver_stream(spark, landing_root):
     typed = read_typed_long(spark, f"{run}/silver").collect()
     assert sorted((r.sub_type, r.dim_a, r.dim_b) for r in typed) == \
         [("circle", 7, None), ("rectangle", 2, 3)]
+
+
+@pytest.mark.parametrize("root, uri, path", [
+    ("s3a://lake/landing/", "s3a://lake/landing/2024/a.json", "2024/a.json"),
+    ("s3a://lake", "s3a://lake/a%20b+c.json", "a b+c.json"),
+    ("hdfs:///landing", "hdfs://name:8020/landing/%C3%BC.json", "\u00fc.json"),
+    ("/landing", "hdfs://name:8020/landing/a.json", "a.json"),
+    ("/data/in (1)", "file:///data/in%20(1)/x/a%25.json", "x/a%.json"),
+])
+def test_relative_paths_on_any_file_system(spark, root, uri, path):
+    frame = spark.createDataFrame([(uri,)], "uri string")
+    assert frame.select(relative_path(F.col("uri"), root)).first()[0] == path
+
+
+def test_a_file_without_a_logged_arrival_stops_the_batch(spark):
+    lines = spark.createDataFrame([("a b.json", "x"), ("c.json", "y")], "file_path string, line string")
+    log = spark.createDataFrame([("a b.json", datetime(2024, 3, 1)), ("z", datetime(2024, 3, 2))],
+                                "file_path string, arrived_at timestamp")
+    known = logged_arrivals(lines.where("line = 'x'"), log).collect()
+    assert [(r.file_path, r.arrived_at) for r in known] == [("a b.json", datetime(2024, 3, 1))]
+    with pytest.raises(Exception, match="no logged arrival of c.json"):
+        logged_arrivals(lines, log).collect()
+
+
+def test_missing_totals_are_an_error(spark):
+    delta = spark.createDataFrame([("a", 1)], "k string, n long")
+    with pytest.raises(ValueError, match="no totals"):
+        accumulate(spark, run_dir(spark, "totals"), 3, delta, ["k"], ["n"])
