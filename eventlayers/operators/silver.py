@@ -18,7 +18,7 @@ from eventlayers.functions.keys import hash_key
 from eventlayers.functions.payload import (AREA_OVERFLOW, MISSING_DIMENSION, NOT_INTEGER,
                                            int32, read_fields)
 from eventlayers.functions.time import utc_text
-from eventlayers.operators.joins import BROADCAST_ROWS
+from eventlayers.operators.joins import BROADCAST_ROWS, spread_keys
 from eventlayers.operators.rows import rows_where
 from eventlayers.spec import SubtypeSpec, lookup
 
@@ -105,22 +105,21 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str,
              max_broadcast: int | None = None) -> DataFrame:
     """Candidates whose key is not stored yet; duplicates among candidates stay.
 
-    Only the key column of the stored table is read, and it is reduced to
-    distinct keys (combined partially before the shuffle), so a key stored many
-    times moves once per partition and cannot skew the stored side. A NULL key
-    never matches. With ``max_broadcast``, the candidates' distinct keys are
-    counted; when there are at most that many (an incremental load), the stored
-    keys are first narrowed by a broadcast semi join against them, so only
-    stored keys that can match are shuffled. Otherwise Spark chooses a
-    broadcast or a sort-merge anti join from the measured sizes, and adaptive
-    execution splits skewed partitions.
+    Only the key column of the stored table is read, and its repeats are
+    combined before the join. A NULL key never matches. With ``max_broadcast``,
+    the candidates' distinct keys are counted; when there are at most that many
+    (an incremental load), the stored keys among them are as few and are
+    broadcast, so the candidates are not shuffled. Otherwise Spark chooses the
+    join from the measured sizes, and adaptive execution splits a hot key of
+    the candidates.
     """
     stored_keys = stored.select(key).where(F.col(key).isNotNull())
     if max_broadcast is not None:
         wanted = candidates.select(key).where(F.col(key).isNotNull()).distinct()
         if wanted.count() <= max_broadcast:
-            stored_keys = stored_keys.join(F.broadcast(wanted), key, "left_semi")
-    return candidates.join(stored_keys.distinct(), on=key, how="left_anti")
+            matching = stored_keys.join(F.broadcast(wanted), key, "left_semi").distinct()
+            return candidates.join(F.broadcast(matching), on=key, how="left_anti")
+    return candidates.join(spread_keys(stored_keys, key), on=key, how="left_anti")
 
 
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,

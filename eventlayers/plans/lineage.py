@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlayers.functions.keys import hash_key
 from eventlayers.functions.time import utc_date, utc_text
 from eventlayers.operators.gold import gold_daily
+from eventlayers.operators.joins import spread_keys
 from eventlayers.operators.rows import union_all
 from eventlayers.operators.silver import new_rows, refine, stored_form
 from eventlayers.plans.envelope_reports import duckdb_utc_text
@@ -80,7 +81,7 @@ FROM typed t JOIN events e ON t.event_id = e.event_id
 
 def silver_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows whose source event id no longer exists in the envelope table."""
-    ids = bronze(spark, data_dir).select("event_id").distinct()
+    ids = spread_keys(bronze(spark, data_dir), "event_id")
     return all_typed(spark, data_dir).join(ids, "event_id", "left_anti").select(
         "sub_type", "shape_key", "event_id", "loaded_at")
 
@@ -94,7 +95,8 @@ WHERE event_id NOT IN (SELECT event_id FROM bronze_event)
 
 def load_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed table and load, how long events waited in the envelope table."""
-    events = bronze(spark, data_dir).distinct().select(
+    # Equal events count once; a digest of the payload is enough to tell them apart.
+    events = bronze(spark, data_dir).withColumn("value", F.md5("value")).distinct().select(
         "event_id", F.col("loaded_at").alias("bronze_loaded_at"))
     pairs = all_typed(spark, data_dir).join(events, "event_id", "inner")
     delay = _seconds_between(F.col("loaded_at"), F.col("bronze_loaded_at"))

@@ -3,7 +3,7 @@
 import collections
 import json
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -235,11 +235,23 @@ def test_gold_by_sent_day(spark, folder):
         {d: (s, a) for d, (s, a) in gold.items()}
 
 
-def test_inline_and_joined_schema_history_agree(spark, folder, monkeypatch):
-    inline = _bag(tuple(r) for r in feed.bronze_ingest_inferred_schema(spark, folder).collect())
-    monkeypatch.setattr(schema_evolution, "INLINE_POINTS", -1)
-    joined = _bag(tuple(r) for r in feed.bronze_ingest_inferred_schema(spark, folder).collect())
-    assert inline == joined
+def test_payloads_follow_the_schema_known_at_arrival(spark):
+    # Made-up lines: "size" widens from whole numbers to numbers to text.
+    days = [datetime(2024, 3, day) for day in (1, 2, 3)]
+    sent = [("a", 1, '{"type":"box","size":3}', days[0]),
+            ("a", 1, '{"type":"box","size":3}', days[0]),
+            ("b", 1, '{"type":"box","size":2.5}', days[1]),
+            ("b", 2, '{"type":"box","size":3}', days[1]),
+            ("c", 1, '{"type":"box","size":"L"}', days[2]),
+            ("c", 2, '{"type":"box","size":3,"a\\"b":null}', days[2]),
+            ("c", 3, '[1]', days[2])]
+    lines = spark.createDataFrame(sent, "file_path string, line_no int, line string, arrived_at timestamp")
+    schema_dir = f"{run_dir(spark, 'schema')}/schema"
+    found = schema_evolution.evolving_envelope(spark, checked_lines(lines), schema_dir).collect()
+    assert sorted((r.loaded_at.day, r.event_sub_type, r.value) for r in found) == sorted([
+        (1, "box", '{"size":3,"type":"box"}'), (1, "box", '{"size":3,"type":"box"}'),
+        (2, "box", '{"size":2.5,"type":"box"}'), (2, "box", '{"size":3.0,"type":"box"}'),
+        (3, "box", '{"size":"L","type":"box"}'), (3, "box", '{"a\\"b":null,"size":"3","type":"box"}')])
 
 
 def test_invalid_lines_add_no_fields(spark):

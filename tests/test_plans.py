@@ -3,8 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventlayers.operators.silver import refine
+from eventlayers.operators.silver import new_rows, refine
 from eventlayers.plans import envelope_reports, feed, lineage, typed_reports
 from eventlayers.functions.time import utc_day_range
 from eventlayers.shapes import CIRCLE
@@ -57,3 +58,23 @@ def test_top_rows_are_limited_before_the_shuffle(spark, small, job):
     limits = plan.count("WindowGroupLimit")
     assert limits >= 2, plan
     assert "Partial" in plan.split("WindowGroupLimit")[-1] or "Partial" in plan
+
+
+def test_a_hot_key_is_split_in_an_insert_only_load(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        key = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("key")
+        candidates = spark.range(0, 40_000, 1, 8).select(key, "id")
+        stored = spark.range(0, 20_000, 1, 4).select(F.col("id").cast("string").alias("key"))
+        fresh = new_rows(candidates, stored, "key")
+        assert len(fresh.collect()) == 30_000
+        assert "skew=true" in _plan(fresh)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
