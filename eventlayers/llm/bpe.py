@@ -18,7 +18,7 @@ import os
 import unicodedata
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,33 +109,27 @@ def coder(path: str, leaf_chars: int = LEAF_CHARS) -> ByteBpe:
     return ByteBpe(path, leaf_chars)
 
 
-def encode(text: Column | str, path: str, leaf_chars: int = LEAF_CHARS) -> Column:
-    """Packed token ids of each whole text; a null text counts as empty."""
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
+def coded(text: Column | str, path: str, leaf_chars: int = LEAF_CHARS) -> Column:
+    """``token_ids`` (packed) of each whole text and ``decoded``, the bytes that
+    they stand for. A null text counts as empty. Texts are taken one by one from
+    their Arrow batch, so that a task holds little besides it."""
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
         bpe = coder(path, leaf_chars)
-        return pd.Series([bpe.encode(t or "").tobytes() for t in texts], dtype=object)
+        ids = pa.array((bpe.encode(t.as_py() or "").tobytes() for t in texts), pa.binary())
+        decoded = pa.array((bpe.decode(np.frombuffer(i.as_py(), dtype="<u4")) for i in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], names=["token_ids", "decoded"])
 
-    return packed(text)
-
-
-def decode(ids: Column | str, path: str) -> Column:
-    """Bytes that packed token ids stand for; null ids give null."""
-    @F.pandas_udf("binary")
-    def unpacked(rows: pd.Series) -> pd.Series:
-        bpe = coder(path)
-        return pd.Series([None if r is None else bpe.decode(np.frombuffer(r, dtype="<u4")) for r in rows],
-                         dtype=object)
-
-    return unpacked(ids)
+    return both(text)
 
 
 def tokenized(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed), ``n_tokens`` and ``decoded`` (the
     ids turned back into bytes). Columns of those names are replaced."""
-    return (docs.withColumn("token_ids", encode(F.col(text), path))
+    return (docs.withColumn("_coded", coded(F.col(text), path))
+            .withColumn("token_ids", F.col("_coded.token_ids"))
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("decoded", decode(F.col("token_ids"), path)))
+            .withColumn("decoded", F.col("_coded.decoded")).drop("_coded"))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
