@@ -21,7 +21,7 @@ from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shape
 from eventlayers.operators.rows import rows_where, union_all
 from eventlayers.plans.typed_reports import GOLD_DAILY_SQL
 from eventlayers.session import run_dir, utc_stamp
-from eventlayers.shapes import CIRCLE, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
+from eventlayers.shapes import CIRCLE, HEXAGON, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, bronze, table_path, typed, typed_long
 from eventlayers.spec import SubtypeSpec
 
@@ -224,6 +224,19 @@ def gold_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(publish_view(spark, tables, folder=run_dir(spark, "gold_view_publish")))
 
 
+def shape_kind_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hexagons added as a fourth kind by their description alone: their whole
+    history is typed on the days it arrived, and the daily statistics are
+    published anew over all four kinds."""
+    run = run_dir(spark, "shape_kind_onboarding")
+    table = _create_empty(spark, HEXAGON, f"{run}/{HEXAGON.table}")
+    load_kind(spark, bronze(spark, data_dir, for_parsing=True), HEXAGON, table,
+              quarantine_dir=f"{run}/quarantine/{HEXAGON.table}")
+    tables = {s.table: table_path(data_dir, s.table) for s in SHAPES} | {HEXAGON.table: table}
+    return spark.table(publish_view(spark, tables, specs=(*SHAPES, HEXAGON), folder=run,
+                                    view="daily_stats_with_hexagons_vw"))
+
+
 def bronze_repartition_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the envelope table partitioned by family and kind, then report
     each partition read back: rows and stamp range.

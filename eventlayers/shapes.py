@@ -1,4 +1,4 @@
-"""The built-in preset: three geometric shapes and their areas.
+"""The built-in preset: three geometric shapes and their areas, and a fourth to add.
 
 Dimensions are whole numbers. Areas are exact: products are taken in 64 bits,
 halves are rounded away from zero, and a circle's area is computed in double
@@ -7,6 +7,8 @@ precision and rounded away from zero to cents.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,11 +37,19 @@ def circle_area(radius: Column) -> Column:
     return F.round(F.pi() * (r * r), 2)
 
 
+def hexagon_area(side: Column) -> Column:
+    """3 × √3 ÷ 2 × side², in double precision, rounded half away from zero to cents."""
+    s = side.cast("double")
+    return F.round(F.lit(1.5 * math.sqrt(3)) * (s * s), 2)
+
+
 RECTANGLE = SubtypeSpec(FAMILY, "rectangle", ("width", "height"), rectangle_area,
                         "decimal(10,0)", 10**10)
 TRIANGLE = SubtypeSpec(FAMILY, "triangle", ("base", "height"), triangle_area,
                        "decimal(10,0)", 10**10)
 CIRCLE = SubtypeSpec(FAMILY, "circle", ("radius",), circle_area, "decimal(10,2)", 10**8)
+# Not part of the preset; its events wait in the envelope table until it is registered.
+HEXAGON = SubtypeSpec(FAMILY, "hexagon", ("side",), hexagon_area, "decimal(10,2)", 10**8)
 
 # Load order of the split: circle, rectangle, triangle.
 SHAPES = (CIRCLE, RECTANGLE, TRIANGLE)
