@@ -6,14 +6,15 @@ co-occurrence tells how much: a term's disclosure of an entity is their
 pointwise mutual information as a share of the entity's own information
 content. It is 1 when the term occurs only with the entity, and 0 when it says
 nothing about it. Terms above one threshold are generalised, above another
-removed.
+removed, wherever they occur: a name gives its owner away in every text.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.llm.texts import SPANS, WORD, ascii_lower, count_kind, redact, span_text, text_struct
@@ -80,8 +81,8 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
 
 
 def read_text(text: str) -> tuple:
-    """Identifier spans of a text, and the words near each identifier with
-    their places. Words inside an identifier are left out."""
+    """Identifier spans of a text, and the words near each identifier. Words
+    inside an identifier are left out."""
     found = identifiers(text)
     spans = [{"kind": kind, "start": start, "end": end} for start, end, kind in found]
     near = []
@@ -99,11 +100,40 @@ def read_text(text: str) -> tuple:
             context = [w for w in context if w[1] - w[0] >= MIN_TERM_CHARS
                        and not any(s < w[1] and w[0] < e for s, e, _ in found)]
             near += [{"entity": lowered[start:end], "around": " ".join(lowered[a:b] for a, b in context),
-                      "term": lowered[a:b], "start": a, "end": b} for a, b in context]
+                      "term": lowered[a:b]} for a, b in context]
     return spans, near
 
 
-NEAR = "array<struct<entity:string,around:string,term:string,start:int,end:int>>"
+NEAR = "array<struct<entity:string,around:string,term:string>>"
+
+
+def term_places(text: str, kinds: dict[str, str]) -> list[dict]:
+    """Spans of every occurrence of the terms in ``kinds``, which gives the kind
+    of each. Words inside an identifier are left out."""
+    found, places = identifiers(text), []
+    at = taken = 0
+    for word in WORDS.finditer(ascii_lower(text)):
+        while at < len(found) and found[at][0] < word.end():
+            taken = max(taken, found[at][1])
+            at += 1
+        if word.start() >= taken and word[0] in kinds:
+            places.append({"kind": kinds[word[0]], "start": word.start(), "end": word.end()})
+    return places
+
+
+def term_spans(text: Column | str, terms: Column | str) -> Column:
+    """:func:`term_places` of each text, for its array of ``term`` and ``kind``."""
+    @F.pandas_udf(SPANS)
+    def places(texts: pd.Series, terms: pd.Series) -> pd.Series:
+        return pd.Series([term_places(text, {t["term"]: t["kind"] for t in known})
+                          for text, known in zip(texts, terms)], dtype=object)
+
+    return places(text, terms)
+
+
+def distinct_words(text: str) -> Column:
+    lowered = F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_distinct(F.split(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
 
 
 def revealing_terms(docs: DataFrame, near: DataFrame, text: str) -> DataFrame:
@@ -120,9 +150,7 @@ def revealing_terms(docs: DataFrame, near: DataFrame, text: str) -> DataFrame:
                 .where(F.col("contexts") >= MIN_CONTEXTS))
     entities = (near.select("entity", "row_key").distinct()
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
-    words = F.array_distinct(F.split(F.translate(F.col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-                                                 "abcdefghijklmnopqrstuvwxyz"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    terms = docs.select(F.explode(distinct_words(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     documents = docs.agg(F.count(F.lit(1)).alias("documents"))
     content = F.log2(F.col("documents") / F.col("with_entity"))
     mutual = F.log2(F.col("together") * F.col("documents") / (F.col("with_term") * F.col("with_entity")))
@@ -132,23 +160,24 @@ def revealing_terms(docs: DataFrame, near: DataFrame, text: str) -> DataFrame:
 
 
 def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``base`` and ``spans``: identifiers, and identifiers with
-    revealing terms, as arrays of ``kind``, ``start``, ``end`` (code points, end
-    exclusive). One row for each row of ``docs``; a null text counts as empty.
-    Rows with equal key and text get equal results.
+    """``key``, ``base`` and ``spans``: identifiers, and identifiers with all
+    occurrences of revealing terms, as arrays of ``kind``, ``start``, ``end``
+    (code points, end exclusive). One row for each row of ``docs``; a null text
+    counts as empty. Rows with equal key and text get equal results.
     """
-    read = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"),
-                       text_struct(read_text, f"spans {SPANS}, near {NEAR}")(F.col(text)).alias("found"))
+    texts = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    read = texts.select("key", "text_hash", text_struct(read_text, f"spans {SPANS}, near {NEAR}")("text").alias("found"))
     read = read.select("key", "text_hash", "found.spans", "found.near").checkpoint()
-    near = read.select("key", "text_hash", F.xxhash64("key", "text_hash").alias("row_key"), F.inline("near"))
-    terms = revealing_terms(docs, near, text)
-    kind = F.when(F.col("disclosure") >= REMOVE_AT, "removed").otherwise("general")
-    added = (near.join(terms, ["entity", "term"])
-             .groupBy("key", "text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("key", "text_hash")
-             .agg(F.collect_list(F.struct(kind.alias("kind"), "start", "end")).alias("added"))
-             .select(F.col("key").alias("k"), F.col("text_hash").alias("h"), "added").checkpoint())
+    near = read.select(F.xxhash64("key", "text_hash").alias("row_key"), F.inline("near"))
+    kind = F.when(F.max("disclosure") >= REMOVE_AT, "removed").otherwise("general")
+    terms = revealing_terms(texts, near, "text").groupBy("term").agg(kind.alias("kind")).checkpoint()
+    # The texts that hold revealing terms are found by their words, then searched for the places.
+    words = texts.select("key", "text_hash", F.explode(distinct_words("text")).alias("term"))
+    held = (join_small(words, terms, "term").groupBy(F.col("key").alias("k"), F.col("text_hash").alias("h"))
+            .agg(F.collect_set(F.struct("term", "kind")).alias("terms")).checkpoint())
     same = F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h"))
+    added = (join_small(texts, held, same).select("k", "h", term_spans("text", "terms").alias("added"))
+             .dropDuplicates(["k", "h"]).checkpoint())
     return join_small(read, added, same, "left").select(
         F.col("key").alias(key), F.col("spans").alias("base"),
         F.concat("spans", F.coalesce("added", F.array().cast(SPANS))).alias("spans"))

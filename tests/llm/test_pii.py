@@ -49,6 +49,18 @@ def test_revealing_terms_are_removed(docs):
     assert [out[i] for i in range(3, len(texts))] == texts[3:]
 
 
+def test_revealing_terms_are_removed_wherever_they_occur(docs):
+    other = ["quiet rain fell over harbour town", "nobody knew what market would bring", "seven boats left before dawn"]
+    far = " ".join(f"word{i}" for i in range(40))
+    texts = [f"{a} Zorblatt kim@example.org {b}" for a, b in zip(other, other[1:] + other[:1])]
+    texts[0] += f" {far} zorblatt, zorblatt@example.org"
+    texts += ["Then ZORBLATT went home"] + other * 40
+    out = {r.doc_id: r.text for r in pii.sanitised(docs(*texts)).collect()}
+    assert out[0] == f"{other[0]} [REMOVED] [EMAIL] {other[1]} {far} [REMOVED], [EMAIL]"
+    assert out[3] == "Then [REMOVED] went home"
+    assert [out[i] for i in range(4, len(texts))] == texts[4:]
+
+
 def test_copies_prove_nothing(docs):
     rows = pii.personal_spans(docs(*["meet Zorblatt kim@example.org today"] * 9, *["plain"] * 20)).collect()
     assert all(r.spans == r.base for r in rows) and len(rows) == 29
