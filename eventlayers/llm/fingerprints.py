@@ -1,10 +1,14 @@
 """Fingerprints that follow edit distance (Order MinHash).
 
-Words are taken in runs of ``RUN``, each numbered by how often it came before. A
-hash of run and number puts it in one of ``SLOTS`` slots. In each slot the
-``KEPT`` smallest hashes are put back in text order and hashed as a tuple. Two
-texts agree in a slot if they share its smallest runs in the same order, so
-moved passages lower the likeness, as they raise the edit distance.
+Words are taken in runs of ``RUN``, each numbered by how often it came before.
+Each of ``SLOTS`` slots ranks all runs in a random order of its own, puts the
+``KEPT`` first ones back in text order and hashes them as a tuple. Two texts
+agree in a slot if they share its first runs in the same order, so moved
+passages lower the likeness, as they raise the edit distance.
+
+A hash of run and number deals each run to one slot, which ranks it before those
+of other slots. Long texts fill their slots with these alone; only a slot with
+fewer than ``KEPT`` hashes the other runs again, with its number as the seed.
 
 Everything is built from SQL functions. Hashes and places share one 64-bit
 number, which sorts fast.
@@ -28,19 +32,17 @@ _TUPLE = (1 << _SLOT_SHIFT) - 1
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """``rows`` with a fingerprint in column ``name``: an array with a number for
-    each slot that has runs, the slot in its upper bits. Equal texts give equal
-    fingerprints; a null text counts as empty and gives an empty one. Texts are
-    parted at white space, and the last run of a text is shorter."""
+    each slot, the slot in its upper bits. Equal texts give equal fingerprints; a
+    null text counts as empty and gives an empty one. Texts are parted at white
+    space, and the last run of a text is shorter."""
     def packed(hashed: str, place: str) -> str:
         return f"(({hashed}) & {~_PLACE}L) | (({place}) & {_PLACE}L)"
 
     def upper(run: str) -> str:
         return f"shiftright({run}, {PLACE_BITS})"
 
-    def changes(array: str, shift: int) -> str:
-        """Where groups with equal upper bits start in a sorted array, and its size."""
-        return (f"filter(sequence(0, size({array})), i -> i = 0 OR i = size({array}) OR "
-                f"shiftright({array}[i], {shift}) <> shiftright({array}[i - 1], {shift}))")
+    def slot(run: str) -> str:
+        return f"shiftright({run}, {_SLOT_SHIFT})"
 
     more = ", ".join(f"get(_words, i + {n})" for n in range(1, RUN))
     steps = {
@@ -48,19 +50,27 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         "_runs": f"sort_array(transform(_words, (w, i) -> {packed(f'xxhash64(w, {more})', 'i')}))",
         "_firsts": f"filter(_runs, (r, i) -> i = 0 OR {upper('r')} <> {upper('_runs[i - 1]')})",
         "_again": f"filter(_runs, (r, i) -> i > 0 AND {upper('r')} = {upper('_runs[i - 1]')})",
-        "_same": changes("_again", PLACE_BITS),
+        # Where groups of equal runs start, and the end.
+        "_same": "filter(sequence(0, size(_again)), i -> i = 0 OR i = size(_again) OR "
+                 f"{upper('_again[i]')} <> {upper('_again[i - 1]')})",
         # A run's first occurrence keeps its hash; further ones are hashed with their number.
         "_numbered": "sort_array(concat(_firsts, flatten(transform(slice(_same, 1, size(_same) - 1), (s, g) -> "
                      "transform(slice(_again, s + 1, _same[g + 1] - s), (r, n) -> "
                      + packed(f"xxhash64({upper('r')}, n)", "r") + ")))))",
         # The smallest of each slot: those whose slot does not reach back KEPT places.
-        "_least": f"filter(_numbered, (r, i) -> i < {KEPT} OR shiftright(r, {_SLOT_SHIFT}) <> "
-                  f"shiftright(_numbered[i - {KEPT}], {_SLOT_SHIFT}))",
-        "_slots": changes("_least", _SLOT_SHIFT),
-        name: "transform(slice(_slots, 1, size(_slots) - 1), (s, g) -> "
-              f"(_least[s] & {~_TUPLE}L) | (xxhash64(transform(array_sort(transform(slice(_least, s + 1, "
-              f"_slots[g + 1] - s), r -> struct(r & {_PLACE}L AS place, shiftright(r, {PLACE_BITS}) AS run))), "
-              f"r -> r.run)) & {_TUPLE}L))",
+        "_least": f"filter(_numbered, (r, i) -> i < {KEPT} OR {slot('r')} <> {slot(f'_numbered[i - {KEPT}]')})",
+        "_full": f"filter(transform(_least, (r, i) -> CASE WHEN i >= {KEPT - 1} AND {slot('r')} = "
+                 f"{slot(f'_least[i - {KEPT - 1}]')} THEN slice(_least, i - {KEPT - 2}, {KEPT}) END), g -> g IS NOT NULL)",
+        "_short": f"IF(size(_numbered) = 0, array(), array_except(sequence({-SLOTS // 2}L, {SLOTS // 2 - 1}L), "
+                  f"transform(_full, g -> {slot('g[0]')})))",
+        # Ranks of all runs in a short slot, its own first, each with the run's index in the lower bits.
+        "_filled": "transform(_short, s -> struct(s AS slot, transform(slice(sort_array(transform(_numbered, (r, i) -> "
+                   f"IF({slot('r')} = s, i - {_PLACE + 1}L, "
+                   f"(xxhash64({upper('r')}, s) & {(1 << 63) - 1 - _PLACE}L) | i))), 1, {KEPT}), "
+                   f"p -> _numbered[CAST(p & {_PLACE}L AS INT)]) AS runs))",
+        name: f"sort_array(transform(concat(transform(_full, g -> struct({slot('g[0]')} AS slot, g AS runs)), _filled), "
+              f"t -> shiftleft(t.slot, {_SLOT_SHIFT}) | (xxhash64(transform(array_sort(transform(t.runs, "
+              f"r -> struct(r & {_PLACE}L AS place, {upper('r')} AS run))), r -> r.run)) & {_TUPLE}L)))",
     }
     for column, expression in steps.items():
         rows = rows.withColumn(column, F.expr(expression))

@@ -28,9 +28,25 @@ def test_likeness_follows_edits(spark, prints):
     assert all(len(p) <= fp.SLOTS and p == sorted(p) for p in found)
 
 
+@pytest.mark.parametrize("size", [20, 50, 100, 400])
+def test_moved_halves_lower_the_likeness_at_every_length(spark, docs, size):
+    texts = [[f"t{t}w{i}" for i in range(size)] for t in range(40)]
+    rows = spark.createDataFrame([(" ".join(w), " ".join(w[size // 2:] + w[:size // 2])) for w in texts],
+                                 "text string, moved string")
+    rows = fp.with_fingerprint(fp.with_fingerprint(rows, "text", "a"), "moved", "b")
+    found = rows.agg(F.avg(fp.likeness("a", "b"))).first()[0]
+    # Two runs change on each side. Two random ones must be among the others, and from the same half.
+    both = (size - 2) * (size - 3) / ((size + 2) * (size + 1))
+    same_half = (size / 2 - 2) / (size - 3)
+    assert abs(found - both * same_half) < 0.06
+
+
 def test_repeats_are_numbered(spark, prints):
     once, more, most = prints("a b " * 3, "a b " * 30, "a b " * 3000)
-    assert len(once) < len(more) <= len(most) == fp.SLOTS
+    assert len(once) == len(more) == len(most) == fp.SLOTS
+    # More numbered runs give more different tuples.
+    tuples = [len({p % (1 << 58) for p in found}) for found in (once, more, most)]
+    assert tuples[0] < tuples[1] <= tuples[2] == fp.SLOTS
     assert alike(spark, once, more)[0] < 1
 
 
