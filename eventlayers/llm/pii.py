@@ -32,7 +32,6 @@ REMOVE_AT = 0.9
 # that copies of one text prove nothing.
 MIN_CONTEXTS = 3
 CONTEXT_WORDS = 8
-MIN_TERM_CHARS = 3
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -97,8 +96,7 @@ def read_text(text: str) -> tuple:
             while after < len(words) and words[after][0] < end:
                 after += 1
             context = words[max(0, at - CONTEXT_WORDS):at] + words[after:after + CONTEXT_WORDS]
-            context = [w for w in context if w[1] - w[0] >= MIN_TERM_CHARS
-                       and not any(s < w[1] and w[0] < e for s, e, _ in found)]
+            context = [w for w in context if not any(s < w[1] and w[0] < e for s, e, _ in found)]
             near += [{"entity": lowered[start:end], "around": " ".join(lowered[a:b] for a, b in context),
                       "term": lowered[a:b]} for a, b in context]
     return spans, near

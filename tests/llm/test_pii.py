@@ -61,6 +61,15 @@ def test_revealing_terms_are_removed_wherever_they_occur(docs):
     assert [out[i] for i in range(4, len(texts))] == texts[4:]
 
 
+def test_short_names_are_removed_and_common_short_words_stay(docs):
+    other = ["quiet rain fell over a harbour", "nobody knew of a market", "seven boats left at a dawn"]
+    texts = [f"{a}, {name} {mail} {a}" for name, mail in [("Bo", "bo.k@example.org"), ("李", "li@example.org")]
+             for a in other] + other * 60
+    out = {r.doc_id: r.text for r in pii.sanitised(docs(*texts)).collect()}
+    assert [out[i] for i in range(6)] == [f"{a}, [REMOVED] [EMAIL] {a}" for a in other] * 2
+    assert [out[i] for i in range(6, len(texts))] == texts[6:]
+
+
 def test_copies_prove_nothing(docs):
     rows = pii.personal_spans(docs(*["meet Zorblatt kim@example.org today"] * 9, *["plain"] * 20)).collect()
     assert all(r.spans == r.base for r in rows) and len(rows) == 29
