@@ -1,9 +1,10 @@
 """Benchmark passages in training documents.
 
 Every run of ``WINDOW`` words of a benchmark item is a passage to look for; a
-shorter item is one passage. The hashes of all passages go to every task with
-the query itself, each window of a document's words is looked up there, and the
-words of the windows that hit are compared with the passages.
+shorter item is one passage. Each window of a document's words is hashed and
+looked up among the hashes of all passages, which go to every task unless they
+are too many. Only documents with hits are read again, and the words of
+their windows compared with the passages.
 """
 
 from __future__ import annotations
@@ -15,10 +16,6 @@ from eventlayers.operators.joins import join_small
 from eventlayers.sources.tables import read_table, spread
 
 WINDOW = 13
-# Largest number of passage hashes sent along with the query. With more, every
-# window takes part in the comparison, which Spark then shuffles.
-HASHES = 50_000
-LEAD = 3
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -39,25 +36,18 @@ def windows(items: DataFrame, key: str, text: str) -> DataFrame:
     return read.select("item", length.alias("length"), F.explode(F.array_distinct(passages)).alias("passage"))
 
 
-def hits(passages: DataFrame) -> Column:
-    """Places in ``words`` where a passage's hash occurs, as an array of
-    ``start``, ``length`` and ``passage``. The first few words of a window are
-    looked up before the whole window is hashed."""
-    parts = F.split("passage", " ")
-    hashed = passages.select("length", F.xxhash64(F.slice(parts, 1, LEAD)).alias("lead"), F.xxhash64(parts).alias("hash"))
-    few = passages.count() <= HASHES
-    found = [F.expr("CAST(array() AS array<struct<start:int,length:int,passage:string>>)")]
-    for length, in sorted(passages.select("length").distinct().collect()):
-        window = f"slice(words, i, {length})"
-        starts = f"IF(size(words) < {length}, array(), sequence(1, size(words) - {length - 1}))"
-        if few:
-            own = hashed.where(F.col("length") == length).collect()
-            leads, hashes = (", ".join(sorted({str(row[name]) for row in own})) for name in ("lead", "hash"))
-            lead = ", ".join(f"words[i + {n - 1}]" for n in range(min(length, LEAD)))
-            starts = f"filter({starts}, i -> xxhash64({lead}) IN ({leads}) AND xxhash64({window}) IN ({hashes}))"
-        found.append(F.expr(f"transform({starts}, i -> struct(i AS start, {length} AS length, "
-                            f"array_join({window}, ' ') AS passage))"))
-    return F.concat(*found)
+def likely_places(docs: DataFrame, passages: DataFrame) -> DataFrame:
+    """``key``, ``text_hash`` and ``places`` (``start``, ``length``) of the windows
+    whose hash is that of a passage, for the documents that have some."""
+    hashed = passages.select("length", F.xxhash64(F.split("passage", " ")).alias("hash")).distinct()
+    found = [F.expr(f"transform(IF(size(words) < {length}, array(), sequence(1, size(words) - {length - 1})), "
+                    f"i -> struct(i AS start, {length} AS length, xxhash64(slice(words, i, {length})) AS hash))")
+             for length, in sorted(passages.select("length").distinct().collect())]
+    if not found:
+        return docs.limit(0).selectExpr("key", "text_hash", "array(struct(1 AS start, 1 AS length)) AS places")
+    hashes = docs.select("key", "text_hash", F.explode(F.concat(*found)).alias("w")).select("key", "text_hash", "w.*")
+    return (join_small(hashes, hashed, ["length", "hash"], "left_semi").groupBy("key", "text_hash")
+            .agg(F.collect_set(F.struct("start", "length")).alias("places")))
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
@@ -71,10 +61,13 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     """
     passages = windows(items, item_key, item_text).checkpoint()
     read = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), words(F.col(text)).alias("words"))
-    read = read.select("key", "text_hash", F.size("words").cast("long").alias("n_words"),
-                       hits(passages).alias("hits"))
-    places = read.select("key", "text_hash", "n_words", F.explode_outer("hits").alias("hit")).select(
-        "key", "text_hash", "n_words", "hit.start", "hit.length", "hit.passage")
+    likely = likely_places(read, passages).checkpoint().withColumnsRenamed({"key": "k", "text_hash": "h"})
+    same = F.col("key").eqNullSafe(F.col("k")) & (F.col("text_hash") == F.col("h"))
+    passage = F.transform("places", lambda p: p.withField(
+        "passage", F.array_join(F.slice("words", p["start"], p["length"]), " ")))
+    read = join_small(read, likely, same, "left").select(
+        "key", "text_hash", F.size("words").cast("long").alias("n_words"), F.explode_outer(passage).alias("hit"))
+    places = read.select("key", "text_hash", "n_words", "hit.start", "hit.length", "hit.passage")
     known = passages.groupBy("passage").agg(F.collect_set(F.col("item").cast("string")).alias("items"))
     placed = join_small(places, known, "passage", "left")
     covered = F.when(F.col("items").isNotNull(), F.sequence("start", F.col("start") + F.col("length") - 1))
@@ -93,8 +86,9 @@ def contaminated() -> Column:
 def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the contaminated ones; all others stay as they are."""
     bad = contamination(docs, items, key, text).where(contaminated()).select(
-        F.col(key).alias("_key"), F.col("text_hash").alias("_hash"))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
+        F.col(key).alias("key"), F.col("text_hash").alias("hash"))
+    # Named by frame, for documents may have columns of any name.
+    same = docs[key].eqNullSafe(bad["key"]) & (F.xxhash64(docs[text]) == bad["hash"])
     return join_small(docs, bad, same, "left_anti")
 
 

@@ -40,7 +40,31 @@ BASE_TRUST = 0.8
 TAG = "spdx-license-identifier:"
 EXPRESSION = re.compile(r"[ \t]*([A-Za-z0-9.+()\t :-]+)")
 ITEM = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+# SPDX identifiers of the licences in wide use; a tag that names another gives no label.
+LICENCES = frozenset("""
+0bsd afl-3.0 agpl-1.0 agpl-3.0 agpl-3.0-only agpl-3.0-or-later apache-1.0 apache-1.1 apache-2.0 apsl-2.0 artistic-1.0
+artistic-2.0 beerware blueoak-1.0.0 bsd-1-clause bsd-2-clause bsd-2-clause-patent bsd-3-clause bsd-3-clause-clear
+bsd-4-clause bsl-1.0 busl-1.1 cc0-1.0 cc-by-1.0 cc-by-2.0 cc-by-2.5 cc-by-3.0 cc-by-4.0 cc-by-nc-2.0 cc-by-nc-3.0
+cc-by-nc-4.0 cc-by-nc-nd-3.0 cc-by-nc-nd-4.0 cc-by-nc-sa-3.0 cc-by-nc-sa-4.0 cc-by-nd-3.0 cc-by-nd-4.0 cc-by-sa-2.0
+cc-by-sa-2.5 cc-by-sa-3.0 cc-by-sa-4.0 cddl-1.0 cddl-1.1 cecill-2.1 cecill-b cecill-c cpl-1.0 curl ecl-2.0 elastic-2.0
+epl-1.0 epl-2.0 eupl-1.1 eupl-1.2 ftl gfdl-1.2 gfdl-1.3 gpl-1.0 gpl-1.0-only gpl-1.0-or-later gpl-2.0 gpl-2.0-only
+gpl-2.0-or-later gpl-3.0 gpl-3.0-only gpl-3.0-or-later hpnd icu ijg ipl-1.0 isc lgpl-2.0 lgpl-2.0-only
+lgpl-2.0-or-later lgpl-2.1 lgpl-2.1-only lgpl-2.1-or-later lgpl-3.0 lgpl-3.0-only lgpl-3.0-or-later libpng libpng-2.0
+lppl-1.3c mit mit-0 mit-modern-variant mpl-1.0 mpl-1.1 mpl-2.0 ms-pl ms-rl mulanpsl-2.0 ncsa odbl-1.0 ofl-1.0 ofl-1.1
+openssl osl-3.0 pddl-1.0 php-3.01 postgresql psf-2.0 python-2.0 qpl-1.0 ruby sspl-1.0 unicode-3.0 unicode-dfs-2016
+unlicense upl-1.0 vim w3c wtfpl x11 zlib zpl-2.1
+""".split())
+# SPDX identifiers of the exceptions that may follow ``with``.
+EXCEPTIONS = frozenset("""
+autoconf-exception-2.0 autoconf-exception-3.0 bison-exception-2.2 classpath-exception-2.0 fltk-exception font-exception-2.0
+gcc-exception-2.0 gcc-exception-3.1 gpl-3.0-linking-exception gpl-cc-1.0 libtool-exception linux-syscall-note
+llvm-exception lgpl-3.0-linking-exception ocaml-lgpl-linking-exception openjdk-assembly-exception-1.0
+openvpn-openssl-exception qt-gpl-exception-1.0 qt-lgpl-exception-1.1 swift-exception u-boot-exception-2.0
+universal-foss-exception-1.0 wxwindows-exception-3.1
+""".split())
 ACCEPTED = frozenset({"mit", "apache", "bsd", "isc", "cc0", "cc-by", "unlicense", "zlib"})
+# Licences that an exception makes acceptable, as pairs of family and exception.
+ACCEPTED_WITH = frozenset({("gpl", "classpath-exception-2.0"), ("gpl", "gcc-exception-3.1"), ("gpl", "linux-syscall-note")})
 BINDS = {"or": 1, "and": 2, "with": 3}
 FAMILIES = re.compile(r"(mit|apache|lgpl|agpl|gpl|bsd|isc|mpl|epl|cc-by-nc|cc-by-sa|cc-by|cc0)\b")
 
@@ -104,20 +128,30 @@ def family(identifier: str) -> str:
     return found[1] if found else name
 
 
-def evaluate(steps: list[str], accepted: frozenset[str] = ACCEPTED) -> tuple[set[str], bool]:
+def evaluate(steps: list[str], accepted: frozenset[str] = ACCEPTED,
+             accepted_with: frozenset[tuple[str, str]] = ACCEPTED_WITH) -> tuple[set[str], bool] | None:
     """The labels named in a postfix expression, and whether its terms can be
-    met with accepted licences only. An exception after ``with`` loosens a
-    licence, so it never changes the answer."""
+    met with accepted licences only. ``with`` makes a pair of one licence and one
+    exception, accepted like the licence or as a pair. None if a name is not that
+    of a known licence or exception."""
     stack: list[tuple[set[str], bool]] = []
-    for step in steps:
-        if step in BINDS:
+    exception = None
+    for at, step in enumerate(steps):
+        if step == "with":
+            labels, met = stack.pop()
+            stack.append((labels, met or (min(labels), exception) in accepted_with))
+        elif step in BINDS:
             (more, right), (labels, left) = stack.pop(), stack.pop()
-            if step == "with":
-                stack.append((labels, left))
-            else:
-                stack.append((labels | more, left and right if step == "and" else left or right))
-        else:
+            stack.append((labels | more, left and right if step == "and" else left or right))
+        elif at and steps[at + 1:at + 2] == ["with"]:
+            # The licence must stand alone right before its exception.
+            exception = step.lower()
+            if exception not in EXCEPTIONS or steps[at - 1] in BINDS:
+                return None
+        elif step.lower().rstrip("+") in LICENCES:
             stack.append(({family(step)}, family(step) in accepted))
+        else:
+            return None
     return stack[0]
 
 
@@ -132,16 +166,22 @@ def licence_report(text: str) -> tuple:
     words = WORDS.findall(lowered)
     joined = f" {' '.join(words)} "
     places, base, labels, doubt = [], set(), set(), {}
+    counted = word = 0
     for end, (size, label, trust, named) in phrases().iter(joined):
         labels.add(label)
         doubt[label] = min(1 - trust, doubt.get(label, 1.0))
         if named:
             base.add(label)
-            places.append(joined.count(" ", 0, end - size + 1))
+            # Words are counted on from the last place, as a phrase never begins far before it.
+            start = end - size + 1
+            word += joined.count(" ", counted, start) if start >= counted else -joined.count(" ", start, counted)
+            counted = start
+            places.append(word)
     accepted = None
     for end, _ in tags().iter(lowered):
-        if (found := EXPRESSION.match(text, end + 1)) and (steps := postfix(found[1])):
-            tagged, allowed = evaluate(steps)
+        if ((found := EXPRESSION.match(text, end + 1)) and (steps := postfix(found[1]))
+                and (answer := evaluate(steps))):
+            tagged, allowed = answer
             labels |= tagged
             accepted = allowed and accepted is not False
     score = 1.0

@@ -280,8 +280,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs, key, text).where("NOT kept").select(F.col(key).alias("_key"))
-    return join_small(docs, dropped, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    dropped = near_duplicates(docs, key, text).where("NOT kept").select(F.col(key).alias("key"))
+    # Named by frame, for documents may have columns of any name.
+    return join_small(docs, dropped, docs[key].eqNullSafe(dropped["key"]), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def identifiers(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of personal identifiers, by start."""
     found = [(start, end, "email") for start, end in emails(text)]
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in match[0].split("."))):
             found.append((*match.span(), "ip"))
     for match in CARD.finditer(text):
         if match.end() - match.start() >= 14:
@@ -141,10 +141,8 @@ def revealing_terms(docs: DataFrame, near: DataFrame, text: str) -> DataFrame:
     ``near`` has a row for each word near an entity: ``row_key``, ``entity``,
     ``around``, ``term``. Counts are of documents.
     """
-    together = (near.groupBy("entity", "term", F.xxhash64("around").alias("around"))
-                .agg(F.count_distinct("row_key").alias("documents"))
-                .groupBy("entity", "term")
-                .agg(F.sum("documents").alias("together"), F.count(F.lit(1)).alias("contexts"))
+    together = (near.groupBy("entity", "term")
+                .agg(F.count_distinct("row_key").alias("together"), F.count_distinct(F.xxhash64("around")).alias("contexts"))
                 .where(F.col("contexts") >= MIN_CONTEXTS))
     entities = (near.select("entity", "row_key").distinct()
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
@@ -184,9 +182,11 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def sanitised(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with identifiers and revealing terms in ``text`` replaced by
     the name of their kind. Keys must be unique."""
-    spans = personal_spans(docs, key, text).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
-    return (docs.join(spans, F.col(key) == F.col("_key"), "left")
-            .withColumn(text, redact(F.col(text), F.col("_spans"))).drop("_key", "_spans"))
+    found = personal_spans(docs, key, text).select(F.col(key).alias("key"), "spans")
+    # Named by frame, for documents may have columns of any name.
+    clean = {text: redact(docs[text], found["spans"])}
+    return docs.join(found, docs[key] == found["key"], "left").select(
+        *[clean.get(name, docs[name]).alias(name) for name in docs.columns])
 
 
 def personal_data_digests(spark: SparkSession, data_dir: str) -> DataFrame:

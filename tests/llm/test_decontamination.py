@@ -1,8 +1,10 @@
 import re
+from functools import partial
 
 import pytest
 
 from eventlayers.llm import decontamination as dc
+from eventlayers.operators.joins import BROADCAST_ROWS, join_small
 
 
 def plain(text, items):
@@ -24,9 +26,10 @@ ITEMS = [(1, "One two three four five six seven eight nine ten eleven twelve thi
          (10, "one two three four five six seven eight nine ten eleven twelve thirteen"), (4, None), (5, "..."), (6, "same")]
 
 
-@pytest.mark.parametrize("hashes", [dc.HASHES, 0])
-def test_equals_comparing_every_window(spark, docs, odd_texts, monkeypatch, hashes):
-    monkeypatch.setattr(dc, "HASHES", hashes)
+@pytest.mark.parametrize("sent", [BROADCAST_ROWS, 0])
+def test_equals_comparing_every_window(spark, docs, odd_texts, monkeypatch, sent):
+    # The same results whether the hashes of passages go to every task or not.
+    monkeypatch.setattr(dc, "join_small", partial(join_small, max_rows=sent))
     texts = [*odd_texts, f"x, {ITEMS[0][1].upper()}! y", "one " + ITEMS[2][1] + " " + ITEMS[0][1], "a SHORT É item short É item",
              "short é item", " ".join(["w"] * 100 + ["same"])]
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
@@ -38,6 +41,12 @@ def test_equals_comparing_every_window(spark, docs, odd_texts, monkeypatch, hash
     assert [r.n_hit for r in dc.contamination(docs("same"), items.where("false")).collect()] == [0]
 
 
+def test_columns_of_any_name_stay(docs, spark):
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    frame = docs("same", "other").selectExpr("*", "1 AS key", "2 AS _key", "3 AS hash", "4 AS k", "5 AS n_hit")
+    assert [tuple(r) for r in dc.without_contaminated(frame, items).collect()] == [(1, "other", 1, 2, 3, 4, 5)]
+
+
 def test_given_documents(spark, small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()]

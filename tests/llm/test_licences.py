@@ -1,3 +1,6 @@
+import re
+import time
+
 import pytest
 
 from eventlayers.llm import licences
@@ -20,6 +23,35 @@ def test_expressions():
         assert value(broken) is None
 
 
+def test_only_known_names_are_licences():
+    for text in ("see below", "MIT and other files", "none", "MIT WITH fries", "LLVM-exception"):
+        assert value(text) is None
+    assert value("(MIT OR Apache-2.0) WITH LLVM-exception") is None
+    assert value("GPL-2.0-only WITH Classpath-exception-2.0") == ({"gpl"}, True)
+    assert value("GPL-2.0-only WITH Bison-exception-2.2") == ({"gpl"}, False)
+
+
+def plain(text):
+    """Word count and places of the named licences, looked for at every word."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    found = {i: label for i in range(len(words)) for phrase, label in licences.BASE_PHRASES.items()
+             if words[i:i + len(phrase.split())] == phrase.split()}
+    return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted(set(found.values())))
+
+
+def test_given_documents(spark, small):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    rows = licences.licence_labels(spark, small).collect()
+    assert {r.doc_id: tuple(r)[1:6] for r in rows} == {key: plain(text) for key, text in texts.items()}
+
+
+def test_many_notices_take_linear_time():
+    text = "under the mit license or the general public license, " * 40_000
+    began = time.process_time()
+    assert licences.licence_report(text)[1:4] == (80_000, 2, 9 * 40_000 - 3)
+    assert time.process_time() - began < 10
+
+
 def test_reports():
     report = licences.licence_report("Under the MIT-License, or the  apache\nlicense. Mit license!")
     assert report[:6] == (10, 3, 2, 8, ["apache", "mit"], ["apache", "mit"])

@@ -63,6 +63,11 @@ def test_one_of_each_group_stays(docs):
     assert nd.without_near_duplicates(docs("a").where("false")).count() == 0
 
 
+def test_columns_of_any_name_stay(docs):
+    frame = docs("same words", "same words").selectExpr("*", "1 AS key", "2 AS _key", "3 AS kept")
+    assert [tuple(r) for r in nd.without_near_duplicates(frame).collect()] == [(0, "same words", 1, 2, 3)]
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 95), (7, 7)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -34,6 +34,25 @@ def test_identifiers_equal_plain_patterns(text):
     assert sorted(pii.identifiers(text)) == plain(text)
 
 
+def test_long_runs_of_digits():
+    assert pii.identifiers("0" * 5000 + ".1.2.3") == [(0, 5006, "ip")]
+    assert pii.identifiers("1" * 5000 + ".1.2.3") == []
+
+
+def test_a_document_counts_once(docs):
+    # One text names the address three times in other words; that proves nothing about "contact".
+    mail = "contact kim@example.org"
+    texts = [f"quiet rain fell {mail} before dawn. nobody knew {mail} seven boats. harbour town {mail} left"]
+    texts += [f"contact {i}" for i in range(9)] + ["plain"] * 990
+    rows = {r.doc_id: r for r in pii.personal_spans(docs(*texts)).collect()}
+    assert all(rows[i].spans == [] for i in range(1, 10))
+
+
+def test_columns_of_any_name_stay(docs):
+    frame = docs("to kim@example.org").selectExpr("*", "1 AS key", "2 AS _key", "3 AS spans")
+    assert [tuple(r) for r in pii.sanitised(frame).collect()] == [(0, "to [EMAIL]", 1, 2, 3)]
+
+
 def test_luhn():
     assert pii.luhn("4111111111111111") and not pii.luhn("4111111111111112")
 
