@@ -141,6 +141,11 @@ def int32(text: Column) -> Column:
     return F.when(t.rlike("^-?[0-9]+$"), t.try_cast("int"))
 
 
+def without_fraction(text: Column) -> Column:
+    """The text with a fraction of digits after its digits cut off: 7.5 gives 7."""
+    return F.regexp_replace(trimmed(text), "^(-?[0-9]+)\\.[0-9]+$", "$1")
+
+
 def variant_kind(v: Column) -> Column:
     """Kind of a JSON value: int64, number, boolean, struct, array, string or null."""
     js = F.to_json(v)

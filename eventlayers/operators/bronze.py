@@ -31,18 +31,18 @@ def event_id(loaded_at: Column, sub_type: Column, value: Column) -> Column:
     return hash_key(utc_text(loaded_at), sub_type, value)
 
 
-def envelope(checked: DataFrame, clock: Column, family: str = "shape") -> DataFrame:
-    """Valid checked lines as envelope rows stamped with ``clock``."""
+def envelope(checked: DataFrame, clock: Column, family: str = "shape", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid checked lines as envelope rows stamped with ``clock``, followed by
+    the ``keep`` columns of their lines."""
     events = rows_where(checked, F.col("reason").isNull()).select(
         F.lit(family).alias("event_type"),
         event_kind("_v").alias("event_sub_type"),
         canonical("_v").alias("value"),
-        clock.alias("loaded_at"),
+        clock.alias("loaded_at"), *keep,
     )
     return events.select(
         event_id(F.col("loaded_at"), F.col("event_sub_type"), F.col("value")).alias("event_id"),
-        "event_type", "event_sub_type", "value", "loaded_at",
-    ).select(*ENVELOPE_COLUMNS)
+        *ENVELOPE_COLUMNS[1:], *keep)
 
 
 def envelope_from_columns(records: DataFrame, discriminator: str, clock: Column,

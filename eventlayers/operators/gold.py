@@ -9,14 +9,19 @@ set, so two kinds with exactly equal rows on a date count once; pass
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlayers.functions.time import utc_date, utc_day_range
 from eventlayers.operators.rows import union_all
 from eventlayers.shapes import SHAPES
+from eventlayers.sources.parts import read_parts
 from eventlayers.sources.tables import typed_long
 
+GOLD_COLUMNS = ["loadedDate", "numberOfShapes", "totalArea"]
+
 
 def daily_stats(typed_rows: DataFrame, date_col: str = "loaded_at") -> DataFrame:
     """Per sub_type and UTC date: shapes (distinct keys), rows, area (sum).
@@ -63,6 +68,19 @@ def running_totals(daily: DataFrame) -> DataFrame:
     )
 
 
+def replace_days(rows: DataFrame, path: str, column: str, days: list[date] | None) -> None:
+    """Write ``rows`` to the table at ``path``, which has a folder for each day in
+    ``column``. Only days of ``rows`` are replaced, and those of ``days`` without rows
+    are left empty; with None for ``days`` nothing is there to empty. ``rows`` may
+    come from the table itself."""
+    left = set() if days is None else set(days) - {row[0] for row in rows.select(column).distinct().collect()}
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    if left:
+        nothing = rows.sparkSession.createDataFrame([], rows.drop(column).schema)
+        for day in left:
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={day}")
+
+
 def refresh_daily_table(spark: SparkSession, typed_tables: dict[str, str], gold_path: str,
                         days: DataFrame | None = None, specs=SHAPES) -> None:
     """Write the daily statistics of the typed tables to the gold table,
@@ -71,21 +89,22 @@ def refresh_daily_table(spark: SparkSession, typed_tables: dict[str, str], gold_
     With ``days`` (a column ``day`` of UTC dates), only those dates are
     recomputed and their partitions replaced (dynamic partition overwrite);
     other dates keep their stored rows. The range from the first to the last
-    day reaches the Parquet scan, so row groups outside it are skipped, and a
-    semi join leaves out the days between that are not asked for. Rerunning it
-    writes the same rows, so a retried or replayed refresh is harmless.
+    day reaches the Parquet scan, so row groups outside it are skipped. A date
+    left without typed rows disappears. Rerunning it writes the same rows, so a
+    retried or replayed refresh is harmless.
     """
     if days is not None:
-        first, last = days.agg(F.min("day"), F.max("day")).first()
-        if first is None:
+        asked = sorted(row[0] for row in days.select("day").distinct().collect())
+        if not asked:
             return
     frames = []
     for spec in specs:
-        rows = spark.read.parquet(typed_tables[spec.table]).select(*spec.columns)
+        rows = read_parts(spark, typed_tables[spec.table], spec.ddl())
         if days is not None:
-            rows = rows.where(utc_day_range("loaded_at", first, last)).join(
-                days, utc_date("loaded_at") == F.col("day"), "left_semi")
+            rows = rows.where(utc_day_range("loaded_at", asked[0], asked[-1]) & utc_date("loaded_at").isin(asked))
         frames.append(typed_long(rows, spec))
-    gold = combine_stats(daily_stats(union_all(frames)), distinct=True)
-    (gold.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("loadedDate").parquet(gold_path))
+    gold = combine_stats(daily_stats(union_all(frames)), distinct=True).persist()
+    try:
+        replace_days(gold, gold_path, "loadedDate", None if days is None else asked)
+    finally:
+        gold.unpersist()

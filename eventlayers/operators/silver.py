@@ -9,7 +9,7 @@ stored (insert-only, a left anti join on the key) and sets the others aside.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from eventlayers.functions.payload import (AREA_OVERFLOW, MISSING_DIMENSION, NOT
 from eventlayers.functions.time import utc_text
 from eventlayers.operators.joins import BROADCAST_ROWS, spread_keys
 from eventlayers.operators.rows import rows_where
+from eventlayers.sources.parts import add_part, location, read_parts
 from eventlayers.spec import SubtypeSpec, lookup
 
 TYPED_QUARANTINE_COLUMNS = ["event_id", "event_sub_type", "value", "loaded_at", "reason"]
@@ -34,8 +35,8 @@ def select_subtype(envelope: DataFrame, family: str, name: str) -> DataFrame:
     return envelope.where((F.col("event_type") == family) & (F.col("event_sub_type") == name))
 
 
-def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
-           sep: str | None = None) -> DataFrame:
+def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None, sep: str | None = None,
+           keep: tuple[str, ...] = (), number: Callable[[Column], Column] = int32) -> DataFrame:
     """Typed candidates of one kind, valid or not.
 
     Columns: the spec's key column, event_id, event_sub_type, value,
@@ -45,15 +46,17 @@ def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
 
     The key hashes the envelope stamp as UTC text and the dimension texts as
     read, joined by ``sep`` (none by default, so 1×11 and 11×1 can collide).
+    ``keep`` names further envelope columns to pass on, and ``number`` turns a
+    dimension text into its whole number, or NULL.
     """
     rows = select_subtype(envelope, spec.family, spec.name).select(
         "event_id", "event_sub_type", "value",
         F.col("loaded_at").alias("bronze_loaded_at"),
-        read_fields("value", spec.dims).alias("_dims"),
+        read_fields("value", spec.dims).alias("_dims"), *keep,
     )
     texts = {f"{d}_text": F.col("_dims").getField(d) for d in spec.dims}
     rows = rows.select("*", *[c.alias(n) for n, c in texts.items()]).drop("_dims")
-    rows = rows.select("*", *[int32(F.col(f"{d}_text")).alias(d) for d in spec.dims])
+    rows = rows.select("*", *[number(F.col(f"{d}_text")).alias(d) for d in spec.dims])
     rows = rows.withColumn(spec.measure_name, spec.measure(*[F.col(d) for d in spec.dims]))
 
     text_cols = [F.col(f"{d}_text") for d in spec.dims]
@@ -82,15 +85,16 @@ def for_reuse(refined: DataFrame) -> DataFrame:
     return refined.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
 
-def stored_form(refined: DataFrame, spec: SubtypeSpec) -> DataFrame:
-    """Valid refined rows in the typed table's column order and types."""
+def stored_form(refined: DataFrame, spec: SubtypeSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid refined rows in the typed table's column order and types, followed
+    by the ``keep`` columns."""
     valid = rows_where(refined, F.col("reason").isNull())
     return valid.select(
         F.col(spec.key_column),
         "event_id",
         *[F.col(d).cast("int").alias(d) for d in spec.dims],
         F.col(spec.measure_name).cast(spec.measure_type).alias(spec.measure_name),
-        "loaded_at",
+        "loaded_at", *keep,
     )
 
 
@@ -130,7 +134,8 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
     """Insert-only load of one kind into the typed table at ``table_dir``.
 
     Appends every valid row whose key is absent from the table and returns the
-    number of rows appended. Invalid rows go to ``quarantine_dir`` when given
+    number of rows appended. They appear at once, so a load that breaks off adds
+    nothing and is repeated. Invalid rows go to ``quarantine_dir`` when given
     (appended, or replacing the folder with ``quarantine_mode="overwrite"``
     for a folder that belongs to one micro-batch); with ``on_invalid="fail"``
     any invalid row stops the load before anything is written. Stored rows are
@@ -152,7 +157,7 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
                 raise ValueError(f"{spec.name} row {bad['event_id']} is invalid: {bad['reason']}")
         if quarantine_dir is not None:
             quarantine_form(refined).write.mode(quarantine_mode).parquet(quarantine_dir)
-        stored = spark.read.parquet(table_dir)
+        stored = read_parts(spark, table_dir, spec.ddl())
         if stored_filter is not None:
             stored = stored.where(stored_filter)
         if loads_follow_stamps:
@@ -169,7 +174,7 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
         try:
             count = fresh.count()
             if count:
-                fresh.write.mode("append").parquet(table_dir)
+                add_part(fresh, table_dir)
             return count
         finally:
             fresh.unpersist()
@@ -177,6 +182,13 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
         refined.unpersist()
 
 
+def load_table(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, name: str, **kwargs) -> int:
+    """:func:`load_kind` into the typed table of that name in the catalog."""
+    count = load_kind(spark, envelope, spec, location(spark, name), **kwargs)
+    spark.catalog.refreshTable(name)
+    return count
+
+
 def route(spark: SparkSession, envelope: DataFrame, specs: Iterable[SubtypeSpec], name: str,
           table_dir: str, **kwargs) -> int:
     """Load the kind registered under ``name``; an unregistered name raises ValueError."""

@@ -20,6 +20,7 @@ from eventlayers.operators.schema_evolution import KINDS, evolving_envelope, wid
 from eventlayers.operators.silver import load_kind, refine_all
 from eventlayers.session import run_dir
 from eventlayers.shapes import SHAPES
+from eventlayers.sources.parts import read_parts
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, landing, typed_long
 
 # Outcomes of a landed line, in the order a line meets them.
@@ -200,6 +201,24 @@ def _content_fingerprint(lines: DataFrame) -> DataFrame:
         F.sum(h1).alias("fp1"), F.sum(h2).alias("fp2"))
 
 
+def equal_files(lines: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``candidates`` (file_path, original_path, lines) with the same text as
+    their original on every line."""
+    # Only lines of candidate copies and of their originals are compared; the
+    # candidate list is small next to the feed, so it is broadcast once a count
+    # proves it, and the feed's other lines are dropped without a shuffle.
+    copy_lines = join_small(lines.select("file_path", "line_no", "line"),
+                            candidates.select("file_path", "original_path"), "file_path")
+    wanted = candidates.select(F.col("original_path").alias("file_path")).distinct()
+    orig_lines = join_small(lines, wanted, "file_path", "left_semi").select(
+        F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("original_line"))
+    equal = (copy_lines.join(orig_lines, ["original_path", "line_no"], "inner")
+             .where(F.col("line") == F.col("original_line"))
+             .groupBy("file_path").agg(F.count(F.lit(1)).alias("equal_lines")))
+    return candidates.join(equal, "file_path", "inner").where(
+        F.col("equal_lines") == F.col("lines"))
+
+
 def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose content repeats an earlier file exactly, with that original.
 
@@ -222,20 +241,7 @@ def duplicate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = f"{run_dir(spark, 'duplicate_landing_files')}/candidates"
     candidates.write.parquet(stored)
     candidates = spark.read.parquet(stored)
-    # Only lines of candidate copies and of their originals are compared; the
-    # candidate list is small next to the feed, so it is broadcast once a count
-    # proves it, and the feed's other lines are dropped without a shuffle.
-    copy_lines = join_small(lines.select("file_path", "line_no", "line"),
-                            candidates.select("file_path", "original_path"), "file_path")
-    wanted = candidates.select(F.col("original_path").alias("file_path")).distinct()
-    orig_lines = join_small(lines, wanted, "file_path", "left_semi").select(
-        F.col("file_path").alias("original_path"), "line_no", F.col("line").alias("original_line"))
-    equal = (copy_lines.join(orig_lines, ["original_path", "line_no"], "inner")
-             .where(F.col("line") == F.col("original_line"))
-             .groupBy("file_path").agg(F.count(F.lit(1)).alias("equal_lines")))
-    confirmed = candidates.join(equal, "file_path", "inner").where(
-        F.col("equal_lines") == F.col("lines"))
-    return confirmed.select("file_path", "original_path", "lines", "arrived_at")
+    return equal_files(lines, candidates).select("file_path", "original_path", "lines", "arrived_at")
 
 
 # --- end to end --------------------------------------------------------------
@@ -254,7 +260,7 @@ def feed_to_gold(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
         table = f"{run}/{spec.table}"
         spark.createDataFrame([], spec.ddl()).write.parquet(table)
         load_kind(spark, stored, spec, table, quarantine_dir=f"{run}/quarantine/{spec.table}")
-        frames.append(typed_long(spark.read.parquet(table), spec))
+        frames.append(typed_long(read_parts(spark, table, spec.ddl()), spec))
     rows = union_all(frames)
     gold_path = f"{run}/gold_daily_shape_stats"
     gold_daily(rows).write.partitionBy("loadedDate").parquet(gold_path)

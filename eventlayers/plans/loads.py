@@ -22,6 +22,7 @@ from eventlayers.operators.rows import rows_where, union_all
 from eventlayers.plans.typed_reports import GOLD_DAILY_SQL
 from eventlayers.session import run_dir, utc_stamp
 from eventlayers.shapes import CIRCLE, HEXAGON, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
+from eventlayers.sources.parts import read_parts
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, bronze, table_path, typed, typed_long
 from eventlayers.spec import SubtypeSpec
 
@@ -43,7 +44,7 @@ def _create_empty(spark: SparkSession, spec: SubtypeSpec, path: str) -> str:
 
 
 def _read_typed(spark: SparkSession, spec: SubtypeSpec, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*spec.columns)
+    return read_parts(spark, path, spec.ddl())
 
 
 def _load_one(spark: SparkSession, data_dir: str, spec: SubtypeSpec, job: str) -> DataFrame:
@@ -87,7 +88,7 @@ def _table_report(spark: SparkSession, tables: dict[str, str], counts: dict[str,
                   names: list[str]) -> DataFrame:
     frames = []
     for spec in SHAPES:
-        stored = spark.read.parquet(tables[spec.table])
+        stored = _read_typed(spark, spec, tables[spec.table])
         summary = stored.agg(F.count(F.lit(1)).alias("rows_total"),
                              F.count_distinct(spec.key_column).alias("keys_total"))
         frames.append(summary.select(

@@ -65,9 +65,12 @@ def typed(spark: SparkSession, data_dir: str, spec: SubtypeSpec) -> DataFrame:
     return read_table(spark, data_dir, spec.table).select(*spec.columns)
 
 
-def typed_long(frame: DataFrame, spec: SubtypeSpec) -> DataFrame:
-    """A typed table in the common long form shared by all kinds:
-    sub_type, shape_key, event_id, dim_a, dim_b, area decimal(12,2), loaded_at."""
+def typed_long(frame: DataFrame, spec: SubtypeSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A typed table in the common long form shared by all kinds: sub_type,
+    shape_key, event_id, dim_a, dim_b, area decimal(12,2), loaded_at, and the
+    ``keep`` columns. Kinds with more than two dimensions have no such form."""
+    if len(spec.dims) > 2:
+        raise ValueError(f"{spec.name} has more than two dimensions")
     dims = [F.col(d).cast("int") for d in spec.dims]
     dim_b = dims[1] if len(dims) > 1 else F.lit(None).cast("int")
     return frame.select(
@@ -77,7 +80,7 @@ def typed_long(frame: DataFrame, spec: SubtypeSpec) -> DataFrame:
         dims[0].alias("dim_a"),
         dim_b.alias("dim_b"),
         F.col(spec.measure_name).cast("decimal(12,2)").alias("area"),
-        "loaded_at",
+        "loaded_at", *keep,
     )
 
 

@@ -1,47 +1,33 @@
 """Incremental silver split: the envelope table read as a stream.
 
-Each micro-batch is split by kind and merged insert-only into the typed
-tables: a row is appended unless an earlier micro-batch stored its key; rows
-sharing a key within one micro-batch are all kept. Every typed row keeps its
-own envelope stamp, so the result does not depend on how rows fall into
-micro-batches. The merge is safe to replay: rows that share a key are written
-to one file, and a replay appends only keys that are still missing. The typed
-tables must be owned by this stream, since it compares keys only with stored
-rows stamped within each micro-batch's range of envelope stamps.
+Each micro-batch is split by kind, and its valid rows become a part of their own
+of each typed table, named for the micro-batch. An envelope row reaches the stream
+once, so every valid row is stored once, repeats included, wherever micro-batches
+begin and end. A replayed micro-batch replaces its own parts and changes nothing
+else. The typed tables must be owned by the stream.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.gold import refresh_daily_table
 from eventlayers.operators.rows import union_all
-from eventlayers.operators.silver import load_kind
+from eventlayers.operators.silver import for_reuse, quarantine_form, refine, stored_form
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.tables import ENVELOPE_COLUMNS, typed_long
-from eventlayers.streaming.state import BATCH
+from eventlayers.streaming.state import read_batches, write_batch
 
 ENVELOPE_SCHEMA = ("event_id string, event_type string, event_sub_type string, value string, "
                    "loaded_at timestamp")
 
 
-def ensure_tables(spark: SparkSession, tables_root: str, specs=SHAPES) -> dict[str, str]:
-    """Create each typed table under ``tables_root`` unless it exists already."""
-    out = {}
-    for spec in specs:
-        path = f"{tables_root}/{spec.table}"
-        try:
-            spark.read.parquet(path)
-        except AnalysisException:
-            spark.createDataFrame([], spec.ddl()).write.parquet(path)
-        out[spec.table] = path
-    return out
-
-
 def envelope_stream(spark: SparkSession, bronze_dir: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The envelope table at ``bronze_dir`` as a stream."""
@@ -51,6 +37,30 @@ def envelope_stream(spark: SparkSession, bronze_dir: str,
     return reader.parquet(bronze_dir).select(*ENVELOPE_COLUMNS)
 
 
+def type_batch(batch: DataFrame, batch_id: int, tables_root: str, quarantine_dir: str, specs=SHAPES,
+               gold_path: str | None = None) -> None:
+    """Store one micro-batch's valid rows of each kind and set the others aside.
+
+    With ``gold_path``, the daily statistics of the days that it touches are
+    recomputed from the typed tables as they then stand.
+    """
+    spark = batch.sparkSession
+    kinds = [(F.col("event_type") == s.family) & (F.col("event_sub_type") == s.name) for s in specs]
+    batch = batch.where(reduce(or_, kinds)).persist()
+    try:
+        for spec in specs:
+            refined = for_reuse(refine(batch, spec)).persist()
+            write_batch(stored_form(refined, spec), f"{tables_root}/{spec.table}", batch_id)
+            write_batch(quarantine_form(refined), f"{quarantine_dir}/table={spec.table}", batch_id)
+            refined.unpersist()
+        if gold_path is not None:
+            tables = {s.table: f"{tables_root}/{s.table}" for s in specs}
+            days = batch.select(utc_date("loaded_at").alias("day")).distinct()
+            refresh_daily_table(spark, tables, gold_path, days=days, specs=specs)
+    finally:
+        batch.unpersist()
+
+
 def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
                         quarantine_dir: str, checkpoint_dir: str, specs=SHAPES,
                         available_now: bool = False, gold_path: str | None = None,
@@ -62,44 +72,22 @@ def start_silver_stream(spark: SparkSession, bronze_dir: str, tables_root: str,
     their partitions replaced. ``max_files_per_trigger`` bounds a micro-batch,
     so that a first run over a long history takes it in steps.
     """
-    tables = ensure_tables(spark, tables_root, specs)
-    events = envelope_stream(spark, bronze_dir, max_files_per_trigger)
+    def split(batch: DataFrame, batch_id: int) -> None:
+        type_batch(batch, batch_id, tables_root, quarantine_dir, specs, gold_path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            # Typed rows keep their envelope stamp and the key hashes that
-            # stamp, so only stored rows within this batch's stamps can match.
-            first, last = batch.agg(F.min(F.unix_micros("loaded_at")),
-                                    F.max(F.unix_micros("loaded_at"))).first()
-            if first is None:
-                return
-            window = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)),
-                                                F.timestamp_micros(F.lit(last)))
-            for spec in specs:
-                # Each micro-batch's rejects replace their own folder on replay;
-                # the folders read back as one table partitioned by table and batch.
-                folder = f"{quarantine_dir}/table={spec.table}/{BATCH}={batch_id}"
-                load_kind(spark, batch, spec, tables[spec.table], stored_filter=window,
-                          quarantine_dir=folder, quarantine_mode="overwrite")
-            if gold_path is not None:
-                registered = F.lit(False)
-                for spec in specs:
-                    registered = registered | ((F.col("event_type") == spec.family)
-                                               & (F.col("event_sub_type") == spec.name))
-                days = batch.where(registered).select(utc_date("loaded_at").alias("day")).distinct()
-                refresh_daily_table(spark, tables, gold_path, days=days, specs=specs)
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+    events = envelope_stream(spark, bronze_dir, max_files_per_trigger)
+    writer = events.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_typed_long(spark: SparkSession, tables_root: str, specs=SHAPES) -> DataFrame:
-    """All typed tables under ``tables_root`` in the common long form."""
-    frames = [typed_long(spark.read.parquet(f"{tables_root}/{s.table}").select(*s.columns), s)
-              for s in specs]
+    """All typed tables under ``tables_root`` in the common long form; a stream
+    without a micro-batch so far has no rows."""
+    frames = []
+    for spec in specs:
+        stored = read_batches(spark, f"{tables_root}/{spec.table}")
+        rows = spark.createDataFrame([], spec.ddl()) if stored is None else stored.select(*spec.columns)
+        frames.append(typed_long(rows, spec))
     return union_all(frames)
