@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlayers.catalog import ENVELOPE_DDL
 from eventlayers.functions.time import utc_date
 from eventlayers.operators.bronze import checked_lines, envelope, rejected
 from eventlayers.operators.gold import GOLD_COLUMNS, refresh_daily_table, replace_days
@@ -26,6 +27,7 @@ from eventlayers.sources.tables import landing, typed_long
 
 SOURCE = ("file_path", "line_no")
 DAY = "day"
+SOURCE_DDL = f"`file_path` STRING, `line_no` INT, `{DAY}` DATE"
 # A file that was sent again carries the name of the first one and the number of the try.
 RESENT = r"^(.*)-retry[0-9]+(\.json)$"
 
@@ -36,6 +38,12 @@ def _write_by_day(rows: DataFrame, path: str) -> None:
      .write.partitionBy(DAY).parquet(path))
 
 
+def read_sourced(spark: SparkSession, path: str, specs=SHAPES) -> DataFrame:
+    """The envelope table or a typed table at ``path``, with sources and days."""
+    columns = {spec.table: spec.ddl() for spec in specs} | {"bronze_event": ENVELOPE_DDL}
+    return spark.read.schema(f"{columns[path.rpartition('/')[2]]}, {SOURCE_DDL}").parquet(path)
+
+
 def load_feed(spark: SparkSession, lines: DataFrame, root: str, specs=SHAPES) -> dict[str, str]:
     """Load landed lines into empty tables below ``root``, each row with its source.
 
@@ -47,7 +55,7 @@ def load_feed(spark: SparkSession, lines: DataFrame, root: str, specs=SHAPES) ->
     checked = checked_lines(lines)
     _write_by_day(envelope(checked, F.col("arrived_at"), keep=SOURCE), tables["bronze_event"])
     rejected(checked).write.parquet(f"{root}/quarantine/bronze_event")
-    events = spark.read.parquet(tables["bronze_event"])
+    events = read_sourced(spark, tables["bronze_event"])
     for spec in specs:
         refined = refine(events, spec, keep=SOURCE)
         _write_by_day(stored_form(refined, spec, keep=SOURCE), tables[spec.table])
@@ -61,8 +69,7 @@ def landed_line_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = load_feed(spark, landing(spark, data_dir, for_parsing=True), run_dir(spark, "landed_line_lineage"))
     frames = []
     for spec in SHAPES:
-        rows = spark.read.parquet(tables[spec.table])
-        frames.append(typed_long(rows, spec, keep=SOURCE))
+        frames.append(typed_long(read_sourced(spark, tables[spec.table]), spec, keep=SOURCE))
     return union_all(frames).select(
         "file_path", "line_no", F.col("loaded_at").alias("arrived_at"), "event_id", "sub_type", "shape_key",
         "dim_a", "dim_b", "area")
@@ -78,13 +85,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     return equal_files(lines, tries.join(firsts, ["original_path", "lines"])).select("file_path")
 
 
-def withdraw_files(spark: SparkSession, tables: dict[str, str], files: DataFrame) -> list[date]:
+def withdraw_files(spark: SparkSession, tables: dict[str, str], files: DataFrame, specs=SHAPES) -> list[date]:
     """Remove the rows that came from ``files`` (``file_path``) and return the days
     that lost some. Rows of other files stay, even if equal. Running it again
     changes nothing, so a run that broke off is repeated."""
     touched: set[date] = set()
     for path in tables.values():
-        stored = spark.read.parquet(path)
+        stored = read_sourced(spark, path, specs)
         lost = join_small(stored.select("file_path", DAY), files, "file_path", "left_semi")
         days = [row[DAY] for row in lost.select(DAY).distinct().collect()]
         if days:

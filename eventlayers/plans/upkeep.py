@@ -16,7 +16,9 @@ from eventlayers.catalog import create_layers
 from eventlayers.functions.keys import hash_key
 from eventlayers.functions.time import utc_text
 from eventlayers.operators.rows import union_all
+from eventlayers.plans.envelope_reports import duckdb_utc_text
 from eventlayers.plans.nightly import namespaces
+from eventlayers.plans.typed_reports import TYPED_LONG_SQL
 from eventlayers.session import run_dir
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.parts import location, replace_rows
@@ -58,6 +60,25 @@ def repaired(rows: DataFrame, events: DataFrame, spec: SubtypeSpec) -> DataFrame
     return repeated(merged, F.least("_copies", F.coalesce("_events", "_copies"))).select(*spec.columns)
 
 
+REPAIR_SQL = f"""
+WITH typed AS ({TYPED_LONG_SQL}),
+  events AS (SELECT event_id, MIN(loaded_at) AS b, COUNT(*) AS n FROM bronze_event GROUP BY event_id),
+  mended AS (
+    SELECT t.sub_type, t.event_id, t.dim_a, t.dim_b, t.loaded_at, e.n,
+           COALESCE(md5({duckdb_utc_text('e.b')} || CAST(t.dim_a AS VARCHAR) || COALESCE(CAST(t.dim_b AS VARCHAR), '')),
+                    t.shape_key) AS shape_key,
+           CAST(CASE t.sub_type
+                WHEN 'rectangle' THEN CAST(t.dim_a AS HUGEINT) * t.dim_b
+                WHEN 'triangle' THEN sign(t.dim_a) * sign(t.dim_b) * ((abs(CAST(t.dim_a AS HUGEINT) * t.dim_b) + 1) // 2)
+                ELSE round(pi() * (CAST(t.dim_a AS DOUBLE) * t.dim_a), 2) END AS DECIMAL(12,2)) AS area
+    FROM typed t LEFT JOIN events e ON t.event_id = e.event_id),
+  numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY sub_type, shape_key, event_id, dim_a, dim_b, area, loaded_at) AS copy
+    FROM mended)
+SELECT sub_type, shape_key, event_id, dim_a, dim_b, area, loaded_at FROM numbered WHERE n IS NULL OR copy <= n
+"""
+
+
 def compact_table(spark: SparkSession, name: str, key: str, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite the files of the named table into fewer ones of about ``file_bytes``,
     with the rows of a key in one file."""
@@ -113,3 +134,8 @@ def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(spec.table).alias("table_name"), "rows_total", "keys_total", "area_total", "split_keys",
             F.lit(before).cast("bigint").alias("files_before"), "files_after"))
     return union_all(frames)
+
+
+RESULT_SQL = {
+    "silver_history_repair": REPAIR_SQL,
+}

@@ -6,9 +6,9 @@ import math
 import duckdb
 import pytest
 
-from eventlayers.plans import envelope_reports, lineage, loads, typed_reports
+from eventlayers.plans import envelope_reports, lineage, loads, typed_reports, upkeep
 
-MODULES = (typed_reports, envelope_reports, lineage, loads)
+MODULES = (typed_reports, envelope_reports, lineage, loads, upkeep)
 CASES = [(m, name) for m in MODULES for name in m.RESULT_SQL]
 TABLES = ["landing_lines", "bronze_event", "silver_rectangle", "silver_triangle", "silver_circle"]
 

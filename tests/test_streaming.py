@@ -11,7 +11,7 @@ from eventlayers.operators.gold import gold_daily
 from eventlayers.session import run_dir
 from eventlayers.streaming.ingest import (STREAM_QUARANTINE_COLUMNS, logged_arrivals, read_envelope,
                                           relative_path, start_ingest)
-from eventlayers.streaming.silver_stream import read_typed_long, start_silver_stream
+from eventlayers.streaming.silver_stream import read_typed_long, start_silver_stream, type_batch
 from eventlayers.streaming.state import accumulate, read_batches
 from tests import row_rules as ref
 
@@ -108,6 +108,22 @@ def test_silver_stream_types_each_row_once_and_sets_rejects_aside(spark):
     assert sorted(r.reason for r in rejects) == ["missing_dimension", "not_integer"]
 
 
+def test_micro_batches_own_their_rows_and_gold_follows_each(spark):
+    # Made-up events; the first is sent in two micro-batches.
+    day1, day2 = datetime(2024, 3, 1, tzinfo=timezone.utc), datetime(2024, 3, 2, tzinfo=timezone.utc)
+    circle = ("shape", "circle", '{"radius":4,"type":"circle"}', day1)
+    batches = [[circle, ("shape", "rectangle", '{"height":3,"type":"rectangle","width":2}', day2)],
+               [circle], [("shape", "circle", '{"radius":"x","type":"circle"}', day2)]]
+    run = run_dir(spark, "batches")
+    for batch_id, rows in [*enumerate(batches), (1, batches[1]), (0, batches[0])]:
+        type_batch(_envelope_rows(spark, rows), batch_id, f"{run}/silver", f"{run}/q", gold_path=f"{run}/gold")
+        stored = read_typed_long(spark, f"{run}/silver")
+        gold = spark.read.parquet(f"{run}/gold").select("loadedDate", "numberOfShapes", "totalArea")
+        assert sorted(map(tuple, gold.collect())) == sorted(map(tuple, gold_daily(stored).collect()))
+    # Two equal events make two rows, and the replays added none.
+    assert sorted(r.sub_type for r in stored.collect()) == ["circle", "circle", "rectangle"]
+
+
 def test_silver_stream_keeps_gold_current(spark, landing_root):
     run = run_dir(spark, "gold-stream")
     start_ingest(spark, landing_root, f"{run}/bronze", f"{run}/q", f"{run}/ck-bronze",
