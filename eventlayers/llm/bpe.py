@@ -13,9 +13,9 @@ Token ids are kept packed as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from eventlayers.sources.tables import read_table, spread
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-LEAF_CHARS = 1 << 16
+LEAF_CHARS = 1 << 10
 
 
 def ranks_path() -> str:
@@ -103,22 +103,18 @@ class ByteBpe:
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
 
-@functools.lru_cache(maxsize=4)
-def coder(path: str, leaf_chars: int = LEAF_CHARS) -> ByteBpe:
-    """One vocabulary for each Python worker."""
-    return ByteBpe(path, leaf_chars)
-
-
 def coded(text: Column | str, path: str, leaf_chars: int = LEAF_CHARS) -> Column:
     """``token_ids`` (packed) of each whole text and ``decoded``, the bytes that
     they stand for. A null text counts as empty. Texts are taken one by one from
-    their Arrow batch, so that a task holds little besides it."""
+    their Arrow batch, so that a task holds little besides it, and the vocabulary
+    is let go at its end, so that idle Python workers hold none."""
     @F.arrow_udf("token_ids binary, decoded binary")
-    def both(texts: pa.Array) -> pa.Array:
-        bpe = coder(path, leaf_chars)
-        ids = pa.array((bpe.encode(t.as_py() or "").tobytes() for t in texts), pa.binary())
-        decoded = pa.array((bpe.decode(np.frombuffer(i.as_py(), dtype="<u4")) for i in ids), pa.binary())
-        return pa.StructArray.from_arrays([ids, decoded], names=["token_ids", "decoded"])
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = ByteBpe(path, leaf_chars)
+        for texts in batches:
+            ids = pa.array((bpe.encode(t.as_py() or "").tobytes() for t in texts), pa.binary())
+            decoded = pa.array((bpe.decode(np.frombuffer(i.as_py(), dtype="<u4")) for i in ids), pa.binary())
+            yield pa.StructArray.from_arrays([ids, decoded], names=["token_ids", "decoded"])
 
     return both(text)
 
