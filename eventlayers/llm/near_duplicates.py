@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from eventlayers.llm.graph import components
 from eventlayers.llm.texts import small_batches, text_struct
 from eventlayers.operators.joins import join_small
+from eventlayers.operators.rows import rows_where
 from eventlayers.session import shared_root
 from eventlayers.sources.tables import read_table, spread
 
@@ -98,7 +99,9 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int, classes: Data
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = join_small(named, classes.select("node", "class", "first"), F.col("key").eqNullSafe(F.col("first")))
     read = text_struct(whole, "found binary, shingles binary")(F.col("text"))
-    return rows.select("node", "class", read.alias("s")).where("s.found = class").select("node", "s.shingles")
+    # A plain filter would be pushed below the reading, and each text read twice.
+    return rows_where(rows.select("node", "class", read.alias("s")), F.col("s.found") == F.col("class")).select(
+        "node", "s.shingles")
 
 
 def inverted_lists(classes: DataFrame, percent: int) -> DataFrame:
