@@ -16,7 +16,7 @@ import ahocorasick
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlayers.llm.texts import SPANS, ascii_lower, count_kind, redact, span_text, text_column
+from eventlayers.llm.texts import SPANS, ascii_lower, count_kind, redacted, span_text, text_column
 from eventlayers.sources.tables import read_table, spread
 
 BASE_KINDS = ["assign", "access", "hex"]
@@ -83,8 +83,9 @@ def with_secrets(docs: DataFrame, text: str = "text", name: str = "secrets") ->
 def without_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by the name of its kind.
     Every row and column stays; texts without secrets stay as they are."""
-    found = text_column(secret_spans, SPANS)(F.col(text))
-    return docs.withColumn(text, redact(F.col(text), found))
+    # Found and replaced in one pass, so that a task needs one Python worker.
+    clean = text_column(lambda t: redacted(t, secret_spans(t)), "string")(F.col(text))
+    return docs.withColumn(text, F.when(F.col(text).isNotNull(), clean))
 
 
 def secret_digests(spark: SparkSession, data_dir: str) -> DataFrame:

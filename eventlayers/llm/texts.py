@@ -74,18 +74,20 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
+def redacted(text: str | None, found: Any) -> str | None:
+    """``text`` with its spans replaced by ``[KIND]``; overlapping spans are
+    replaced once, named for the first. A null text stays null."""
+    if text is None or found is None or not len(found):
+        return text
+    out, at = [], 0
+    for span in sorted(found, key=lambda s: (s["start"], s["end"])):
+        if span["start"] >= at:
+            out += [text[at:span["start"]], f"[{span['kind'].upper()}]"]
+        at = max(at, span["end"])
+    return "".join(out) + text[at:]
+
+
 @F.pandas_udf(StringType())
 def redact(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Each text with its spans replaced by ``[KIND]``; overlapping spans are
-    replaced once, named for the first. A null text stays null."""
-    def one(text: str | None, found: Any) -> str | None:
-        if text is None or found is None or not len(found):
-            return text
-        out, at = [], 0
-        for span in sorted(found, key=lambda s: (s["start"], s["end"])):
-            if span["start"] >= at:
-                out += [text[at:span["start"]], f"[{span['kind'].upper()}]"]
-            at = max(at, span["end"])
-        return "".join(out) + text[at:]
-
-    return pd.Series([one(t, s) for t, s in zip(texts, spans)], dtype=object)
+    """:func:`redacted` for each text and its spans."""
+    return pd.Series([redacted(t, s) for t, s in zip(texts, spans)], dtype=object)
