@@ -2,113 +2,35 @@
 
 Activity events (family ``activity``) carry a payload ``id`` (64-bit integer,
 the natural key), ``user_id`` (64-bit integer) and ``amount`` (a number, kept to
-two decimals). Unlike shapes, whose dimensions are read as text, these members
-must already be JSON numbers, so they are read from the parsed variant with
-their JSON type checked.
+two decimals). Unlike the dimensions of shapes these must be JSON numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlayers.functions.payload import parse
-from eventlayers.operators.joins import BROADCAST_ROWS
-from eventlayers.operators.rows import rows_where
-from eventlayers.operators.silver import new_rows
+from eventlayers.operators.rows import union_all
+from eventlayers.operators.silver import refine
+from eventlayers.spec import SubtypeSpec
 
 FAMILY = "activity"
-# Kinds of the activity family that have typed tables; others (refunds) stay unrouted.
-KINDS = ("purchase", "click")
-AMOUNT_LIMIT = 10**8
-COLUMNS = ["sub_type", "id", "event_id", "user_id", "amount", "loaded_at"]
-DDL = ("sub_type string, id bigint, event_id string, user_id bigint, amount decimal(10,2), "
-       "loaded_at timestamp")
-
-MISSING_FIELD = "missing_field"
-NOT_INTEGER = "not_integer"
-NOT_NUMBER = "not_number"
-AMOUNT_OVERFLOW = "amount_overflow"
-
-
-def _member(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
 
-def _is_null(m: Column) -> Column:
-    return m.isNull() | (F.to_json(m) == "null")
 
+def activity_kind(name: str) -> SubtypeSpec:
+    """The description of one kind of activity."""
+    return SubtypeSpec(FAMILY, name, ("id", "user_id", "amount"), table=f"activity_{name}",
+                       types=("bigint", "bigint", "decimal(10,2)"), key=("id",))
 
-def _is_int64(m: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(m) == "BIGINT", F.lit(False))
 
-
-def _is_number(m: Column) -> Column:
-    kind = F.schema_of_variant(m)
-    return F.coalesce(kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL"),
-                      F.lit(False))
+# Kinds of the activity family that have typed tables; others (refunds) stay unrouted.
+KINDS = (activity_kind("purchase"), activity_kind("click"))
 
 
-def refine_activity(envelope: DataFrame, kinds: tuple[str, ...] = KINDS,
+def refine_activity(envelope: DataFrame, kinds: Iterable[SubtypeSpec] = KINDS,
                     clock: Column | None = None) -> DataFrame:
-    """Typed activity candidates with a reason (NULL when valid).
-
-    Columns: sub_type, id, event_id, user_id, amount decimal(10,2), loaded_at
-    (``clock``, or the envelope stamp), bronze_loaded_at, value, reason.
-    """
-    rows = envelope.where((F.col("event_type") == FAMILY) & F.col("event_sub_type").isin(*kinds))
-    rows = rows.select("event_id", "event_sub_type", "value",
-                       F.col("loaded_at").alias("bronze_loaded_at"),
-                       parse("value").alias("_v"))
-    rows = rows.select("*", *[_member(F.col("_v"), n).alias(f"_{n}")
-                              for n in ("id", "user_id", "amount")]).drop("_v")
-    # Enough decimals that the cast itself does not round an amount up.
-    amount = F.round(F.col("_amount").try_cast("decimal(38,30)"), 2)
-    rows = rows.withColumn("_amount_exact", amount)
-    missing = _is_null(F.col("_id")) | _is_null(F.col("_user_id")) | _is_null(F.col("_amount"))
-    reason = (F.when(missing, F.lit(MISSING_FIELD))
-              .when(~(_is_int64(F.col("_id")) & _is_int64(F.col("_user_id"))), F.lit(NOT_INTEGER))
-              .when(~_is_number(F.col("_amount")), F.lit(NOT_NUMBER))
-              .when(F.col("_amount_exact").isNull()
-                    | (F.abs(F.col("_amount_exact")) >= F.lit(AMOUNT_LIMIT)),
-                    F.lit(AMOUNT_OVERFLOW)))
-    stamp = clock if clock is not None else F.col("bronze_loaded_at")
-    return rows.select(
-        F.col("event_sub_type").alias("sub_type"),
-        F.col("_id").try_cast("bigint").alias("id"),
-        "event_id",
-        F.col("_user_id").try_cast("bigint").alias("user_id"),
-        F.col("_amount_exact").try_cast("decimal(10,2)").alias("amount"),
-        stamp.alias("loaded_at"),
-        "bronze_loaded_at", "value", reason.alias("reason"))
-
-
-def load_activity(spark: SparkSession, envelope: DataFrame, kind: str, table_dir: str,
-                  quarantine_dir: str | None = None, clock: Column | None = None) -> int:
-    """Insert-only load of one activity kind, keyed on the payload ``id``.
-
-    Appends every valid row whose id is not stored yet (repeats of a new id in
-    the same load included) and returns the number appended; invalid rows go
-    to ``quarantine_dir``. A NULL id never matches.
-    """
-    refined = refine_activity(envelope, (kind,), clock=clock)
-    refined = refined.withColumn(
-        "value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
-    try:
-        if quarantine_dir is not None:
-            bad = rows_where(refined, F.col("reason").isNotNull()).select(
-                "event_id", F.col("sub_type").alias("event_sub_type"), "value",
-                F.col("bronze_loaded_at").alias("loaded_at"), "reason")
-            bad.write.mode("append").parquet(quarantine_dir)
-        valid = rows_where(refined, F.col("reason").isNull()).select(*COLUMNS)
-        fresh = new_rows(valid, spark.read.parquet(table_dir), "id", max_broadcast=BROADCAST_ROWS)
-        fresh = fresh.hint("rebalance", "id").select(*COLUMNS).persist()
-        try:
-            count = fresh.count()
-            if count:
-                fresh.write.mode("append").parquet(table_dir)
-            return count
-        finally:
-            fresh.unpersist()
-    finally:
-        refined.unpersist()
+    """Typed candidates of all given kinds, valid or not, with their ``sub_type``."""
+    return union_all([refine(envelope, kind, clock=clock).withColumn("sub_type", F.col("event_sub_type"))
+                      for kind in kinds])

@@ -8,6 +8,8 @@ reads a field as text in one pass.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ NOT_INTEGER = "not_integer"
 AREA_OVERFLOW = "area_overflow"
 TYPED_REASONS = (MISSING_DIMENSION, NOT_INTEGER, AREA_OVERFLOW)
 
+# Further reasons of kinds whose members have JSON types; a value too large for its
+# column is named for that column.
+MISSING_FIELD = "missing_field"
+NOT_NUMBER = "not_number"
+NOT_DATE = "not_date"
+
 # JSON allows only these four characters around a value.
 _JSON_SPACE = "[ \\t\\n\\r]"
 _STRICT = {
@@ -146,6 +154,29 @@ def without_fraction(text: Column) -> Column:
     return F.regexp_replace(trimmed(text), "^(-?[0-9]+)\\.[0-9]+$", "$1")
 
 
+def member(v: Column, name: str) -> Column:
+    """A top-level member of a parsed payload as a variant; NULL when missing or null."""
+    found = F.try_variant_get(v, f"$.{name}", "variant")
+    return F.when(F.to_json(found) != "null", found)
+
+
+def typed_member(m: Column, kind: str) -> tuple[Column, Column]:
+    """A non-null :func:`member` as ``kind`` (int, bigint, decimal(p,s) or date), or
+    NULL when it does not fit, and the reason when its JSON type is another one."""
+    json_type = F.schema_of_variant(m)
+    if kind in ("int", "bigint"):
+        return m.try_cast(kind), F.when(json_type != "BIGINT", F.lit(NOT_INTEGER))
+    if kind == "date":
+        text = m.try_cast("string")
+        day = F.when((json_type == "STRING") & text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+        return day, F.when(day.isNull(), F.lit(NOT_DATE))
+    precision, scale = map(int, re.fullmatch(r"decimal\((\d+), ?(\d+)\)", kind).groups())
+    # As many decimals as there is room for, so that the cast itself rounds nothing up.
+    exact = m.try_cast(f"decimal(38,{38 - precision + scale})")
+    number = json_type.isin("BIGINT", "DOUBLE", "FLOAT") | json_type.startswith("DECIMAL")
+    return F.round(exact, scale).try_cast(kind), F.when(~number, F.lit(NOT_NUMBER))
+
+
 def variant_kind(v: Column) -> Column:
     """Kind of a JSON value: int64, number, boolean, struct, array, string or null."""
     js = F.to_json(v)

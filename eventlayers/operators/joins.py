@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-def spread_keys(stored: DataFrame, key: str) -> DataFrame:
+def spread_keys(stored: DataFrame, *keys: str) -> DataFrame:
     """The keys of ``stored`` for a semi or anti join, each with few repeats.
 
     Distinct keys would arrive already shuffled by key, and Spark then can't
     split a hot key of the other side. Keys made distinct per group of source
     partitions are shuffled once more, for the join, where it can.
     """
-    salted = stored.select(key, F.pmod(F.spark_partition_id(), F.lit(16)).alias("_salt"))
-    return salted.distinct().select(key)
+    salted = stored.select(*keys, F.pmod(F.spark_partition_id(), F.lit(16)).alias("_salt"))
+    return salted.distinct().select(*keys)
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Column | str | list[str], how: str = "inner",

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.functions.keys import hash_key
-from eventlayers.functions.payload import (AREA_OVERFLOW, MISSING_DIMENSION, NOT_INTEGER,
-                                           int32, read_fields)
+from eventlayers.functions.payload import (AREA_OVERFLOW, MISSING_DIMENSION, MISSING_FIELD, NOT_INTEGER,
+                                           int32, member, parse, read_fields, typed_member)
 from eventlayers.functions.time import utc_text
 from eventlayers.operators.joins import BROADCAST_ROWS, spread_keys
 from eventlayers.operators.rows import rows_where
@@ -48,7 +48,12 @@ def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
     read, joined by ``sep`` (none by default, so 1×11 and 11×1 can collide).
     ``keep`` names further envelope columns to pass on, and ``number`` turns a
     dimension text into its whole number, or NULL.
+
+    A kind with typed members has no key column and no texts; see
+    :func:`refine_members`.
     """
+    if spec.types:
+        return refine_members(envelope, spec, clock, keep)
     rows = select_subtype(envelope, spec.family, spec.name).select(
         "event_id", "event_sub_type", "value",
         F.col("loaded_at").alias("bronze_loaded_at"),
@@ -78,6 +83,34 @@ def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
     )
 
 
+def refine_members(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`refine` for a kind whose members have JSON types.
+
+    A row may be stored if no member is missing or null, each has its type, and
+    each fits its column, as does the measure. The first of these that fails, in
+    the order of the members, is the reason.
+    """
+    rows = select_subtype(envelope, spec.family, spec.name).select(
+        "event_id", "event_sub_type", "value", F.col("loaded_at").alias("bronze_loaded_at"),
+        parse("value").alias("_v"), *keep)
+    rows = rows.select("*", *[member(F.col("_v"), d).alias(f"_{d}") for d in spec.dims]).drop("_v")
+    read = {d: typed_member(F.col(f"_{d}"), kind) for d, kind in zip(spec.dims, spec.types)}
+    rows = rows.select("*", *[value.alias(d) for d, (value, _) in read.items()])
+    sized = list(spec.dims)
+    if spec.measure is not None:
+        exact = spec.measure(*[F.col(d) for d in spec.dims])
+        fits = F.abs(exact) < F.lit(spec.measure_limit)
+        rows = rows.withColumn(spec.measure_name, F.when(fits, exact))
+        sized.append(spec.measure_name)
+    reason = F.coalesce(
+        *[F.when(F.col(f"_{d}").isNull(), F.lit(MISSING_FIELD)) for d in spec.dims],
+        *[mismatch for _, mismatch in read.values()],
+        *[F.when(F.col(name).isNull(), F.lit(f"{name}_overflow")) for name in sized])
+    stamp = clock if clock is not None else F.col("bronze_loaded_at")
+    return rows.select("*", stamp.alias("loaded_at"), reason.alias("reason")).drop(*[f"_{d}" for d in spec.dims])
+
+
 def for_reuse(refined: DataFrame) -> DataFrame:
     """Refined rows to cache for several passes: the payload text is kept only
     on invalid rows, which quarantine needs; valid rows are stored without it,
@@ -89,13 +122,7 @@ def stored_form(refined: DataFrame, spec: SubtypeSpec, keep: tuple[str, ...] = (
     """Valid refined rows in the typed table's column order and types, followed
     by the ``keep`` columns."""
     valid = rows_where(refined, F.col("reason").isNull())
-    return valid.select(
-        F.col(spec.key_column),
-        "event_id",
-        *[F.col(d).cast("int").alias(d) for d in spec.dims],
-        F.col(spec.measure_name).cast(spec.measure_type).alias(spec.measure_name),
-        "loaded_at", *keep,
-    )
+    return valid.select(*[F.col(name).cast(kind).alias(name) for name, kind in spec.column_types.items()], *keep)
 
 
 def quarantine_form(refined: DataFrame) -> DataFrame:
@@ -105,11 +132,11 @@ def quarantine_form(refined: DataFrame) -> DataFrame:
         F.col("bronze_loaded_at").alias("loaded_at"), "reason")
 
 
-def new_rows(candidates: DataFrame, stored: DataFrame, key: str,
+def new_rows(candidates: DataFrame, stored: DataFrame, key: str | list[str],
              max_broadcast: int | None = None) -> DataFrame:
     """Candidates whose key is not stored yet; duplicates among candidates stay.
 
-    Only the key column of the stored table is read, and its repeats are
+    Only the key columns of the stored table are read, and their repeats are
     combined before the join. A NULL key never matches. With ``max_broadcast``,
     the candidates' distinct keys are counted; when there are at most that many
     (an incremental load), the stored keys among them are as few and are
@@ -117,13 +144,14 @@ def new_rows(candidates: DataFrame, stored: DataFrame, key: str,
     join from the measured sizes, and adaptive execution splits a hot key of
     the candidates.
     """
-    stored_keys = stored.select(key).where(F.col(key).isNotNull())
+    keys = [key] if isinstance(key, str) else key
+    stored_keys = stored.select(*keys).dropna()
     if max_broadcast is not None:
-        wanted = candidates.select(key).where(F.col(key).isNotNull()).distinct()
+        wanted = candidates.select(*keys).dropna().distinct()
         if wanted.count() <= max_broadcast:
-            matching = stored_keys.join(F.broadcast(wanted), key, "left_semi").distinct()
-            return candidates.join(F.broadcast(matching), on=key, how="left_anti")
-    return candidates.join(spread_keys(stored_keys, key), on=key, how="left_anti")
+            matching = stored_keys.join(F.broadcast(wanted), keys, "left_semi").distinct()
+            return candidates.join(F.broadcast(matching), on=keys, how="left_anti")
+    return candidates.join(spread_keys(stored_keys, *keys), on=keys, how="left_anti")
 
 
 def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table_dir: str,
@@ -165,12 +193,12 @@ def load_kind(spark: SparkSession, envelope: DataFrame, spec: SubtypeSpec, table
             if earliest is not None:
                 stored = stored.where(
                     F.col("loaded_at") >= F.timestamp_micros(F.lit(earliest)))
-        fresh = new_rows(stored_form(refined, spec), stored, spec.key_column,
+        fresh = new_rows(stored_form(refined, spec), stored, spec.keys,
                          max_broadcast=BROADCAST_ROWS)
         # Rows sharing a key are gathered by key before writing, and adaptive
         # execution splits a key too hot for one task (a rebalance, unlike a
         # plain repartition, may split a skewed partition).
-        fresh = fresh.hint("rebalance", spec.key_column).select(*spec.columns).persist()
+        fresh = fresh.hint("rebalance", *spec.keys).select(*spec.columns).persist()
         try:
             count = fresh.count()
             if count:

@@ -20,10 +20,11 @@ from eventlayers.operators.silver import (TYPED_QUARANTINE_COLUMNS, dedupe_shape
                                           load_kind, quarantine_form, refine, route)
 from eventlayers.operators.rows import rows_where, union_all
 from eventlayers.plans.typed_reports import GOLD_DAILY_SQL
+from eventlayers.sales import ORDER_LINE, order_line_events
 from eventlayers.session import run_dir, utc_stamp
 from eventlayers.shapes import CIRCLE, HEXAGON, RECTANGLE, SHAPES, TRIANGLE, triangle_with_cents
 from eventlayers.sources.parts import read_parts
-from eventlayers.sources.tables import ENVELOPE_COLUMNS, bronze, table_path, typed, typed_long
+from eventlayers.sources.tables import ENVELOPE_COLUMNS, bronze, read_table, spread, table_path, typed, typed_long
 from eventlayers.spec import SubtypeSpec
 
 # The clock of the scheduled load that these jobs replay.
@@ -266,13 +267,32 @@ def custom_subtype_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     envelope = bronze(spark, data_dir, for_parsing=True)
     frames = []
     for kind in activity.KINDS:
-        table = f"{run}/activity_{kind}"
-        spark.createDataFrame([], activity.DDL).write.parquet(table)
-        activity.load_activity(spark, envelope, kind, table,
-                               quarantine_dir=f"{run}/quarantine/activity_{kind}",
-                               clock=utc_stamp(RUN_AT))
-        frames.append(spark.read.parquet(table).select(*activity.COLUMNS))
-    return frames[0].unionByName(frames[1])
+        table = _create_empty(spark, kind, f"{run}/{kind.table}")
+        load_kind(spark, envelope, kind, table, quarantine_dir=f"{run}/quarantine/{kind.table}",
+                  clock=utc_stamp(RUN_AT))
+        frames.append(_read_typed(spark, kind, table).select(
+            F.lit(kind.name).alias("sub_type"), "id", "event_id", "user_id", "amount", "loaded_at"))
+    return union_all(frames)
+
+
+def sale_lines_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines added as an event family by their description alone.
+
+    They reach the envelope table in two deliveries, those shipped before 1999
+    first, and a load follows each. The second load inserts only lines whose order
+    and line number the first did not store.
+    """
+    run = run_dir(spark, "sale_lines_onboarding")
+    lines = spread(read_table(spark, data_dir, "lineitem"))
+    early = F.coalesce(F.col("l_shipdate").cast("date") < F.lit("1999-01-01").cast("date"), F.lit(False))
+    table = _create_empty(spark, ORDER_LINE, f"{run}/{ORDER_LINE.table}")
+    for number, (chosen, run_at) in enumerate([(early, RUN_AT), (~early, SECOND_RUN_AT)]):
+        clock, delivery = utc_stamp(run_at), f"{run}/bronze_event/delivery-{number}"
+        order_line_events(lines.where(chosen), clock).write.parquet(delivery)
+        load_kind(spark, spark.read.parquet(delivery), ORDER_LINE, table, clock=clock,
+                  quarantine_dir=f"{run}/quarantine/{ORDER_LINE.table}")
+    return _read_typed(spark, ORDER_LINE, table).select(
+        "order_id", "line_no", "price", "discount", "tax", "charge", "ship_date", "loaded_at")
 
 
 # Query name -> SQL that states its result, for tests: the published view gives
