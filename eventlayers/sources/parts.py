@@ -23,14 +23,19 @@ def read_parts(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     return spark.read.options(**ALL_PARTS).schema(ddl).parquet(folder)
 
 
+def stage_part(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` as a part that readers of the table at ``folder`` don't see yet."""
+    staged = f"{folder}/{INCOMING}/load-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(staged)
+    return staged
+
+
 def add_part(rows: DataFrame, folder: str) -> None:
     """Add ``rows`` to the table at ``folder`` as one part."""
-    spark, part = rows.sparkSession, f"load-{uuid.uuid4().hex[:12]}"
-    staged = f"{folder}/{INCOMING}/{part}"
-    rows.write.parquet(staged)
+    spark, staged = rows.sparkSession, stage_part(rows, folder)
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.rename(path(staged), path(f"{folder}/{part}")):
+    if not files.rename(path(staged), path(f"{folder}/{staged.rpartition('/')[2]}")):
         raise OSError(f"could not move {staged} into its table")
 
 
