@@ -57,9 +57,10 @@ def refine(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None = None,
     rows = select_subtype(envelope, spec.family, spec.name).select(
         "event_id", "event_sub_type", "value",
         F.col("loaded_at").alias("bronze_loaded_at"),
-        read_fields("value", spec.dims).alias("_dims"), *keep,
+        read_fields("value", (*spec.dims, *spec.extras)).alias("_dims"), *keep,
     )
     texts = {f"{d}_text": F.col("_dims").getField(d) for d in spec.dims}
+    texts |= {name: F.col("_dims").getField(name) for name in spec.extras}
     rows = rows.select("*", *[c.alias(n) for n, c in texts.items()]).drop("_dims")
     rows = rows.select("*", *[number(F.col(f"{d}_text")).alias(d) for d in spec.dims])
     rows = rows.withColumn(spec.measure_name, spec.measure(*[F.col(d) for d in spec.dims]))
@@ -93,7 +94,8 @@ def refine_members(envelope: DataFrame, spec: SubtypeSpec, clock: Column | None
     """
     rows = select_subtype(envelope, spec.family, spec.name).select(
         "event_id", "event_sub_type", "value", F.col("loaded_at").alias("bronze_loaded_at"),
-        parse("value").alias("_v"), *keep)
+        parse("value").alias("_v"), *[read_fields("value", (name,)).getField(name).alias(name) for name in spec.extras],
+        *keep)
     rows = rows.select("*", *[member(F.col("_v"), d).alias(f"_{d}") for d in spec.dims]).drop("_v")
     read = {d: typed_member(F.col(f"_{d}"), kind) for d, kind in zip(spec.dims, spec.types)}
     rows = rows.select("*", *[value.alias(d) for d, (value, _) in read.items()])

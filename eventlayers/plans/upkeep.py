@@ -1,6 +1,6 @@
-"""Upkeep of the typed tables: mending their history and merging small files.
+"""Upkeep of the typed tables: mending their history, adding columns and merging small files.
 
-Both rewrite a named table as a whole. The new rows are written beside the old ones
+All of them rewrite a named table as a whole. The new rows are written beside the old ones
 and the table then points to them, so a rewrite that breaks off changes nothing.
 """
 
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from eventlayers.catalog import create_layers
 from eventlayers.functions.keys import hash_key
+from eventlayers.functions.payload import read_fields
 from eventlayers.functions.time import utc_text
 from eventlayers.operators.rows import union_all
+from eventlayers.operators.silver import load_table
 from eventlayers.plans.envelope_reports import duckdb_utc_text
+from eventlayers.plans.loads import RUN_AT
 from eventlayers.plans.nightly import namespaces
 from eventlayers.plans.typed_reports import TYPED_LONG_SQL
-from eventlayers.session import run_dir
+from eventlayers.session import run_dir, utc_stamp
 from eventlayers.shapes import SHAPES
 from eventlayers.sources.parts import location, replace_rows
 from eventlayers.sources.tables import bronze, typed, typed_long
@@ -79,6 +82,36 @@ SELECT sub_type, shape_key, event_id, dim_a, dim_b, area, loaded_at FROM numbere
 """
 
 
+def with_extras(rows: DataFrame, events: DataFrame, spec: SubtypeSpec) -> DataFrame:
+    """The rows of a typed table with the extra members of ``spec`` from their events.
+
+    Where several envelope rows share an event id, the least text counts, in
+    code-point order. A text that a row has already stays.
+    """
+    read = events.select("event_id", read_fields("value", spec.extras).alias("_read"))
+    known = read.groupBy("event_id").agg(*[F.min(f"_read.{name}").alias(f"_{name}") for name in spec.extras])
+    # Equal rows travel as one, so an event with many of them doesn't fill one task.
+    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    found = {name: (F.coalesce(name, f"_{name}") if name in rows.columns else F.col(f"_{name}")).alias(name)
+             for name in spec.extras}
+    filled = distinct.join(known, "event_id", "left").select(
+        *[found.get(name, F.col(name)) for name in spec.columns], "_copies")
+    return repeated(filled, F.col("_copies")).select(*spec.columns)
+
+
+def add_extras(spark: SparkSession, name: str, events: DataFrame, spec: SubtypeSpec) -> None:
+    """Give the named typed table a column for each extra member of ``spec`` that it
+    lacks, filled for all its rows.
+
+    Readers find the new columns empty until the filled rows take the place of the
+    old ones at once. Repeating a broken-off run completes it.
+    """
+    missing = [column for column in spec.extras if column not in spark.table(name).columns]
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(f'`{column}` STRING' for column in missing)})")
+    replace_rows(with_extras(spark.table(name), events, spec), name)
+
+
 def compact_table(spark: SparkSession, name: str, key: str, file_bytes: int = FILE_BYTES) -> None:
     """Rewrite the files of the named table into fewer ones of about ``file_bytes``,
     with the rows of a key in one file."""
@@ -109,6 +142,22 @@ def silver_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(frames)
 
 
+def silver_add_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed tables with the colour of each shape, which they used to drop:
+    filled in for stored rows, and read by the load that follows."""
+    prefix = _layers(spark, "add_colour")
+    events, quarantine = bronze(spark, data_dir, for_parsing=True), run_dir(spark, "add_colour")
+    frames = []
+    for spec in SHAPES:
+        name, coloured = f"{prefix}silver.{spec.name}", spec.with_extras("colour")
+        typed(spark, data_dir, spec).write.insertInto(name)
+        add_extras(spark, name, events, coloured)
+        load_table(spark, events, coloured, name, clock=utc_stamp(RUN_AT),
+                   quarantine_dir=f"{quarantine}/{spec.name}")
+        frames.append(typed_long(spark.table(name), coloured, keep=("colour",)))
+    return union_all(frames)
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each typed table holds, in how many files, before and after the files
     of its loads are merged."""

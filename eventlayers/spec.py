@@ -29,6 +29,9 @@ class SubtypeSpec:
     returns the exact measure; it is stored as ``measure_type`` and must stay
     below ``measure_limit`` in magnitude, or the row is rejected as too large to
     store.
+
+    ``extras`` names further payload members to store as text, after the other
+    columns. They are NULL where missing and never make a row invalid.
     """
 
     family: str
@@ -42,6 +45,7 @@ class SubtypeSpec:
     key_column: str = ""
     types: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    extras: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.table:
@@ -52,12 +56,18 @@ class SubtypeSpec:
             raise ValueError(f"{self.name} needs types and a key among {self.dims}, or neither")
         if not self.key_column and not self.key:
             object.__setattr__(self, "key_column", f"{self.name}_event_id")
+        if self.extras and (taken := set(self.extras) & {*replace(self, extras=()).columns, "value", "event_sub_type"}):
+            raise ValueError(f"{self.name} has columns {sorted(taken)} already")
 
     def with_measure(self, measure: Callable[..., Column], measure_type: str,
                      measure_limit: int) -> "SubtypeSpec":
         """The same kind with another measure rule, for example more decimals."""
         return replace(self, measure=measure, measure_type=measure_type, measure_limit=measure_limit)
 
+    def with_extras(self, *names: str) -> "SubtypeSpec":
+        """The same kind with further payload members stored as text."""
+        return replace(self, extras=(*self.extras, *names))
+
     @property
     def keys(self) -> list[str]:
         """Columns that identify a row of the typed table."""
@@ -70,7 +80,7 @@ class SubtypeSpec:
         types |= {"event_id": "string"} | dict(zip(self.dims, self.types or ["int"] * len(self.dims)))
         if self.measure is not None:
             types[self.measure_name] = self.measure_type
-        return types | {"loaded_at": "timestamp"}
+        return types | {"loaded_at": "timestamp"} | dict.fromkeys(self.extras, "string")
 
     @property
     def columns(self) -> list[str]:

@@ -136,6 +136,49 @@ def test_repaired_history_passes_its_audits(spark, folder):
     assert {r.shape_key for r in mended} >= keys
 
 
+def test_colours_of_stored_and_new_rows(spark, folder):
+    events = pq.read_table(f"{folder}/bronze_event.parquet").to_pylist()
+    colours = collections.defaultdict(list)
+    for row in events:
+        value = json.loads(row["value"])
+        if isinstance(value, dict) and (colour := ref.member_text(value, "colour")) is not None:
+            colours[row["event_id"]].append(colour)
+    expected, stored = [], collections.defaultdict(set)
+    for spec in SHAPES:
+        for row in pq.read_table(f"{folder}/{spec.table}.parquet").to_pylist():
+            stored[spec.name].add(row[spec.key_column])
+            dims = [row[d] for d in spec.dims] + [None]
+            expected.append((spec.name, row[spec.key_column], row["event_id"], dims[0], dims[1], row["area"],
+                             row["loaded_at"].replace(tzinfo=None), min(colours[row["event_id"]], default=None)))
+    for row in events:
+        kind = row["event_sub_type"]
+        if row["event_type"] == "shape" and kind in KINDS:
+            reason, key, ints, area = ref.typed(kind, row["value"], row["loaded_at"])
+            if reason is None and key not in stored[kind]:
+                dims = [*ints, None]
+                expected.append((kind, key, row["event_id"], dims[0], dims[1], area, datetime(2024, 3, 21, 1, 30),
+                                 ref.member_text(json.loads(row["value"]), "colour")))
+    assert len({e[-1] for e in expected}) > 2
+    assert _bag(upkeep.silver_add_colour(spark, folder).collect()) == _bag(expected)
+
+
+def test_extra_members(spark):
+    # Made-up events: one id with two colours, one without any.
+    events = spark.createDataFrame([("a", '{"colour":"red"}'), ("a", '{"colour":"blue"}'), ("b", '{"colour":null}')],
+                                   "event_id string, value string")
+    spec = CIRCLE.with_extras("colour")
+    stamp = datetime(2024, 3, 1)
+    rows = spark.createDataFrame([("k", i, 1, None, stamp) for i in "aabc"], CIRCLE.ddl())
+    once = upkeep.with_extras(rows, events, spec)
+    assert sorted((r.event_id, r.colour) for r in once.collect()) == [("a", "blue"), ("a", "blue"), ("b", None), ("c", None)]
+    # What a row has stays, and further members can follow.
+    later = spark.createDataFrame([("a", '{"colour":"aqua","note":""}')], "event_id string, value string")
+    again = upkeep.with_extras(once, later, spec.with_extras("note"))
+    assert {(r.event_id, r.colour, r.note) for r in again.collect()} == {("a", "blue", ""), ("b", None, None), ("c", None, None)}
+    with pytest.raises(ValueError, match="radius"):
+        CIRCLE.with_extras("radius")
+
+
 def test_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(upkeep, "REPEATS", 3)
     rows = spark.createDataFrame([("a", 1), ("b", 7), ("c", 3)], "k string, n long")
