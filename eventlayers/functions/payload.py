@@ -160,6 +160,12 @@ def member(v: Column, name: str) -> Column:
     return F.when(F.to_json(found) != "null", found)
 
 
+def member_text(m: Column) -> Column:
+    """A :func:`member` as text: the content of a string, else its JSON text; NULL when null."""
+    text = F.to_json(m)
+    return F.when(F.substring(text, 1, 1) == '"', F.try_variant_get(m, "$", "string")).when(text != "null", text)
+
+
 def typed_member(m: Column, kind: str) -> tuple[Column, Column]:
     """A non-null :func:`member` as ``kind`` (int, bigint, decimal(p,s) or date), or
     NULL when it does not fit, and the reason when its JSON type is another one."""

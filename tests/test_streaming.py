@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlayers.operators.gold import gold_daily
+from eventlayers.operators.schema_evolution import recorded, with_field_columns
 from eventlayers.session import run_dir
 from eventlayers.streaming.ingest import (STREAM_QUARANTINE_COLUMNS, logged_arrivals, read_envelope,
                                           relative_path, start_ingest)
@@ -76,6 +77,43 @@ def test_restart_reads_only_new_files(spark, landing_root):
     assert read_envelope(spark, f"{run}/bronze").count() == first + 1
 
 
+def test_fields_of_late_files_get_typed_columns(spark, monkeypatch):
+    run = run_dir(spark, "fields")
+    os.makedirs(f"{run}/feed")
+
+    def land(name, *lines):
+        with open(f"{run}/feed/{name}", "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines))
+        start_ingest(spark, f"{run}/feed", f"{run}/bronze", f"{run}/quarantine", f"{run}/checkpoint",
+                     available_now=True, schema_dir=f"{run}/schema").awaitTermination()
+        rows = with_field_columns(read_envelope(spark, f"{run}/bronze"), recorded(spark, f"{run}/schema"))
+        return rows.drop("event_id", "event_type", "event_sub_type", "loaded_at")
+
+    # Made-up landed files.
+    first = land("a.json", '{"type":"circle","radius":1}', '{"type":"circle","radius":null}', "broken")
+    assert dict(first.dtypes) == {"radius": "bigint", "type": "string"}
+    assert sorted(map(tuple, first.collect()), key=repr) == [(1, "circle"), (None, "circle")]
+
+    def lost(*args):
+        raise OSError("disk lost")
+
+    with monkeypatch.context() as patch:
+        # The schema is widened, but the rows are not stored before the restart.
+        patch.setattr("eventlayers.streaming.ingest.write_batch", lost)
+        with pytest.raises(Exception, match="disk lost"):
+            land("b.json", '{"type":"circle","radius":2.5,"flat":true,"a.b\'":[1, "x"],"TYPE":"y"}')
+    second = land("c.json", '{"type":"circle","flat":null,"a.b\'":"text","loaded_at":7}')
+    assert dict(second.dtypes) == {"radius": "double", "type": "string", "TYPE_2": "string", "a.b'": "string",
+                                   "flat": "boolean", "loaded_at_2": "bigint"}
+    names = ["radius", "flat", "`a.b'`", "TYPE_2", "loaded_at_2"]
+    assert sorted(map(tuple, second.select(*names).collect()), key=repr) == sorted([
+        (1.0, None, None, None, None), (None, None, None, None, None),
+        (2.5, True, '[1,"x"]', "y", None), (None, None, "text", None, 7)], key=repr)
+    files = spark.read.parquet(f"{run}/schema").inputFiles()
+    land("d.json", '{"type":"circle","radius":3}')
+    assert sorted(spark.read.parquet(f"{run}/schema").inputFiles()) == sorted(files)
+
+
 def _envelope_rows(spark, rows):
     return spark.createDataFrame(
         [(f"e{i}", family, kind, value, stamp) for i, (family, kind, value, stamp) in enumerate(rows)],
