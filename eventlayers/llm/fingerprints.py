@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 RUN = 2
 KEPT = 2
 SLOTS = 64
-# Bits for a run's place in its text, below those of its hash.
+# Bits for a run's place in its text, below those of its hash. Texts of more words
+# give neighbouring runs one place, where their hashes order them.
 PLACE_BITS = 22
 
 _PLACE = (1 << PLACE_BITS) - 1
@@ -47,7 +48,8 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     more = ", ".join(f"get(_words, i + {n})" for n in range(1, RUN))
     steps = {
         "_words": f"array_remove(split(coalesce({text}, ''), '\\\\s+'), '')",
-        "_runs": f"sort_array(transform(_words, (w, i) -> {packed(f'xxhash64(w, {more})', 'i')}))",
+        "_coarser": f"greatest(0, length(bin(greatest(size(_words), 1) - 1)) - {PLACE_BITS})",
+        "_runs": f"sort_array(transform(_words, (w, i) -> {packed(f'xxhash64(w, {more})', 'shiftright(i, _coarser)')}))",
         "_firsts": f"filter(_runs, (r, i) -> i = 0 OR {upper('r')} <> {upper('_runs[i - 1]')})",
         "_again": f"filter(_runs, (r, i) -> i > 0 AND {upper('r')} = {upper('_runs[i - 1]')})",
         # Where groups of equal runs start, and the end.

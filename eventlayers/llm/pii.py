@@ -29,7 +29,7 @@ KINDS = [*BASE_KINDS, *TERM_KINDS]
 GENERALISE_AT = 0.75
 REMOVE_AT = 0.9
 # A term counts only with this many different surroundings of one entity, so
-# that copies of one text prove nothing.
+# that copies of one text prove nothing, or as a part of an email address itself.
 MIN_CONTEXTS = 3
 CONTEXT_WORDS = 8
 
@@ -39,6 +39,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
+NOT_NAMES = re.compile(r"[^a-z]+")
 WORDS = re.compile(WORD)
 
 
@@ -89,7 +90,8 @@ def read_text(text: str) -> tuple:
         lowered = ascii_lower(text)
         words = [m.span() for m in WORDS.finditer(lowered)]
         at = 0
-        for start, end, _ in found:
+        for start, end, kind in found:
+            names = NOT_NAMES.split(lowered[start:end].partition("@")[0]) if kind == "email" else ()
             while at < len(words) and words[at][1] <= start:
                 at += 1
             after = at
@@ -98,11 +100,11 @@ def read_text(text: str) -> tuple:
             context = words[max(0, at - CONTEXT_WORDS):at] + words[after:after + CONTEXT_WORDS]
             context = [w for w in context if not any(s < w[1] and w[0] < e for s, e, _ in found)]
             near += [{"entity": lowered[start:end], "around": " ".join(lowered[a:b] for a, b in context),
-                      "term": lowered[a:b]} for a, b in context]
+                      "term": lowered[a:b], "named": lowered[a:b] in names} for a, b in context]
     return spans, near
 
 
-NEAR = "array<struct<entity:string,around:string,term:string>>"
+NEAR = "array<struct<entity:string,around:string,term:string,named:boolean>>"
 
 
 def term_places(text: str, kinds: dict[str, str]) -> list[dict]:
@@ -139,11 +141,13 @@ def revealing_terms(docs: DataFrame, near: DataFrame, text: str) -> DataFrame:
     entity, from how often both occur over all documents.
 
     ``near`` has a row for each word near an entity: ``row_key``, ``entity``,
-    ``around``, ``term``. Counts are of documents.
+    ``around``, ``term``, and ``named`` if the entity's own text has the term.
+    Counts are of documents.
     """
     together = (near.groupBy("entity", "term")
-                .agg(F.count_distinct("row_key").alias("together"), F.count_distinct(F.xxhash64("around")).alias("contexts"))
-                .where(F.col("contexts") >= MIN_CONTEXTS))
+                .agg(F.count_distinct("row_key").alias("together"), F.count_distinct(F.xxhash64("around")).alias("contexts"),
+                     F.max("named").alias("named"))
+                .where((F.col("contexts") >= MIN_CONTEXTS) | F.col("named")))
     entities = (near.select("entity", "row_key").distinct()
                 .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
     terms = docs.select(F.explode(distinct_words(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))

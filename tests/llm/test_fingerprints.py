@@ -41,6 +41,17 @@ def test_moved_halves_lower_the_likeness_at_every_length(spark, docs, size):
     assert abs(found - both * same_half) < 0.06
 
 
+def test_order_counts_beyond_the_last_place(prints, spark, monkeypatch):
+    words = [f"w{i}" for i in range(1500)]
+    texts = [" ".join(words), " ".join(words[750:] + words[:750]), " ".join(words)]
+    fine = prints(*texts)
+    monkeypatch.setattr(fp, "PLACE_BITS", 9)
+    monkeypatch.setattr(fp, "_PLACE", (1 << 9) - 1)
+    coarse = prints(*texts)
+    assert coarse[0] == coarse[2]
+    assert abs(alike(spark, *coarse[:2])[0] - alike(spark, *fine[:2])[0]) < 0.2
+
+
 def test_repeats_are_numbered(spark, prints):
     once, more, most = prints("a b " * 3, "a b " * 30, "a b " * 3000)
     assert len(once) == len(more) == len(most) == fp.SLOTS

@@ -103,3 +103,13 @@ def test_odd_texts(docs, odd_texts):
 def test_every_document_has_its_row(spark, data_root, name):
     rows = pii.personal_data_digests(spark, f"{data_root}/{name}")
     assert rows.count() == spark.read.parquet(f"{data_root}/{name}/documents.parquet").count()
+
+
+def test_a_name_in_its_own_address_needs_no_further_evidence(docs):
+    # Made-up names. The address occurs once, as do the words around it.
+    texts = ["Ask Zorblatt today, zorblatt.info7@example.org, about info boats", "Zorblatt left"]
+    texts += ["info"] * 200 + ["plain"] * 800
+    out = {r.doc_id: r.text for r in pii.sanitised(docs(*texts)).collect()}
+    # Two of 1,002 texts have the name: log2(501) / log2(1002) is just below the limit for removal.
+    assert out[0] == "Ask [GENERAL] today, [EMAIL], about info boats" and out[1] == "[GENERAL] left"
+    assert [out[i] for i in range(2, len(texts))] == texts[2:]
