@@ -77,6 +77,23 @@ def test_restart_reads_only_new_files(spark, landing_root):
     assert read_envelope(spark, f"{run}/bronze").count() == first + 1
 
 
+def test_many_small_files_share_tasks(spark):
+    run, n = run_dir(spark, "small-files"), 60
+    os.makedirs(f"{run}/feed")
+    for i in range(n):
+        # Made-up landed files of one line.
+        with open(f"{run}/feed/{i}.json", "w", encoding="utf-8") as handle:
+            handle.write('{"type":"circle","radius":%d}' % i)
+    query = start_ingest(spark, f"{run}/feed", f"{run}/bronze", f"{run}/quarantine", f"{run}/checkpoint",
+                         available_now=True)
+    query.awaitTermination()
+    assert read_envelope(spark, f"{run}/bronze").count() == n
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < n
+
+
 def test_fields_of_late_files_get_typed_columns(spark, monkeypatch):
     run = run_dir(spark, "fields")
     os.makedirs(f"{run}/feed")
