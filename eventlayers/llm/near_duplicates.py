@@ -31,7 +31,7 @@ from eventlayers.llm.graph import components
 from eventlayers.llm.texts import small_batches, text_struct
 from eventlayers.operators.joins import join_small
 from eventlayers.operators.rows import rows_where
-from eventlayers.session import shared_root
+from eventlayers.session import setting, shared_root
 from eventlayers.sources.tables import read_table, spread
 
 SHINGLE_WORDS = 5
@@ -258,7 +258,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     nothing. Repeated rows with one key are all kept or all not.
     """
     shared_root(docs.sparkSession)
-    with small_batches(docs.sparkSession):
+    # Each step ends in a checkpoint, so what it shuffled need not stay on disk after it.
+    tidy = setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    with small_batches(docs.sparkSession), tidy:
         signed = signatures(docs, key, text, words).checkpoint()
         classes = (signed.where("class IS NOT NULL").groupBy("class", "n_shingles")
                    .agg(F.min("key").alias("first"), F.max("sketch").alias("sketch"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pandas as pd
@@ -11,6 +11,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from eventlayers.session import setting
+
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -21,20 +23,10 @@ def ascii_lower(text: str) -> str:
     return text.encode().lower().decode()
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+def small_batches(spark: SparkSession, size: str = "8m") -> AbstractContextManager[None]:
     """While it lasts, rows go to Python tasks in batches of about ``size``, for
     jobs that keep several Python workers busy on each executor."""
-    name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, size)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", size)
 
 
 def text_column(function: Callable[[str], Any], kind: str) -> Callable[[Column], Column]:

@@ -1,4 +1,6 @@
 import random
+import time
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +65,22 @@ def test_one_of_each_group_stays(docs):
     assert nd.without_near_duplicates(docs("a").where("false")).count() == 0
 
 
+def test_shuffled_rows_leave_the_disk(spark, docs):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffles():
+        return {path.name.split("_")[1] for top in folders for path in Path(str(top)).glob("*/shuffle_*")}
+
+    before = shuffles()
+    nd.near_duplicates(docs(*[f"a b c d e f g h {i // 2}" for i in range(40)]))
+    for _ in range(50):
+        # Files are deleted in the background.
+        if len(left := shuffles() - before) < 5:
+            break
+        time.sleep(0.2)
+    assert len(left) < 5
+
+
 def test_columns_of_any_name_stay(docs):
     frame = docs("same words", "same words").selectExpr("*", "1 AS key", "2 AS _key", "3 AS kept")
     assert [tuple(r) for r in nd.without_near_duplicates(frame).collect()] == [(0, "same words", 1, 2, 3)]
