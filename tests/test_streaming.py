@@ -2,6 +2,7 @@
 
 import collections
 import os
+import threading
 from datetime import datetime, timezone
 
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from eventlayers.operators.gold import gold_daily
 from eventlayers.operators.schema_evolution import recorded, with_field_columns
 from eventlayers.session import run_dir
-from eventlayers.streaming.ingest import (STREAM_QUARANTINE_COLUMNS, logged_arrivals, read_envelope,
-                                          relative_path, start_ingest)
+from eventlayers.streaming.ingest import (STREAM_QUARANTINE_COLUMNS, landing_stream, logged_arrivals,
+                                          read_envelope, relative_path, start_ingest)
 from eventlayers.streaming.silver_stream import read_typed_long, start_silver_stream, type_batch
-from eventlayers.streaming.state import accumulate, read_batches
+from eventlayers.streaming.state import accumulate, read_batches, side_by_side
 from tests import row_rules as ref
 
 # Made-up landed files: relative path -> exact file content.
@@ -94,6 +95,29 @@ def test_many_small_files_share_tasks(spark):
     assert tasks and max(tasks) < n
 
 
+def test_long_files_among_short_ones_are_shared(spark):
+    root = run_dir(spark, "mixed-files")
+    os.makedirs(root)
+    for i in range(68):
+        # Made-up landed files: 8 of a thousand lines, 60 of one.
+        with open(f"{root}/{i}.json", "w", encoding="utf-8") as handle:
+            handle.write('{"type":"circle","radius":7}\n' * (1000 if i < 8 else 1))
+    landing_stream(spark, root)
+    tasks = spark.read.text(root).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 8060 and max(r["count"] for r in tasks) < 5000
+
+
+def test_writes_of_a_batch_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=30)
+    side_by_side(spark, both.wait, both.wait)
+
+    def lost():
+        raise OSError("disk lost")
+
+    with pytest.raises(OSError, match="disk lost"):
+        side_by_side(spark, lambda: None, lost)
+
+
 def test_fields_of_late_files_get_typed_columns(spark, monkeypatch):
     run = run_dir(spark, "fields")
     os.makedirs(f"{run}/feed")
