@@ -59,7 +59,8 @@ LINES = [
     '{"type":"circle","radius":1} x', '[1, 2] x', '{"type":"circle","a":1,"a":2} }x',
     '{"type":"circle"} {"type":"circle"}', '{"type":"circle"},{"type":"circle"}', '42 x',
     '[1] [2]', '{"type":"circle"}]', '42]', '1],[2', '{"type":"circle","a":1,"a":2} x',
-    '{"type":"circle"}//note', '  {"type":"circle"}\t',
+    '{"type":"circle"}//note', '  {"type":"circle"}\t', '{"type":"circle"}\u2028', ' \u2028{"type":"circle"}', '\u2028',
+    '\r\n{"type":"circle"} \r\n', '[1]\u00a0',
 ]
 
 
