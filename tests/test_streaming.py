@@ -107,6 +107,21 @@ def test_long_files_among_short_ones_are_shared(spark):
     assert sum(r["count"] for r in tasks) == 8060 and max(r["count"] for r in tasks) < 5000
 
 
+def test_small_batches_leave_one_file_in_each_table(spark):
+    run = run_dir(spark, "few-files")
+    os.makedirs(f"{run}/feed")
+    for i in range(40):
+        # Made-up landed files of one valid and one invalid line, read in several tasks.
+        with open(f"{run}/feed/{i}.json", "w", encoding="utf-8") as handle:
+            handle.write('{"type":"circle","radius":%d}\n%d\n' % (i, i))
+    start_ingest(spark, f"{run}/feed", f"{run}/bronze", f"{run}/quarantine", f"{run}/checkpoint",
+                 available_now=True, max_files_per_trigger=20).awaitTermination()
+    for table in ("bronze", "quarantine"):
+        stored = read_batches(spark, f"{run}/{table}")
+        assert stored.count() == 40
+        assert len(stored.inputFiles()) == 2
+
+
 def test_writes_of_a_batch_run_side_by_side(spark):
     both = threading.Barrier(2, timeout=30)
     side_by_side(spark, both.wait, both.wait)
